@@ -1,0 +1,25 @@
+"""Attach a dimension to a fact table in a named role.
+
+The airport dimension is joined twice, as origin and as destination. Each
+join is an equi-join on the code; Spark broadcasts the dimension when its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and falls
+back to a shuffle join beyond it, and adaptive execution can still switch to
+a broadcast at run time once the real size is known.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def attach(df: DataFrame, dim: DataFrame, on: str, dim_key: str, columns: Sequence[str],
+           prefix: str, how: str = "inner") -> DataFrame:
+    """Join ``dim`` rows whose ``dim_key`` equals ``df[on]``; the dimension's
+    ``columns`` arrive as ``{prefix}_{column}``. Every matching row counts."""
+    right = dim.select(F.col(dim_key).alias(f"__{prefix}_key"),
+                       *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
+    joined = df.join(right, df[on] == right[f"__{prefix}_key"], how)
+    return joined.drop(f"__{prefix}_key")
