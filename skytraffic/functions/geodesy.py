@@ -1,13 +1,16 @@
 """Distances on the WGS-84 ellipsoid and on a sphere.
 
-Route distance between airports is the WGS-84 geodesic. It is computed with
-the inverse method of Vincenty (1975) as a fixed number of staged projections
-of built-in math functions, so it stays inside whole-stage code generation.
-Vincenty's iteration does not converge for nearly antipodal points; rows that
-are still moving after the last round are split off and solved by a NumPy
-pandas UDF that finds the starting azimuth by bisection and integrates the
-longitude and distance integrals by Gauss-Legendre quadrature (the method of
-Karney 2013, "Algorithms for geodesics", J. Geodesy 87).
+Route distance between airports is the WGS-84 geodesic, computed with the
+inverse method of Vincenty (1975) in NumPy inside an Arrow-batched pandas UDF.
+Vincenty's iteration does not converge for nearly antipodal points; those
+pairs are solved by finding the starting azimuth by bisection and integrating
+the longitude and distance integrals by Gauss-Legendre quadrature (the method
+of Karney 2013, "Algorithms for geodesics", J. Geodesy 87).
+
+Expressed with built-in functions, the iteration needs dozens of staged
+projections; building and planning that tree costs seconds per query, while
+the analyses only need a distance once per distinct route. The UDF keeps the
+plan small and runs after the routes are aggregated.
 """
 
 from __future__ import annotations
@@ -28,8 +31,6 @@ WGS84_B = WGS84_A * (1 - WGS84_F)
 # Mean Earth radius (m) used for great-circle (haversine) distances.
 MEAN_EARTH_RADIUS_M = 6371008.8
 
-# Vincenty rounds. Six leave a change below a micrometre on converging routes.
-VINCENTY_ROUNDS = 6
 # A longitude term still moving by more than this after the last round marks a
 # route that Vincenty cannot solve (near-antipodal); it goes to the fallback.
 CONVERGENCE_TOL = 1e-12
@@ -39,11 +40,6 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _safe_div(num: Column, den: Column) -> Column:
-    """num / den, 0 where den is 0 (coincident points, equatorial lines)."""
-    return F.when(den == F.lit(0.0), F.lit(0.0)).otherwise(num / den)
-
-
 def haversine_m(lat1, lon1, lat2, lon2, radius: float = MEAN_EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres on a sphere; inputs in degrees."""
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
@@ -55,82 +51,50 @@ def haversine_m(lat1, lon1, lat2, lon2, radius: float = MEAN_EARTH_RADIUS_M) ->
 
 
 def add_geodesic_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
-                          out: str = "surface_m", rounds: int = VINCENTY_ROUNDS) -> DataFrame:
+                          out: str = "surface_m") -> DataFrame:
     """Append the WGS-84 geodesic distance in metres between two points.
 
     Coordinates are DOUBLE degrees; a NULL coordinate gives a NULL distance.
-    The result column is fenced behind a generator so that later filters on it
-    are not pushed down and inlined into the (large) Vincenty expression.
+    Callers apply it after reducing flights to distinct routes wherever the
+    answer allows, so it runs once per route rather than once per flight.
     """
+    return df.withColumn(out, geodesic_distance(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
+
+
+def vincenty_numpy(lat1, lon1, lat2, lon2, max_rounds: int = 30):
+    """Vincenty's inverse method, vectorized. Returns (distance, converged)."""
     f = WGS84_F
-    base = df.columns
-    g = {name: f"__geo_{name}" for name in
-         ("ok", "L", "su1", "cu1", "su2", "cu2", "lam", "ss", "cs", "sig", "c2a", "c2sm", "prev")}
-
-    def keep(*names):
-        return [F.col(c) for c in base] + [F.col(g[n]) for n in names]
-
-    phi1, phi2 = F.radians(F.col(lat1)), F.radians(F.col(lat2))
-    dl = F.radians(F.col(lon2)) - F.radians(F.col(lon1))
-    u1 = F.atan2(F.lit(1 - f) * F.sin(phi1), F.cos(phi1))
-    u2 = F.atan2(F.lit(1 - f) * F.sin(phi2), F.cos(phi2))
-    ok = (F.col(lat1).isNotNull() & F.col(lon1).isNotNull()
-          & F.col(lat2).isNotNull() & F.col(lon2).isNotNull())
-    cur = df.select(
-        *[F.col(c) for c in base],
-        ok.alias(g["ok"]),
-        F.when(ok, F.atan2(F.sin(dl), F.cos(dl))).alias(g["L"]),
-        F.when(ok, F.sin(u1)).alias(g["su1"]), F.when(ok, F.cos(u1)).alias(g["cu1"]),
-        F.when(ok, F.sin(u2)).alias(g["su2"]), F.when(ok, F.cos(u2)).alias(g["cu2"]),
-    ).withColumn(g["lam"], F.col(g["L"])).withColumn(g["prev"], F.col(g["L"]))
-
-    su1, cu1, su2, cu2 = (F.col(g[n]) for n in ("su1", "cu1", "su2", "cu2"))
-    L = F.col(g["L"])
-    for _ in range(rounds + 1):
-        lam = F.col(g["lam"])
-        sl, cl = F.sin(lam), F.cos(lam)
-        ss = F.sqrt(F.pow(cu2 * sl, 2) + F.pow(cu1 * su2 - su1 * cu2 * cl, 2))
-        cs = su1 * su2 + cu1 * cu2 * cl
-        cur = cur.select(*keep("ok", "L", "su1", "cu1", "su2", "cu2", "lam"),
-                         ss.alias(g["ss"]), cs.alias(g["cs"]))
-        ssc, csc = F.col(g["ss"]), F.col(g["cs"])
-        sa = _safe_div(cu1 * cu2 * F.sin(lam), ssc)
-        c2a = F.lit(1.0) - sa * sa
-        c2sm = _safe_div(csc * c2a - F.lit(2.0) * su1 * su2, c2a)
-        cur = cur.select(*keep("ok", "L", "su1", "cu1", "su2", "cu2", "lam", "ss", "cs"),
-                         F.atan2(ssc, csc).alias(g["sig"]), sa.alias("__geo_sa"),
-                         c2a.alias(g["c2a"]), c2sm.alias(g["c2sm"]))
-        sig, sa, c2a, c2sm = F.col(g["sig"]), F.col("__geo_sa"), F.col(g["c2a"]), F.col(g["c2sm"])
-        C = F.lit(f / 16) * c2a * (F.lit(4.0) + F.lit(f) * (F.lit(4.0) - F.lit(3.0) * c2a))
-        new_lam = L + (F.lit(1.0) - C) * F.lit(f) * sa * (
-            sig + C * ssc * (c2sm + C * csc * (F.lit(-1.0) + F.lit(2.0) * c2sm * c2sm)))
-        cur = cur.select(*keep("ok", "L", "su1", "cu1", "su2", "cu2", "ss", "cs", "sig",
-                               "c2a", "c2sm"),
-                         F.col(g["lam"]).alias(g["prev"]), new_lam.alias(g["lam"]))
-
-    ss, cs, sig = F.col(g["ss"]), F.col(g["cs"]), F.col(g["sig"])
-    c2a, c2sm = F.col(g["c2a"]), F.col(g["c2sm"])
-    usq = c2a * F.lit((WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2)
-    A = F.lit(1.0) + usq / 16384 * (F.lit(4096.0) + usq * (F.lit(-768.0) + usq * (
-        F.lit(320.0) - F.lit(175.0) * usq)))
-    B = usq / 1024 * (F.lit(256.0) + usq * (F.lit(-128.0) + usq * (F.lit(74.0) - F.lit(47.0) * usq)))
-    dsig = B * ss * (c2sm + B / 4 * (cs * (F.lit(-1.0) + F.lit(2.0) * c2sm * c2sm)
-                                     - B / 6 * c2sm * (F.lit(-3.0) + F.lit(4.0) * ss * ss)
-                                     * (F.lit(-3.0) + F.lit(4.0) * c2sm * c2sm)))
-    dist = F.lit(WGS84_B) * A * (sig - dsig)
-    lam, prev = F.col(g["lam"]), F.col(g["prev"])
-    stuck = (F.abs(lam - prev) > F.lit(CONVERGENCE_TOL)) | (F.abs(lam) > F.lit(math.pi))
-    solved = F.struct(F.when(F.col(g["ok"]), dist).alias("d"),
-                      (F.col(g["ok"]) & stuck).alias("stuck"))
-    # The generator is the fence: filters above it stay above it.
-    fenced = cur.select(*[F.col(c) for c in base],
-                        F.explode(F.array(solved)).alias("__geo_res"))
-    converged = fenced.where(~F.col("__geo_res.stuck")).select(
-        *[F.col(c) for c in base], F.col("__geo_res.d").alias(out))
-    hard = fenced.where(F.col("__geo_res.stuck")).select(
-        *[F.col(c) for c in base],
-        geodesic_by_bisection(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)).alias(out))
-    return converged.unionByName(hard)
+    p1, p2 = np.radians(lat1), np.radians(lat2)
+    dl = np.radians(lon2 - lon1)
+    L = np.arctan2(np.sin(dl), np.cos(dl))
+    u1 = np.arctan2((1 - f) * np.sin(p1), np.cos(p1))
+    u2 = np.arctan2((1 - f) * np.sin(p2), np.cos(p2))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = L.copy()
+    moving = np.ones_like(L, dtype=bool)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(max_rounds):
+            sl, cl = np.sin(lam), np.cos(lam)
+            ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+            cs = su1 * su2 + cu1 * cu2 * cl
+            sig = np.arctan2(ss, cs)
+            sa = np.where(ss == 0, 0.0, cu1 * cu2 * sl / np.where(ss == 0, 1.0, ss))
+            c2a = 1 - sa * sa
+            c2sm = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / np.where(c2a == 0, 1.0, c2a))
+            C = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+            new = L + (1 - C) * f * sa * (sig + C * ss * (c2sm + C * cs * (-1 + 2 * c2sm * c2sm)))
+            moving = np.abs(new - lam) > CONVERGENCE_TOL
+            lam = new
+            if not moving.any():
+                break
+        usq = c2a * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
+        A = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+        B = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+        dsig = B * ss * (c2sm + B / 4 * (cs * (-1 + 2 * c2sm * c2sm)
+                                         - B / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
+        dist = WGS84_B * A * (sig - dsig)
+    converged = ~moving & (np.abs(lam) <= np.pi)
+    return dist, converged
 
 
 # --- near-antipodal fallback -------------------------------------------------
@@ -195,8 +159,32 @@ def geodesic_distance_numpy(lat1, lon1, lat2, lon2, steps: int = 64) -> np.ndarr
     return np.where(bad, np.nan, dist)
 
 
-def _fallback(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
-    return pd.Series(geodesic_distance_numpy(lat1, lon1, lat2, lon2)).astype("float64")
+def geodesic_numpy(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """WGS-84 geodesic distance in metres; NaN where any input is missing.
 
-
-geodesic_by_bisection = F.pandas_udf(_fallback, T.DoubleType())
+    Vincenty for every pair, then azimuth bisection for the pairs on which it
+    did not converge (nearly antipodal points).
+    """
+    lat1, lon1, lat2, lon2 = (np.asarray(v, dtype=float) for v in (lat1, lon1, lat2, lon2))
+    ok = np.isfinite(lat1) & np.isfinite(lon1) & np.isfinite(lat2) & np.isfinite(lon2)
+    out = np.full(lat1.shape, np.nan)
+    if not ok.any():
+        return out
+    a, b, c, d = lat1[ok], lon1[ok], lat2[ok], lon2[ok]
+    dist, converged = vincenty_numpy(a, b, c, d)
+    if not converged.all():
+        hard = ~converged
+        dist[hard] = geodesic_distance_numpy(a[hard], b[hard], c[hard], d[hard])
+    out[ok] = dist
+    return out
+
+
+def _geodesic(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    return pd.Series(geodesic_numpy(lat1.to_numpy(dtype=float, na_value=np.nan),
+                                    lon1.to_numpy(dtype=float, na_value=np.nan),
+                                    lat2.to_numpy(dtype=float, na_value=np.nan),
+                                    lon2.to_numpy(dtype=float, na_value=np.nan)))
+
+
+# Arrow-batched: each task hands whole column batches to NumPy.
+geodesic_distance = F.pandas_udf(_geodesic, T.DoubleType())

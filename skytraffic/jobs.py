@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytraffic.plans import enrich, reference, report, routes, snapshot, traffic
+from skytraffic.session import checkpoint_root, run_folder
 from skytraffic.sources import FlightSources
 
 # Columns of the snapshot that the traffic analyses read.
@@ -229,3 +230,51 @@ def traffic_report_frame(spark, data_dir) -> DataFrame:
     """The report as one lazy plan (no materialization)."""
     i = Inputs(spark, data_dir)
     return report.traffic_report(i.flights(), i.airports(), i.dim(), i.airlines(), i.registry())
+
+
+# --- landed tables -------------------------------------------------------------------
+
+def land(spark: SparkSession, name: str, df: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet (to ``out_dir`` or a fresh folder under the
+    checkpoint root) and return the table read back."""
+    path = out_dir or run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def typed_airports_table(spark, data_dir):
+    """Write the typed airport table and return it."""
+    return land(spark, "airports", load_airports(spark, data_dir))
+
+
+def airlines_table(spark, data_dir):
+    """Write the airline table and return it."""
+    return land(spark, "airlines", load_airlines(spark, data_dir))
+
+
+def airport_dimension_table(spark, data_dir):
+    """Write the airport dimension table and return it."""
+    return land(spark, "airport_dimension", airport_dimension(spark, data_dir))
+
+
+def enriched_flights_table(spark, data_dir):
+    """Write the enriched flight table and return it."""
+    return land(spark, "enriched_flights", enriched_flights(spark, data_dir))
+
+
+def route_distance_table(spark, data_dir):
+    """Write the route distance table and return it."""
+    return land(spark, "route_distance", route_distance(spark, data_dir))
+
+
+def traffic_report(spark, data_dir):
+    """Conform the geography, build the snapshot once (checkpointed to the
+    shared checkpoint folder, which also cuts its lineage), run the ten
+    analyses on it and write the report table."""
+    i = Inputs(spark, data_dir)
+    checkpoint_root(spark)
+    flights = i.flights().checkpoint(eager=True)
+    geography = i.geography()
+    dim = reference.airport_dimension(i.airports(), geography)
+    frame = report.traffic_report(flights, i.airports(), dim, i.airlines(), i.registry())
+    return land(spark, "traffic_report", frame)
