@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytraffic.plans import enrich, reference, report, routes, snapshot, traffic
+from skytraffic.plans import (details, enrich, polls, quality, reference, report, routes, snapshot,
+                              tracks, traffic)
 from skytraffic.session import checkpoint_root, run_folder
 from skytraffic.sources import FlightSources
 
@@ -278,3 +279,144 @@ def traffic_report(spark, data_dir):
     dim = reference.airport_dimension(i.airports(), geography)
     frame = report.traffic_report(flights, i.airports(), dim, i.airlines(), i.registry())
     return land(spark, "traffic_report", frame)
+
+
+# --- feed quality ------------------------------------------------------------------
+
+def feed_quality_profile(spark, data_dir):
+    return quality.feed_quality_profile(FlightSources(spark, data_dir).flight_positions())
+
+
+def duplicate_observations(spark, data_dir):
+    return quality.duplicate_observations(FlightSources(spark, data_dir).flight_positions())
+
+
+def unknown_airport_codes(spark, data_dir):
+    src = FlightSources(spark, data_dir)
+    return quality.unknown_airport_codes(src.flight_positions(), src.airports())
+
+
+def unlisted_airline_codes(spark, data_dir):
+    src = FlightSources(spark, data_dir)
+    return quality.unlisted_airline_codes(src.flight_positions(), src.airlines(), src.airline_registry())
+
+
+def registry_conflicts(spark, data_dir):
+    return quality.registry_conflicts(FlightSources(spark, data_dir).airline_registry())
+
+
+def airport_code_conflicts(spark, data_dir):
+    return quality.airport_code_conflicts(FlightSources(spark, data_dir).airports())
+
+
+def poll_row_counts(spark, data_dir):
+    src = FlightSources(spark, data_dir)
+    return quality.poll_row_counts(src.feed_polls(), src.flight_positions())
+
+
+def ingest_lag_by_hour(spark, data_dir):
+    return quality.ingest_lag_by_hour(FlightSources(spark, data_dir).flight_positions())
+
+
+def poll_gaps(spark, data_dir):
+    return polls.poll_gaps(FlightSources(spark, data_dir).feed_polls())
+
+
+# --- tracks --------------------------------------------------------------------------
+
+def position_jumps(spark, data_dir):
+    return tracks.position_jumps(FlightSources(spark, data_dir).flight_positions())
+
+
+def stale_positions(spark, data_dir):
+    return tracks.stale_positions(FlightSources(spark, data_dir).flight_positions())
+
+
+def flight_legs(spark, data_dir):
+    return tracks.flight_legs(FlightSources(spark, data_dir).flight_positions())
+
+
+def flight_legs_table(spark, data_dir):
+    """Write the flight summary table and return it."""
+    return land(spark, "flight_legs", flight_legs(spark, data_dir))
+
+
+def takeoff_landing_events(spark, data_dir):
+    return tracks.takeoff_landing_events(FlightSources(spark, data_dir).flight_positions())
+
+
+def airport_hourly_movements(spark, data_dir):
+    return tracks.airport_hourly_movements(FlightSources(spark, data_dir).flight_positions())
+
+
+def track_distance_flown(spark, data_dir):
+    return tracks.track_distance_flown(FlightSources(spark, data_dir).flight_positions())
+
+
+def aircraft_utilization(spark, data_dir):
+    return tracks.aircraft_utilization(FlightSources(spark, data_dir).flight_positions())
+
+
+def squawk_alerts(spark, data_dir):
+    return tracks.squawk_alerts(FlightSources(spark, data_dir).flight_positions())
+
+
+def airborne_count_per_poll(spark, data_dir):
+    return tracks.airborne_count_per_poll(FlightSources(spark, data_dir).flight_positions())
+
+
+def busiest_airline_per_poll(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    return tracks.busiest_airline_per_poll(i.src.flight_positions(), i.airlines())
+
+
+def hourly_active_flights_by_continent(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    return tracks.hourly_active_flights_by_continent(i.src.flight_positions(), i.dim())
+
+
+def callsign_collisions(spark, data_dir):
+    return tracks.callsign_collisions(FlightSources(spark, data_dir).flight_positions())
+
+
+# --- fetched details -------------------------------------------------------------------
+
+def latest_flight_details(spark, data_dir):
+    return details.latest_details(FlightSources(spark, data_dir).flight_details())
+
+
+def latest_flight_details_table(spark, data_dir):
+    """Write the latest-details table and return it."""
+    return land(spark, "latest_flight_details", latest_flight_details(spark, data_dir))
+
+
+def trail_points(spark, data_dir):
+    return details.trail_points(latest_flight_details(spark, data_dir))
+
+
+def departure_delay_by_airline(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    return details.departure_delay_by_airline(latest_flight_details(spark, data_dir), i.flights())
+
+
+def arrival_delay_by_origin(spark, data_dir):
+    return details.arrival_delay_by_origin(latest_flight_details(spark, data_dir))
+
+
+def manufacturer_from_details(spark, data_dir):
+    return details.manufacturer_from_details(latest_flight_details(spark, data_dir))
+
+
+def manufacturer_share_from_details(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    return details.manufacturer_share_from_details(latest_flight_details(spark, data_dir), i.flights())
+
+
+def details_coverage_by_airline(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    return details.details_coverage_by_airline(i.src.flight_details(), i.flights())
+
+
+def route_mismatches(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    return details.route_mismatches(latest_flight_details(spark, data_dir), i.flights())

@@ -55,6 +55,12 @@ WITH flights AS (
 ), registry_t AS (
   SELECT airline_id, ICAO AS icao, Country AS country, Active AS active
   FROM airline_registry WHERE ICAO IS NOT NULL AND ICAO <> 'N/A'
+), obs AS (
+  SELECT * FROM flight_positions
+  QUALIFY row_number() OVER (PARTITION BY flight_id, poll_id ORDER BY ingested_at) = 1
+), latest_d AS (
+  SELECT * FROM flight_details
+  QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY fetched_at DESC) = 1
 ), continents AS (
   SELECT * FROM (VALUES ('Europe'), ('Asia'), ('North America'), ('South America'),
                         ('Africa'), ('Oceania')) AS t(continent)

@@ -34,7 +34,7 @@ def norm(value, digits: int = 9):
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v, digits)) for k, v in value.items()))
+        return tuple(norm(v, digits) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(norm(v, digits) for v in value)
     return value
