@@ -8,11 +8,13 @@ flight_details, airports, airlines, airline_registry, country_continent).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytraffic.plans import (details, enrich, polls, quality, reference, report, routes, snapshot,
                               tracks, traffic)
 from skytraffic.session import checkpoint_root, run_folder
-from skytraffic.sources import FlightSources
+from skytraffic.sources import FlightSources, schemas
+from skytraffic.streaming import ingest, merge
 
 # Columns of the snapshot that the traffic analyses read.
 TRAFFIC_COLUMNS = ("flight_id", "callsign", "airline_icao", "aircraft_code", "icao_24bit",
@@ -420,3 +422,33 @@ def details_coverage_by_airline(spark, data_dir):
 def route_mismatches(spark, data_dir):
     i = Inputs(spark, data_dir)
     return details.route_mismatches(latest_flight_details(spark, data_dir), i.flights())
+
+
+# --- landing, merging ----------------------------------------------------------------------
+
+def ingest_flight_positions(spark, data_dir):
+    """Validate, quarantine and collapse the landed feed; write the clean table."""
+    root = run_folder(spark, "ingest_flight_positions")
+    return ingest.ingest_positions(spark, f"{data_dir.rstrip('/')}/flight_positions.parquet",
+                                   f"{root}/clean", f"{root}/quarantine")
+
+
+def merge_flight_state(spark, data_dir):
+    """Upsert every poll's observations into the flight state table, one
+    partition per poll, and read the merged state."""
+    table = run_folder(spark, "flight_state")
+    positions = FlightSources(spark, data_dir).flight_positions()
+    merge.merge_batches(positions, table, ["flight_id"], snapshot.CURRENT_ORDER, "poll_id")
+    return merge.read_merged(spark, table, ["flight_id"], snapshot.CURRENT_ORDER,
+                             schemas.POSITION_COLUMNS)
+
+
+def merge_flight_details(spark, data_dir):
+    """Upsert fetched details, batched by fetch hour, into the latest-details
+    table and read the merged table."""
+    table = run_folder(spark, "flight_details_state")
+    fetched = FlightSources(spark, data_dir).flight_details()
+    batches = fetched.withColumn("fetch_hour", F.unix_seconds("fetched_at") / 3600)
+    batches = batches.withColumn("fetch_hour", F.floor("fetch_hour"))
+    merge.merge_batches(batches, table, ["flight_id"], ["fetched_at"], "fetch_hour")
+    return merge.read_merged(spark, table, ["flight_id"], ["fetched_at"], schemas.DETAIL_COLUMNS)

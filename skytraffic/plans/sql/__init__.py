@@ -13,9 +13,13 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def prelude() -> str:
+    """The shared WITH clause every reference query is appended to."""
+    return (_HERE / "prelude.sql").read_text()
+
+
 def reference_sql(name: str) -> str:
-    body = (_HERE / f"{name}.sql").read_text()
-    return (_HERE / "prelude.sql").read_text() + "\n" + body
+    return prelude() + "\n" + (_HERE / f"{name}.sql").read_text()
 
 
 def reference_names() -> list[str]:
