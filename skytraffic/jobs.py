@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.plans import (details, enrich, polls, quality, reference, report, routes, snapshot,
+from skytraffic.plans import (approx, details, enrich, network, polls, quality, reference, report,
+                              routes, snapshot,
                               tracks, traffic)
 from skytraffic.session import checkpoint_root, run_folder
 from skytraffic.sources import FlightSources, schemas
@@ -452,3 +453,40 @@ def merge_flight_details(spark, data_dir):
     batches = batches.withColumn("fetch_hour", F.floor("fetch_hour"))
     merge.merge_batches(batches, table, ["flight_id"], ["fetched_at"], "fetch_hour")
     return merge.read_merged(spark, table, ["flight_id"], ["fetched_at"], schemas.DETAIL_COLUMNS)
+
+
+# --- estimates -------------------------------------------------------------------------
+
+def approx_distinct_aircraft_by_airline(spark, data_dir):
+    return approx.approx_distinct_aircraft_by_airline(FlightSources(spark, data_dir).flight_positions())
+
+
+def approx_speed_quantiles_by_continent(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    flights = i.flights(("flight_id", "origin_airport_iata", "on_ground", "ground_speed"))
+    return approx.approx_speed_quantiles_by_continent(flights, i.dim())
+
+
+def approx_heavy_routes(spark, data_dir):
+    return approx.approx_heavy_routes(Inputs(spark, data_dir).flights())
+
+
+def sampled_airline_share(spark, data_dir):
+    return approx.sampled_airline_share(Inputs(spark, data_dir).flights())
+
+
+# --- route network ---------------------------------------------------------------------
+
+def route_network_pagerank(spark, data_dir):
+    checkpoint_root(spark)
+    return network.pagerank(network.route_edges(Inputs(spark, data_dir).flights()))
+
+
+def route_network_components(spark, data_dir):
+    checkpoint_root(spark)
+    return network.connected_components(network.route_edges(Inputs(spark, data_dir).flights()))
+
+
+def hops_from_hub(spark, data_dir):
+    checkpoint_root(spark)
+    return network.hops_from_hub(network.route_edges(Inputs(spark, data_dir).flights()))
