@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.plans import (approx, details, enrich, network, polls, quality, reference, report,
+from skytraffic.plans import (approx, details, enrich, nearest, network, polls, quality, reference,
+                              report,
                               routes, snapshot,
                               tracks, traffic)
 from skytraffic.session import checkpoint_root, run_folder
@@ -490,3 +491,13 @@ def route_network_components(spark, data_dir):
 def hops_from_hub(spark, data_dir):
     checkpoint_root(spark)
     return network.hops_from_hub(network.route_edges(Inputs(spark, data_dir).flights()))
+
+
+def infer_event_airports(spark, data_dir):
+    """Nearest listed airport to every detected take-off and landing."""
+    i = Inputs(spark, data_dir)
+    checkpoint_root(spark)
+    events = tracks.takeoff_landing_events(i.src.flight_positions()).where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    found = nearest.nearest_airport(events, i.airports(), ["flight_id", "poll_id", "event"])
+    return found.select("flight_id", "poll_id", "event", "iata", "distance_m")
