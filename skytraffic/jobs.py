@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.plans import (approx, details, enrich, nearest, network, polls, quality, reference,
-                              report,
-                              routes, snapshot,
-                              tracks, traffic)
+from skytraffic.plans import (approx, details, enrich, holding, model, nearest, network, polls,
+                              quality, reference, report, routes, snapshot, tracks, traffic)
 from skytraffic.session import checkpoint_root, run_folder
 from skytraffic.sources import FlightSources, schemas
 from skytraffic.streaming import ingest, merge
@@ -501,3 +499,19 @@ def infer_event_airports(spark, data_dir):
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     found = nearest.nearest_airport(events, i.airports(), ["flight_id", "poll_id", "event"])
     return found.select("flight_id", "poll_id", "event", "iata", "distance_m")
+
+
+# --- learning ----------------------------------------------------------------------------
+
+def arrival_delay_model(spark, data_dir):
+    """Predicted arrival delays of labelled flights (trained on the rest)."""
+    i = Inputs(spark, data_dir)
+    checkpoint_root(spark)
+    return model.arrival_delay_model(latest_flight_details(spark, data_dir), i.flights())
+
+
+def holding_detection(spark, data_dir):
+    """Flights turning full circuits near their destination."""
+    i = Inputs(spark, data_dir)
+    latest = latest_flight_details(spark, data_dir)
+    return holding.holding_detection(details.trail_points(latest), latest, i.flights(), i.airports())
