@@ -19,8 +19,17 @@ from skytraffic.operators.latest import latest_per_key
 
 def merge_batches(batches: DataFrame, table_dir: str, key: Sequence[str], order: Sequence[str],
                   batch_column: str) -> None:
-    """Upsert one or more batches (told apart by ``batch_column``)."""
-    reduced = latest_per_key(batches, [*key, batch_column], order)
+    """Upsert one or more batches (told apart by ``batch_column``).
+
+    The rows are shuffled once, by range of (batch, key). Range partitioning
+    on those columns already clusters every (key, batch) group, so the
+    reduction to one row per key runs without a second shuffle; each task
+    holds consecutive batches and writes about one file per batch; and the
+    sampled range bounds split a batch that holds a third of all rows across
+    several tasks.
+    """
+    ranged = batches.repartitionByRange(batch_column, *key)
+    reduced = latest_per_key(ranged, [*key, batch_column], order)
     (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_column).parquet(table_dir))
 
