@@ -18,6 +18,8 @@ DAMPING = 0.85
 # PageRank stops once no rank moves by more than this between rounds.
 PAGERANK_TOL = 1e-12
 MAX_ROUNDS = 500
+# PageRank rounds chained lazily between two checkpoints of the per-node table.
+ROUNDS_PER_CHECKPOINT = 8
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
@@ -34,39 +36,55 @@ def route_nodes(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_TOL,
-             max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             max_rounds: int = MAX_ROUNDS, rounds_per_checkpoint: int = ROUNDS_PER_CHECKPOINT
+             ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly,
     iterated until the largest change of a rank is below ``tol``.
 
-    Each round is one distributed join and aggregation, checkpointed; one
-    aggregate over the new ranks returns the two scalars the loop needs (the
-    largest change, and the rank mass of nodes without out-edges).
+    When dangling mass is spread like the teleport, the PageRank vector is the
+    solution x of x = (1 - d)/N + d * P'^T x, where P' leaves the rows of
+    dangling nodes empty, divided by its sum. That iteration needs no global
+    value per round, so several rounds are chained lazily between two
+    checkpoints and the change is measured only at each checkpoint.
+
+    Every node also links to itself through a marker row without a weight; a
+    round is then one join of the per-node values with the links and one
+    aggregation per destination, which yields the new value and, from the
+    marker, the previous one.
     """
     edges = edges.checkpoint(eager=True)
-    out_w = edges.groupBy(F.col("src").alias("iata")).agg(F.sum("w").alias("out_w"))
-    nodes = route_nodes(edges).join(out_w, "iata", "left").checkpoint(eager=True)
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
+    nodes = route_nodes(edges).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("iata", F.lit(0.0).alias("rank"))
-    links = edges.join(out_w.withColumnRenamed("iata", "src"), "src").select(
-        "src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint(eager=True)
-    ranks = nodes.select("iata", "out_w", F.lit(1.0 / n).alias("rank"))
-    dangling = nodes.where(F.col("out_w").isNull()).count() / n
-    for _ in range(max_rounds):
-        flow = ranks.select(F.col("iata").alias("src"), "rank").join(links, "src").groupBy(
-            F.col("dst").alias("iata")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        ranks = ranks.join(flow, "iata", "left").select(
-            "iata", "out_w", F.col("rank").alias("old"),
-            (F.lit((1 - damping) / n) + F.lit(damping) * (
-                F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-        ).checkpoint(eager=True)
-        moved, dangling = ranks.agg(
-            F.max(F.abs(F.col("rank") - F.col("old"))),
-            F.coalesce(F.sum(F.when(F.col("out_w").isNull(), F.col("rank"))), F.lit(0.0))).first()
-        ranks = ranks.drop("old")
-        if moved < tol:
+    weighted = edges.join(out_w, "src").select(
+        "src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    markers = nodes.select(F.col("iata").alias("src"), F.col("iata").alias("dst"),
+                           F.lit(None).cast("double").alias("p"))
+    links = weighted.unionByName(markers).checkpoint(eager=True)
+    teleport = F.lit((1 - damping) / n)
+
+    def step(values: DataFrame) -> DataFrame:
+        sent = values.join(links, values["iata"] == links["src"]).select(
+            "dst", "p", "x")
+        return sent.groupBy(F.col("dst").alias("iata")).agg(
+            (teleport + F.lit(damping) * F.coalesce(F.sum(F.col("x") * F.col("p")), F.lit(0.0))
+             ).alias("x"),
+            F.max(F.when(F.col("p").isNull(), F.col("x"))).alias("old"))
+
+    values = nodes.select("iata", F.lit(1.0 / n).alias("x"))
+    done = 0
+    while done < max_rounds:
+        for _ in range(min(rounds_per_checkpoint, max_rounds - done)):
+            values = step(values.select("iata", "x"))
+            done += 1
+        values = values.checkpoint(eager=True)
+        moved, total = values.agg(F.max(F.abs(F.col("x") - F.col("old"))), F.sum("x")).first()
+        if moved / total < tol:
             break
-    return ranks.select("iata", "rank")
+    total = values.agg(F.sum("x")).first()[0]
+    return values.select("iata", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
