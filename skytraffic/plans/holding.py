@@ -35,6 +35,8 @@ def holding_detection(trail_points: DataFrame, latest: DataFrame, flights: DataF
     near = pts.join(dest, "flight_id").join(coords, "destination_iata").where(
         haversine_m("lat", "lng", "d_lat", "d_lon") <= radius_m)
     # One airport code may be listed twice; each listing is judged on its own.
+    # A window partition is the near part of one flight's trail, which is one
+    # array of one details row, so it is never larger than a single input row.
     seq = Window.partitionBy("flight_id", "destination_iata", "d_lat", "d_lon").orderBy("ts", "point_index")
     turns = near.withColumn("__prev", F.lag("hd").over(seq)).withColumn(
         "turn", F.pmod(F.col("hd") - F.col("__prev") + 180, F.lit(360)) - 180)

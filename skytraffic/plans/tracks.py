@@ -2,15 +2,15 @@
 
 An observation is one (flight_id, poll_id) pair, taken from its first
 delivery; a flight's observations are ordered by report time, then poll id.
-Sequence logic (previous observation) is a ``lag`` over a window partitioned
-by flight: one flight's observations are bounded by how long a flight lasts
-and how often the feed is polled, so a window partition never grows with the
-size of the feed.
+Sequence logic (previous observation) goes through ``with_previous``, which
+sequences each flight per hour of report time and stitches the hours
+together, so a flight id that holds a large share of the feed is still spread
+over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytraffic.functions.codes import EMERGENCY_SQUAWKS, known, present
@@ -18,6 +18,7 @@ from skytraffic.functions.geodesy import haversine_m
 from skytraffic.functions.numbers import valid_latitude, valid_longitude
 from skytraffic.functions.timeutil import seconds_between, utc_hour_start
 from skytraffic.operators.ranking import asc, desc, top_k
+from skytraffic.operators.sequence import hour_bucket, with_previous
 from skytraffic.plans.reference import REPORTED_CONTINENTS, reported
 from skytraffic.plans.snapshot import observations
 
@@ -27,9 +28,11 @@ IMPOSSIBLE_KNOTS = 1000.0
 METRES_PER_NM = 1852.0
 
 
-def _seq() -> Window:
-    """A flight's observations in report order."""
-    return Window.partitionBy("flight_id").orderBy("reported_at", "poll_id")
+def _with_previous(obs: DataFrame, values) -> DataFrame:
+    """Observations with ``prev_<v>`` from the flight's previous observation
+    in report order (report time, then poll id)."""
+    return with_previous(obs, ["flight_id"], ["reported_at", "poll_id"], hour_bucket("reported_at"),
+                         values)
 
 
 def position_jumps(positions: DataFrame, max_knots: float = IMPOSSIBLE_KNOTS) -> DataFrame:
@@ -37,11 +40,11 @@ def position_jumps(positions: DataFrame, max_knots: float = IMPOSSIBLE_KNOTS) ->
     the time between them."""
     obs = observations(positions, ["reported_at", "latitude", "longitude"]).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    prev = obs.select(
+    prev = _with_previous(obs, ["poll_id", "reported_at", "latitude", "longitude"]).select(
         "flight_id", F.col("poll_id").alias("to_poll_id"),
-        F.lag("poll_id").over(_seq()).alias("from_poll_id"),
-        seconds_between(F.col("reported_at"), F.lag("reported_at").over(_seq())).alias("seconds"),
-        haversine_m(F.lag("latitude").over(_seq()), F.lag("longitude").over(_seq()),
+        F.col("prev_poll_id").alias("from_poll_id"),
+        seconds_between(F.col("reported_at"), F.col("prev_reported_at")).alias("seconds"),
+        haversine_m(F.col("prev_latitude"), F.col("prev_longitude"),
                     F.col("latitude"), F.col("longitude")).alias("distance_m"))
     pairs = prev.where(F.col("seconds") > 0).withColumn(
         "implied_knots", F.col("distance_m") / F.col("seconds") * 3600.0 / METRES_PER_NM)
@@ -52,8 +55,8 @@ def position_jumps(positions: DataFrame, max_knots: float = IMPOSSIBLE_KNOTS) ->
 def stale_positions(positions: DataFrame) -> DataFrame:
     """Per flight, observations that repeat the previous report's time."""
     obs = observations(positions, ["reported_at"])
-    flagged = obs.select("flight_id", (F.col("reported_at") == F.lag("reported_at").over(_seq()))
-                         .alias("stale"))
+    flagged = _with_previous(obs, ["reported_at"]).select(
+        "flight_id", (F.col("reported_at") == F.col("prev_reported_at")).alias("stale"))
     return flagged.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("n_obs"), F.count_if(F.col("stale")).alias("n_stale"))
 
@@ -74,8 +77,9 @@ def takeoff_landing_events(positions: DataFrame, extra=()) -> DataFrame:
     (observations with a NULL flag skipped)."""
     cols = ["reported_at", "on_ground", "latitude", "longitude", *extra]
     obs = observations(positions, cols).where(F.col("on_ground").isNotNull())
-    prev = obs.withColumn("__prev", F.lag("on_ground").over(_seq()))
-    events = prev.where(F.col("__prev").isNotNull() & (F.col("__prev") != F.col("on_ground")))
+    prev = _with_previous(obs, ["on_ground"])
+    events = prev.where(F.col("prev_on_ground").isNotNull()
+                        & (F.col("prev_on_ground") != F.col("on_ground")))
     return events.select(
         "flight_id",
         F.when(F.col("on_ground") == 0, F.lit("takeoff")).otherwise(F.lit("landing")).alias("event"),
@@ -100,8 +104,8 @@ def track_distance_flown(positions: DataFrame) -> DataFrame:
     obs = observations(positions, ["reported_at", "latitude", "longitude"])
     kept = obs.where(valid_latitude("latitude") & valid_longitude("longitude")
                      & ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
-    legs = kept.select("flight_id", haversine_m(
-        F.lag("latitude").over(_seq()), F.lag("longitude").over(_seq()),
+    legs = _with_previous(kept, ["latitude", "longitude"]).select("flight_id", haversine_m(
+        F.col("prev_latitude"), F.col("prev_longitude"),
         F.col("latitude"), F.col("longitude")).alias("leg"))
     return legs.groupBy("flight_id").agg(
         F.count(F.lit(1)).alias("n_points"),
