@@ -510,6 +510,12 @@ def arrival_delay_model(spark, data_dir):
     return model.arrival_delay_model(latest_flight_details(spark, data_dir), i.flights())
 
 
+def arrival_delay_model_error(spark, data_dir):
+    """Held-out mean absolute error of the delay model, next to that of
+    predicting the training rows' mean delay: the model's acceptance check."""
+    return model.held_out_error(arrival_delay_model(spark, data_dir))
+
+
 def holding_detection(spark, data_dir):
     """Flights turning full circuits near their destination."""
     i = Inputs(spark, data_dir)

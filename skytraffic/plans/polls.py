@@ -21,6 +21,8 @@ def poll_gaps(polls: DataFrame, factor: float = GAP_FACTOR,
     logged polls (ties to the smaller gap). Each gap longer than ``factor``
     times the cadence is reported with the failed polls of the hour before it.
     """
+    # The poll log has one row per poll, so a zone's window partition holds its
+    # polls (a few hundred a day), not feed rows.
     order = Window.partitionBy("zone").orderBy("polled_at", "poll_id")
     t = F.unix_seconds("polled_at")
     seq = polls.select(
