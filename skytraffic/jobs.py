@@ -19,6 +19,15 @@ from skytraffic.streaming import ingest, merge
 # Columns of the snapshot that the traffic analyses read.
 TRAFFIC_COLUMNS = ("flight_id", "callsign", "airline_icao", "aircraft_code", "icao_24bit",
                    "origin_airport_iata", "destination_airport_iata", "ground_speed")
+# Narrower sets for single analyses. The snapshot picks each flight's row with
+# a max over a struct of the columns it carries, which column pruning cannot
+# see into, so every job names the columns it reads: fewer bytes cross the
+# snapshot's shuffle, the largest of every traffic job.
+ORIGIN = "origin_airport_iata"
+DESTINATION = ("destination_airport_iata",)
+ROUTE = (ORIGIN, *DESTINATION)
+AIRLINE = ("airline_icao",)
+MODEL = ("aircraft_code",)
 
 
 class Inputs:
@@ -28,7 +37,10 @@ class Inputs:
         self.src = FlightSources(spark, data_dir)
 
     def flights(self, columns=TRAFFIC_COLUMNS) -> DataFrame:
-        return snapshot.active_flights(self.src.flight_positions(), columns)
+        """The active-flight snapshot carrying ``columns`` (and flight_id)."""
+        if isinstance(columns, str):
+            columns = (columns,)
+        return snapshot.active_flights(self.src.flight_positions(), ("flight_id", *columns))
 
     def airports(self) -> DataFrame:
         return reference.load_airports(self.src.airports())
@@ -81,150 +93,150 @@ def enriched_flights(spark, data_dir):
 
 def busiest_airline(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.busiest_airline(i.flights(), i.airlines())
+    return traffic.busiest_airline(i.flights(AIRLINE), i.airlines())
 
 
 def regional_airline_leaders(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.regional_airline_leaders(i.flights(), i.dim(), i.airlines())
+    return traffic.regional_airline_leaders(i.flights((*AIRLINE, *ROUTE)), i.dim(), i.airlines())
 
 
 def longest_route(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return routes.longest_route(i.flights(), i.airports())
+    return routes.longest_route(i.flights(("callsign", *ROUTE)), i.airports())
 
 
 def mean_distance_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return routes.mean_distance_by_continent(i.flights(), i.airports(), i.dim())
+    return routes.mean_distance_by_continent(i.flights(ROUTE), i.airports(), i.dim())
 
 
 def top_manufacturer(spark, data_dir):
-    return traffic.top_manufacturer(Inputs(spark, data_dir).flights())
+    return traffic.top_manufacturer(Inputs(spark, data_dir).flights(MODEL))
 
 
 def top_model_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.top_model_by_continent(i.flights(), i.dim())
+    return traffic.top_model_by_continent(i.flights((*MODEL, ORIGIN)), i.dim())
 
 
 def top_model_country_pairs(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.top_model_country_pairs(i.flights(), i.airlines(), i.registry())
+    return traffic.top_model_country_pairs(i.flights((*AIRLINE, *MODEL)), i.airlines(), i.registry())
 
 
 def top_models_by_country(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.top_models_by_country(i.flights(), i.airlines(), i.registry())
+    return traffic.top_models_by_country(i.flights((*AIRLINE, *MODEL)), i.airlines(), i.registry())
 
 
 def top_destination_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.top_destination_by_continent(i.flights(), i.dim())
+    return traffic.top_destination_by_continent(i.flights(DESTINATION), i.dim())
 
 
 def airport_imbalance_extremes(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.airport_imbalance_extremes(i.flights(), i.airports())
+    return traffic.airport_imbalance_extremes(i.flights(ROUTE), i.airports())
 
 
 def mean_speed_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.mean_speed_by_continent(i.flights(), i.dim())
+    return traffic.mean_speed_by_continent(i.flights((ORIGIN, "ground_speed")), i.dim())
 
 
 # --- full tables behind the answers --------------------------------------------------
 
 def airline_flight_counts(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.airline_flight_counts(i.flights(), i.airlines())
+    return traffic.airline_flight_counts(i.flights(AIRLINE), i.airlines())
 
 
 def airline_counts_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.airline_counts_by_continent(i.flights(), i.dim(), i.airlines())
+    return traffic.airline_counts_by_continent(i.flights((*AIRLINE, *ROUTE)), i.dim(), i.airlines())
 
 
 def continent_coverage(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.continent_coverage(i.flights(), i.dim())
+    return traffic.continent_coverage(i.flights((*AIRLINE, *ROUTE)), i.dim())
 
 
 def manufacturer_counts_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.manufacturer_counts_by_continent(i.flights(), i.dim())
+    return traffic.manufacturer_counts_by_continent(i.flights((*MODEL, ORIGIN)), i.dim())
 
 
 def model_country_counts(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.model_country_counts(i.flights(), i.airlines(), i.registry())
+    return traffic.model_country_counts(i.flights((*AIRLINE, *MODEL)), i.airlines(), i.registry())
 
 
 def busiest_airline_by_registration_country(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.busiest_airline_by_registration_country(i.flights(), i.airlines(), i.registry())
+    return traffic.busiest_airline_by_registration_country(i.flights(AIRLINE), i.airlines(), i.registry())
 
 
 def destination_counts_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.destination_counts_by_continent(i.flights(), i.dim())
+    return traffic.destination_counts_by_continent(i.flights(DESTINATION), i.dim())
 
 
 def airport_flows(spark, data_dir):
-    return traffic.airport_flows(Inputs(spark, data_dir).flights())
+    return traffic.airport_flows(Inputs(spark, data_dir).flights(ROUTE))
 
 
 def airport_movements_rank(spark, data_dir):
-    return traffic.airport_movements_rank(Inputs(spark, data_dir).flights())
+    return traffic.airport_movements_rank(Inputs(spark, data_dir).flights(ROUTE))
 
 
 def unmapped_countries(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return traffic.unmapped_countries(i.flights(), i.airports(), i.geography())
+    return traffic.unmapped_countries(i.flights(ROUTE), i.airports(), i.geography())
 
 
 def airline_fleet_mix(spark, data_dir):
-    return traffic.airline_fleet_mix(Inputs(spark, data_dir).flights())
+    return traffic.airline_fleet_mix(Inputs(spark, data_dir).flights((*AIRLINE, *MODEL, "icao_24bit")))
 
 
 # --- routes ------------------------------------------------------------------------
 
 def route_distance(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return routes.route_distance(i.flights(), i.airports())
+    return routes.route_distance(i.flights(ROUTE), i.airports())
 
 
 def longest_route_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return routes.longest_route_by_continent(i.flights(), i.airports(), i.dim())
+    return routes.longest_route_by_continent(i.flights(("callsign", *ROUTE)), i.airports(), i.dim())
 
 
 def airline_mean_route_distance(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return routes.airline_mean_route_distance(i.flights(), i.airports())
+    return routes.airline_mean_route_distance(i.flights((*AIRLINE, *ROUTE)), i.airports())
 
 
 def route_frequency(spark, data_dir):
-    return routes.route_frequency(Inputs(spark, data_dir).flights())
+    return routes.route_frequency(Inputs(spark, data_dir).flights(ROUTE))
 
 
 def top_routes(spark, data_dir):
-    return routes.top_routes(Inputs(spark, data_dir).flights())
+    return routes.top_routes(Inputs(spark, data_dir).flights(ROUTE))
 
 
 def country_pair_traffic(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return routes.country_pair_traffic(i.flights(), i.airports())
+    return routes.country_pair_traffic(i.flights(ROUTE), i.airports())
 
 
 def continent_pair_matrix(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return routes.continent_pair_matrix(i.flights(), i.dim())
+    return routes.continent_pair_matrix(i.flights(ROUTE), i.dim())
 
 
 def domestic_share_by_airline(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return routes.domestic_share_by_airline(i.flights(), i.airports())
+    return routes.domestic_share_by_airline(i.flights((*AIRLINE, *ROUTE)), i.airports())
 
 
 # --- report ----------------------------------------------------------------------
@@ -398,7 +410,7 @@ def trail_points(spark, data_dir):
 
 def departure_delay_by_airline(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return details.departure_delay_by_airline(latest_flight_details(spark, data_dir), i.flights())
+    return details.departure_delay_by_airline(latest_flight_details(spark, data_dir), i.flights(AIRLINE))
 
 
 def arrival_delay_by_origin(spark, data_dir):
@@ -411,17 +423,17 @@ def manufacturer_from_details(spark, data_dir):
 
 def manufacturer_share_from_details(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return details.manufacturer_share_from_details(latest_flight_details(spark, data_dir), i.flights())
+    return details.manufacturer_share_from_details(latest_flight_details(spark, data_dir), i.flights(MODEL))
 
 
 def details_coverage_by_airline(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return details.details_coverage_by_airline(i.src.flight_details(), i.flights())
+    return details.details_coverage_by_airline(i.src.flight_details(), i.flights(AIRLINE))
 
 
 def route_mismatches(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return details.route_mismatches(latest_flight_details(spark, data_dir), i.flights())
+    return details.route_mismatches(latest_flight_details(spark, data_dir), i.flights(ROUTE))
 
 
 # --- landing, merging ----------------------------------------------------------------------
@@ -467,28 +479,28 @@ def approx_speed_quantiles_by_continent(spark, data_dir):
 
 
 def approx_heavy_routes(spark, data_dir):
-    return approx.approx_heavy_routes(Inputs(spark, data_dir).flights())
+    return approx.approx_heavy_routes(Inputs(spark, data_dir).flights(ROUTE))
 
 
 def sampled_airline_share(spark, data_dir):
-    return approx.sampled_airline_share(Inputs(spark, data_dir).flights())
+    return approx.sampled_airline_share(Inputs(spark, data_dir).flights(AIRLINE))
 
 
 # --- route network ---------------------------------------------------------------------
 
 def route_network_pagerank(spark, data_dir):
     checkpoint_root(spark)
-    return network.pagerank(network.route_edges(Inputs(spark, data_dir).flights()))
+    return network.pagerank(network.route_edges(Inputs(spark, data_dir).flights(ROUTE)))
 
 
 def route_network_components(spark, data_dir):
     checkpoint_root(spark)
-    return network.connected_components(network.route_edges(Inputs(spark, data_dir).flights()))
+    return network.connected_components(network.route_edges(Inputs(spark, data_dir).flights(ROUTE)))
 
 
 def hops_from_hub(spark, data_dir):
     checkpoint_root(spark)
-    return network.hops_from_hub(network.route_edges(Inputs(spark, data_dir).flights()))
+    return network.hops_from_hub(network.route_edges(Inputs(spark, data_dir).flights(ROUTE)))
 
 
 def infer_event_airports(spark, data_dir):
@@ -507,7 +519,7 @@ def arrival_delay_model(spark, data_dir):
     """Predicted arrival delays of labelled flights (trained on the rest)."""
     i = Inputs(spark, data_dir)
     checkpoint_root(spark)
-    return model.arrival_delay_model(latest_flight_details(spark, data_dir), i.flights())
+    return model.arrival_delay_model(latest_flight_details(spark, data_dir), i.flights((*AIRLINE, *MODEL)))
 
 
 def arrival_delay_model_error(spark, data_dir):
@@ -520,4 +532,5 @@ def holding_detection(spark, data_dir):
     """Flights turning full circuits near their destination."""
     i = Inputs(spark, data_dir)
     latest = latest_flight_details(spark, data_dir)
-    return holding.holding_detection(details.trail_points(latest), latest, i.flights(), i.airports())
+    return holding.holding_detection(details.trail_points(latest), latest, i.flights(DESTINATION),
+                                     i.airports())
