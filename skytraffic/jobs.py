@@ -239,6 +239,20 @@ def domestic_share_by_airline(spark, data_dir):
     return routes.domestic_share_by_airline(i.flights((*AIRLINE, *ROUTE)), i.airports())
 
 
+def busiest_route_by_airline(spark, data_dir):
+    return routes.busiest_route_by_airline(Inputs(spark, data_dir).flights((*AIRLINE, *ROUTE)))
+
+
+def airline_continent_reach(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    return routes.airline_continent_reach(i.flights((*AIRLINE, *ROUTE)), i.dim())
+
+
+def altitude_bands_by_continent(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    return traffic.altitude_bands_by_continent(i.flights((ORIGIN, "on_ground", "altitude")), i.dim())
+
+
 # --- report ----------------------------------------------------------------------
 
 def traffic_report_frame(spark, data_dir) -> DataFrame:

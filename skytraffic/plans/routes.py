@@ -163,3 +163,36 @@ def domestic_share_by_airline(flights: DataFrame, airports: DataFrame) -> DataFr
         F.sum("__n").alias("n_flights"),
         F.coalesce(F.sum(F.when(domestic, F.col("__n"))), F.lit(0)).cast("bigint").alias("n_domestic"))
     return out.withColumn("domestic_share", F.col("n_domestic") / F.col("n_flights"))
+
+
+def busiest_route_by_airline(flights: DataFrame) -> DataFrame:
+    """Per airline code, its most flown directed route among active flights
+    with both codes known, and that route's share of the airline's flights
+    with both codes known (ties to the smaller origin, then destination)."""
+    counts = _route_counts(flights, "airline_icao").select(
+        "airline_icao", F.col(ORIGIN).alias("origin_iata"), F.col(DEST).alias("destination_iata"),
+        F.col("__n").alias("n_flights"))
+    totals = counts.groupBy("airline_icao").agg(F.sum("n_flights").alias("airline_flights"))
+    best = top_k(counts, [desc("n_flights"), asc("origin_iata"), asc("destination_iata")], 1,
+                 per=["airline_icao"])
+    return best.join(totals, "airline_icao").select(
+        "airline_icao", "origin_iata", "destination_iata", "n_flights", "airline_flights",
+        (F.col("n_flights") / F.col("airline_flights")).alias("share"))
+
+
+def airline_continent_reach(flights: DataFrame, dim: DataFrame,
+                            continents=REPORTED_CONTINENTS) -> DataFrame:
+    """Per airline code, over flight-and-match combinations whose two airports
+    lie on reported continents: how many there are, how many continents they
+    touch and how many cross from one continent to another."""
+    rep = dim.where(reported("continent", continents))
+    joined = _join_ends(_route_counts(flights, "airline_icao"), _attr(rep, "o", "continent"),
+                        _attr(rep, "d", "continent"))
+    per_pair = joined.groupBy("airline_icao", "o_continent", "d_continent").agg(
+        F.sum("__n").alias("__n"))
+    touched = F.array_union(F.collect_set("o_continent"), F.collect_set("d_continent"))
+    return per_pair.groupBy("airline_icao").agg(
+        F.sum("__n").alias("n_flights"),
+        F.size(touched).cast("bigint").alias("n_continents"),
+        F.coalesce(F.sum(F.when(F.col("o_continent") != F.col("d_continent"), F.col("__n"))),
+                   F.lit(0)).alias("n_intercontinental"))

@@ -289,3 +289,17 @@ def mean_speed_by_continent(flights: DataFrame, dim: DataFrame) -> DataFrame:
         F.sum("__s").alias("__s"), F.sum("__c").alias("__c"))
     return sums.select("continent", F.try_divide(F.col("__s").cast("double"),
                                                   F.col("__c")).alias("avg_ground_speed"))
+
+
+# Width of the altitude bands, in the feed's unconverted altitude unit.
+ALTITUDE_BAND = 10_000
+
+
+def altitude_bands_by_continent(flights: DataFrame, dim: DataFrame, band: int = ALTITUDE_BAND,
+                                continents=REPORTED_CONTINENTS) -> DataFrame:
+    """Airborne active flights (on_ground = 0) with a known origin, per origin
+    continent and altitude band; a band is named by its lower bound."""
+    airborne = flights.where((F.col("on_ground") == 0) & known(ORIGIN) & F.col("altitude").isNotNull())
+    banded = airborne.withColumn("band_floor", (F.floor(F.col("altitude") / band) * band).cast("bigint"))
+    counts = _origin_counts(banded, dim, ["band_floor"], continents)
+    return counts.select("continent", "band_floor", "n_flights")
