@@ -62,3 +62,33 @@ def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str], bucke
     filled = [F.when(F.col(_FIRST), F.col(f"{_CARRY}.v_{v}")).otherwise(F.col(f"{prefix}{v}"))
               .alias(f"{prefix}{v}") for v in values]
     return joined.select(*df.columns, *filled)
+
+
+def with_latest_mark(df: DataFrame, key: Sequence[str], order: str, bucket: Column, marked: Column,
+                     out: str) -> DataFrame:
+    """``df`` with ``out``: the greatest ``order`` value among the rows of the
+    same key that are ``marked`` and come at or before this row (rows tied on
+    ``order`` included), NULL when there is none.
+
+    Within a (key, bucket) window this is a running max over a range frame;
+    rows before the first mark of their bucket take the greatest mark of the
+    earlier buckets, from one row per (key, bucket).
+    """
+    key = list(key)
+    rows = df.withColumn(_BUCKET, bucket).withColumn("__mark", F.when(marked, F.col(order)))
+    upto = (Window.partitionBy(*key, _BUCKET).orderBy(order)
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    within = rows.withColumn(out, F.max("__mark").over(upto))
+
+    per_bucket = rows.groupBy(*key, _BUCKET).agg(F.max("__mark").alias("__bucket_mark"))
+    earlier = (Window.partitionBy(*key).orderBy(F.col(_BUCKET).asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_bucket.select(*[F.col(k).alias(f"__k_{k}") for k in key],
+                              F.col(_BUCKET).alias("__k_bucket"),
+                              F.max("__bucket_mark").over(earlier).alias(_CARRY))
+
+    match = reduce(lambda a, b: a & b,
+                   [within[k].eqNullSafe(carry[f"__k_{k}"]) for k in key]
+                   + [within[_BUCKET].eqNullSafe(carry["__k_bucket"])])
+    joined = within.join(carry, match, "left")
+    return joined.select(*df.columns, F.coalesce(F.col(out), F.col(_CARRY)).alias(out))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytraffic.functions.codes import EMERGENCY_SQUAWKS, known, present
 from skytraffic.functions.timeutil import seconds_between
+from skytraffic.operators.sequence import hour_bucket, with_latest_mark, with_previous
 from skytraffic.plans.reference import REPORTED_CONTINENTS, reported
 from skytraffic.plans.snapshot import CURRENT_ORDER
 from skytraffic.sources import schemas
@@ -28,9 +29,8 @@ LATENESS_CUTOFF_S = 2 * 3600
 # Event-time watermark of the windowed streams: the lateness cut-off plus a
 # margin for files landing out of order, so no row within the cut-off is lost.
 WATERMARK = "6 hours"
-# A new session starts only when a silence is longer than thirty minutes; a
-# session window closes when the gap reaches its length, hence the extra microsecond.
-SESSION_GAP = "30 minutes 1 microsecond"
+# A new airframe session starts only after a silence longer than thirty minutes.
+SESSION_SILENCE_S = 30 * 60
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -173,15 +173,26 @@ def start_airframe_rows(spark: SparkSession, landing_dir: str, rows_dir: str, ch
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def airframe_sessions(rows: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Activity sessions per airframe: a silence longer than ``gap`` between
-    consecutive reports starts a new session."""
-    sessions = rows.groupBy("icao_24bit", F.session_window("reported_at", gap).alias("s")).agg(
-        F.min("reported_at").alias("session_start"),
+def airframe_sessions(rows: DataFrame, silence_s: int = SESSION_SILENCE_S) -> DataFrame:
+    """Activity sessions per airframe: a silence longer than ``silence_s``
+    between consecutive reports starts a new session.
+
+    Gaps and islands rather than ``session_window``: the latter shuffles every
+    row of an airframe to one task before merging, while here a report is a
+    session start when the airframe's previous report is older than the
+    silence, each report takes the latest start at or before it, and the
+    sessions are an aggregation keyed by (airframe, start), reduced map-side.
+    Both sequence steps split an airframe by hour.
+    """
+    key, hour = ["icao_24bit"], hour_bucket("reported_at")
+    prev = with_previous(rows, key, ["reported_at"], hour, ["reported_at"])
+    silence = F.unix_micros(F.col("reported_at")) - F.unix_micros(F.col("prev_reported_at"))
+    start = F.col("prev_reported_at").isNull() | (silence > F.lit(silence_s * 1_000_000))
+    tagged = with_latest_mark(prev, key, "reported_at", hour, start, "session_start")
+    return tagged.groupBy("icao_24bit", "session_start").agg(
         F.max("reported_at").alias("session_end"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("flight_id").alias("n_flights"))
-    return sessions.select("icao_24bit", "session_start", "session_end", "n_rows", "n_flights")
 
 
 def read_airframe_sessions(spark: SparkSession, rows_dir: str) -> DataFrame:
