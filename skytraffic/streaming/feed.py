@@ -86,33 +86,29 @@ def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
 
 # --- current state of every flight -------------------------------------------------------
 
-class _LatestBatch:
-    """Per micro-batch: each flight's latest row of the batch, written to the
-    batch's own folder (a replayed batch overwrites it)."""
-
-    def __init__(self, state_dir: str):
-        self.sink = ChangeLogSink(state_dir)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.sink(latest_per_key(batch, ["flight_id"], CURRENT_ORDER), batch_id)
-
-
 def start_active_flights(spark: SparkSession, landing_dir: str, state_dir: str,
                          checkpoint_dir: str, files_per_trigger: int = 1) -> StreamingQuery:
-    """The current row of every flight, kept as a merge-on-read table.
+    """Keyed state per flight: its row with the greatest (reported_at,
+    ingested_at, poll_id); the flights a micro-batch updates are upserted into
+    the current-state table as that batch's folder.
 
-    The stream holds no state: each micro-batch writes its own latest row per
-    flight, and reading takes, per flight, the row with the greatest
-    (reported_at, ingested_at, poll_id) over all batches. A state store keyed
-    by flight would grow with every flight ever seen; here the batches' folders
-    are the state, on shared storage, and late rows simply lose to newer ones.
+    The state holds one row per flight seen; for long-running feeds the
+    RocksDB state store keeps it off the executors' heap.
     """
     rows = feed_stream(spark, landing_dir, files_per_trigger)
-    return (rows.writeStream.foreachBatch(_LatestBatch(state_dir))
+    payload = [c for c in schemas.POSITION_COLUMNS if c != "flight_id" and c not in CURRENT_ORDER]
+    latest = rows.groupBy("flight_id").agg(
+        F.max(F.struct(*CURRENT_ORDER, *payload)).alias("r"))
+    flat = latest.select("flight_id", *[F.col(f"r.{c}").alias(c) for c in schemas.POSITION_COLUMNS
+                                        if c != "flight_id"])
+    return (flat.writeStream.outputMode("update").foreachBatch(ChangeLogSink(state_dir))
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def read_active_flights(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current-state table: per flight, the greatest row by (reported_at,
+    ingested_at, poll_id) among the upserted ones, which is the last one
+    upserted, and stays right even if state were ever rebuilt from less."""
     rows = read_changes(spark, state_dir).select(*schemas.POSITION_COLUMNS)
     return latest_per_key(rows, ["flight_id"], CURRENT_ORDER)
 

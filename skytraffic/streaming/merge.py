@@ -1,9 +1,10 @@
 """Upserting batches of observations into a table keyed by flight.
 
 Each batch is first reduced to one row per key (its latest), then written
-into the table's partition for that batch with dynamic partition overwrite:
-replaying a batch replaces exactly its own partition, batches can arrive in
-any order, and a stopped run resumes by writing the batches not yet written.
+into the table's partition for that batch with dynamic partition overwrite.
+Batches already in the table are skipped, so replaying a batch changes
+nothing and a stopped run resumes with the batches not yet merged; batches
+can arrive in any order.
 Reading the table picks, per key, the latest row over all partitions, which
 is the merge of every batch written so far.
 """
@@ -12,14 +13,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skytraffic.operators.latest import latest_per_key
 
 
+def merged_batches(spark: SparkSession, table_dir: str, batch_column: str) -> DataFrame | None:
+    """The batch values already in the table, or None when there is no table.
+
+    A batch's partition folder appears only when the write that made it
+    commits, so a listed batch is merged whole.
+    """
+    try:
+        table = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return None
+    return table.select(batch_column).distinct()
+
+
 def merge_batches(batches: DataFrame, table_dir: str, key: Sequence[str], order: Sequence[str],
                   batch_column: str) -> None:
-    """Upsert one or more batches (told apart by ``batch_column``).
+    """Upsert the batches (told apart by ``batch_column``) that the table does
+    not hold yet, so a rerun after a stop resumes with the unmerged batches.
 
     The rows are shuffled once, by range of (batch, key). Range partitioning
     on those columns already clusters every (key, batch) group, so the
@@ -28,6 +44,9 @@ def merge_batches(batches: DataFrame, table_dir: str, key: Sequence[str], order:
     sampled range bounds split a batch that holds a third of all rows across
     several tasks.
     """
+    done = merged_batches(batches.sparkSession, table_dir, batch_column)
+    if done is not None:
+        batches = batches.join(done, batch_column, "left_anti")
     ranged = batches.repartitionByRange(batch_column, *key)
     reduced = latest_per_key(ranged, [*key, batch_column], order)
     (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
