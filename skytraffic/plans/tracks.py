@@ -5,7 +5,9 @@ delivery; a flight's observations are ordered by report time, then poll id.
 Sequence logic (previous observation) goes through ``with_previous``, which
 sequences each flight per hour of report time and stitches the hours
 together, so a flight id that holds a large share of the feed is still spread
-over many tasks.
+over many tasks. Observations are one per (flight, poll), so one (flight,
+hour) window partition holds at most the polls of that hour, however many
+rows share the flight id.
 """
 
 from __future__ import annotations
