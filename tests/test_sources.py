@@ -72,3 +72,36 @@ def test_airlines_json_round_trip(spark, sf001):
     got = files.read_airlines_json(spark, path)
     assert got.columns == ["Name", "Code", "ICAO"]
     assert bag(spark_rows(got)) == bag(spark_rows(table.select("Name", "Code", "ICAO")))
+
+
+def test_registry_csv_edge_cases_load(spark):
+    from skytraffic.plans.reference import load_airline_registry
+    path = _fresh() + "/registry.csv"
+    with open(path, "w") as f:
+        # Made-up registry: extra columns before ICAO and Country, an empty
+        # (NULL) code, an 'N/A' code and a quoted empty code.
+        f.write("Extra,airline_id,Name,Alias,IATA,ICAO,Callsign,Country,Active\n")
+        f.write("x,1,Red,,RD,RED,REDS,France,Y\n")
+        f.write("x,2,Hollow,,,,HOL,Chile,N\n")
+        f.write("x,3,Nada,,,N/A,NAD,Peru,Y\n")
+        f.write('x,4,Blank,,,"",BLK,Fiji,Y\n')
+    got = load_airline_registry(files.read_registry_csv(spark, path))
+    assert {tuple(r) for r in got.collect()} == {(1, "RED", "France", "Y"), (4, "", "Fiji", "Y")}
+
+
+def test_json_lookups_load_typed(spark):
+    from skytraffic.plans.reference import load_airlines, load_airports
+    airlines = _fresh() + "/airlines.json"
+    with open(airlines, "w") as f:
+        # Made-up airline record in the feed's key spelling.
+        f.write('{"Name": "Red Air", "Code": "RD", "ICAO": "RED"}\n')
+    assert [tuple(r) for r in load_airlines(files.read_airlines_json(spark, airlines)).collect()] == [
+        ("Red Air", "RD", "RED")]
+    airports = _fresh() + "/airports.json"
+    with open(airports, "w") as f:
+        # Made-up airports: lat as a number and as text, and a NULL alt.
+        f.write('{"name": "Alpha", "iata": "AAA", "lat": 12.5, "lon": 3, "country": "France", "alt": 100}\n')
+        f.write('{"name": "Beta", "iata": "BBB", "lat": "-7.25", "lon": "4", "country": "Japan"}\n')
+    rows = {r.iata: r for r in load_airports(files.read_airports_json(spark, airports)).collect()}
+    assert (rows["AAA"].lat, rows["AAA"].lon, rows["AAA"].alt) == (12.5, 3.0, 100.0)
+    assert (rows["BBB"].lat, rows["BBB"].lon, rows["BBB"].alt) == (-7.25, 4.0, None)
