@@ -15,7 +15,6 @@ plan small and runs after the routes are aggregated.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
