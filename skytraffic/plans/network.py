@@ -124,8 +124,10 @@ def hops_from_hub(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         step = frontier.join(links, frontier["iata"] == links["src"]).select(F.col("dst").alias("iata"))
         new = step.distinct().join(reached, "iata", "left_anti").select(
             "iata", F.lit(level).alias("hops")).checkpoint(eager=True)
-        if new.limit(1).count() == 0:
+        if new.isEmpty():
             break
-        reached = reached.union(new).checkpoint(eager=True)
+        # Every level is checkpointed, so the reached set is a flat union of
+        # checkpointed pieces and needs no checkpoint of its own.
+        reached = reached.union(new)
         frontier = new
     return reached.select("iata", F.col("hops").cast("int").alias("hops"))
