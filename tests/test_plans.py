@@ -2,7 +2,6 @@
 row-at-a-time Python UDF, and a distance query stays small under a filter."""
 
 import contextlib
-import inspect
 import io
 import os
 
@@ -10,19 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytraffic import jobs
+from skytraffic.__main__ import job_names
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def _job_names():
-    names = []
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and params == ["spark", "data_dir"]:
-            names.append(name)
-    return sorted(names)
-
-
 def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -30,7 +21,7 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", _job_names())
+@pytest.mark.parametrize("name", job_names())
 def test_plan_has_no_pair_explosion_or_row_udf(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     for op in FORBIDDEN:
