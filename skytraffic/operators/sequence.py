@@ -39,7 +39,9 @@ def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str], bucke
     first row of a key.
 
     ``bucket`` must not decrease along ``order`` within a key; rows with a
-    NULL bucket sort first, as NULL leading order values do.
+    NULL bucket sort first, as NULL leading order values do. ``order`` should
+    be unique within a key, or ``values`` equal among rows tied on it, since
+    a plain ``lag`` is itself arbitrary among tied rows.
     """
     key, order, values = list(key), list(order), list(values)
     rows = df.withColumn(_BUCKET, bucket)
