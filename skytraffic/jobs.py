@@ -303,9 +303,11 @@ def traffic_report(spark, data_dir):
     i = Inputs(spark, data_dir)
     checkpoint_root(spark)
     flights = i.flights().checkpoint(eager=True)
-    geography = i.geography()
-    dim = reference.airport_dimension(i.airports(), geography)
-    frame = report.traffic_report(flights, i.airports(), dim, i.airlines(), i.registry())
+    # The typed airports and the dimension (airports with the conformed
+    # geography) feed several analyses; each is built once, like the snapshot.
+    airports = i.airports().checkpoint(eager=True)
+    dim = reference.airport_dimension(airports, i.geography()).checkpoint(eager=True)
+    frame = report.traffic_report(flights, airports, dim, i.airlines(), i.registry())
     return land(spark, "traffic_report", frame)
 
 
