@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.llm import bpe, contamination, language, pii, simhash
+from skytraffic.llm import bpe, contamination, language, pii, simhash, token_files, warc
+from skytraffic.session import run_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +72,19 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated",
                         F.coalesce(F.array_max(F.transform("matches", lambda m: m["length"])), F.lit(0))
                         .alias("longest_match"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives and read them back, one row per record."""
+    records = warc.with_revisits(table(spark, data_dir, "pages"))
+    paths = warc.write_archives(records, run_folder(spark, "archives"), date="2026-05-04T00:00:00Z")
+    return warc.read_archives(spark, paths).where("last").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and read them back."""
+    files = token_files.write_token_files(table(spark, data_dir, "documents"), run_folder(spark, "tokens"))
+    return token_files.read_token_files(spark, files).select(
+        "doc_id", "start", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"))
