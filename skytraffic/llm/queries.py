@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.llm import bpe, contamination, language, pii, simhash, token_files, warc
+from skytraffic.llm import bpe, contamination, language, licenses, pii, simhash, token_files, warc
 from skytraffic.session import run_folder
 
 
@@ -88,3 +88,21 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, files).select(
         "doc_id", "start", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of every document; the score is the strength
+    of its strongest wording."""
+    found = licenses.find_licenses(table(spark, data_dir, "documents").select("doc_id", "text"))
+    starts = F.transform("phrases", lambda p: p["start"].cast("bigint"))
+    base = F.transform("phrases", lambda p: p["label"])
+    labels = F.transform("notices", lambda n: n["label"])
+
+    def listed(values: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(values)), ",")
+
+    strongest = F.array_max(F.transform("notices", lambda n: n["priority"])) / licenses.STRONGEST
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), listed(base).alias("base_labels"),
+        listed(F.concat(base, labels)).alias("labels"), F.coalesce(strongest, F.lit(0.0)).alias("score"))
