@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from skytraffic.session import run_folder
 
 # Text handled at once inside a task; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

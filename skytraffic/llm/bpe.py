@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from skytraffic.llm.batches import add_columns, texts_of
 from skytraffic.llm.pieces import PieceSplitter, default_vocabulary, read_vocabulary
 
-# Encoded pieces remembered per Python worker (about 100 MB).
-REMEMBERED_PIECES = 500_000
+# Encoded pieces remembered per Python worker (about 60 MB).
+REMEMBERED_PIECES = 300_000
 
 
 def byte_of_character() -> dict[str, int]:

@@ -192,6 +192,14 @@ def _reconciled(spans: list[Span]) -> list[Span]:
     return kept
 
 
+def spans_of(tagger: SpanTagger | None, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool]]]:
+    """Kind, start, end and whether it is learned, of each text's spans."""
+    fixed = [fixed_spans(t) if SIGN.search(t) else ([], []) for t in texts]
+    more = learned_spans(tagger, texts, [a + b for a, b in fixed]) if tagger else [[] for _ in texts]
+    return [[(*s, False) for s in spans] + [(*s, True) for s in sorted(extra, key=lambda s: (KINDS.index(s[0]), s[1]))]
+            for (spans, _), extra in zip(fixed, more)]
+
+
 def find_personal_data(documents: DataFrame, tagger: SpanTagger | None, text: str = "text",
                        spans: str = "pii") -> DataFrame:
     """Add the personal data of every whole text as an array of spans.
@@ -206,23 +214,16 @@ def find_personal_data(documents: DataFrame, tagger: SpanTagger | None, text: st
     sent = documents.sparkSession.sparkContext.broadcast(tagger)
 
     def prepare():
-        def compute(rows: pa.RecordBatch) -> list[pa.Array]:
-            texts = texts_of(rows, text)
-            fixed = [fixed_spans(t) if SIGN.search(t) else ([], []) for t in texts]
-            more = learned_spans(sent.value, texts, [a + b for a, b in fixed]) if sent.value else [[]] * len(texts)
-            both = [[(s, False) for s in a] + [(s, True) for s in sorted(b, key=lambda s: (KINDS.index(s[0]), s[1]))]
-                    for (a, _), b in zip(fixed, more)]
-            return [pa.array([[{"kind": k, "start": s, "end": e, "learned": learned} for (k, s, e), learned in row]
-                              for row in both], SPAN_TYPE)]
-        return compute
+        return lambda rows: [pa.array([[dict(zip(("kind", "start", "end", "learned"), span)) for span in found]
+                                       for found in spans_of(sent.value, texts_of(rows, text))], SPAN_TYPE)]
 
     return add_columns(documents, text, f"`{spans}` {SPANS}", prepare)
 
 
-def redact(text: str, spans: Sequence[tuple[str, int, int]]) -> str:
+def redact(text: str, spans: Sequence[tuple[str, int, int, bool]]) -> str:
     """Replace each span, or run of overlapping spans, by its kind in brackets."""
     parts, done = [], 0
-    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+    for kind, start, end, _ in sorted(spans, key=lambda s: (s[1], -s[2])):
         if start >= done:
             parts += [text[done:start], f"[{kind}]"]
         done = max(done, end)
@@ -235,11 +236,14 @@ def redact_personal_data(documents: DataFrame, tagger: SpanTagger | None, text:
     Rows, columns and texts without personal data stay as they are; NULL stays
     NULL.
     """
+    sent = documents.sparkSession.sparkContext.broadcast(tagger)
+
     def prepare():
-        return lambda rows: [pa.array([t if not spans else redact(t, [(s["kind"], s["start"], s["end"]) for s in spans])
-                                       for t, spans in zip(rows.column(text).to_pylist(), rows.column("_pii").to_pylist())],
-                                      pa.string())]
+        def compute(rows: pa.RecordBatch) -> list[pa.Array]:
+            texts = rows.column(text).to_pylist()
+            found = spans_of(sent.value, [t or "" for t in texts])
+            return [pa.array([redact(t, spans) if spans else t for t, spans in zip(texts, found)], pa.string())]
+        return compute
 
-    marked = find_personal_data(documents, tagger, text, "_pii")
-    return add_columns(marked, text, "_redacted string", prepare).withColumn(text, F.col("_redacted")) \
-        .select(*documents.columns)
+    changed = add_columns(documents, text, "_redacted string", prepare)
+    return changed.withColumn(text, F.col("_redacted")).select(*documents.columns)

@@ -182,35 +182,35 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", doc_id: str
     """Group documents whose fingerprints are linked, directly or in steps.
 
     Returns one row per document row: its doc_id, simhash (bigint),
-    component_id (the group's smallest doc_id) and component_print (the
-    smallest fingerprint with that doc_id in the group; with component_id it
-    names the one document that stands for the group). NULL, empty and blank
+    component_id (the group's smallest doc_id) and component_text (the smallest
+    hash of a text with that doc_id in the group; with component_id it names
+    the one document that stands for the group). NULL, empty and blank
     texts have fingerprint 0 and are linked like any other. A NULL doc_id is
     the group's id only if the group has no other. An empty table gives an
     empty result.
     """
-    marked = landed(add_fingerprints(documents.select(doc_id, text), text, "simhash", shingle_words)
-                    .select(F.col(doc_id).alias("doc_id"), "simhash"), "simhash")
-    prints = landed(marked.groupBy(F.col("simhash").alias("print")).agg(F.min("doc_id").alias("first_id")), "prints")
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    marked = landed(add_fingerprints(rows, "text", "simhash", shingle_words).drop("text"), "simhash")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_hash")).alias("first")
+    prints = landed(marked.groupBy(F.col("simhash").alias("print")).agg(first), "prints")
     grouped = prints.join(fingerprint_groups(prints, distance), "print", "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"))
-    first = F.min(F.struct(F.col("first_id").isNull().alias("unknown"), "first_id", "print"))
-    chosen = grouped.groupBy("root").agg(first.alias("first"))
-    groups = grouped.join(chosen, "root").select(
-        F.col("print").alias("simhash"), F.col("first.first_id").alias("component_id"),
-        F.col("first.print").alias("component_print"))
-    return marked.join(groups, "simhash").select("doc_id", "simhash", "component_id", "component_print")
+        "print", "first", F.coalesce("root", "print").alias("root"))
+    chosen = grouped.groupBy("root").agg(F.min("first").alias("first"))
+    groups = grouped.select("print", "root").join(chosen, "root").select(
+        F.col("print").alias("simhash"), F.col("first.doc_id").alias("component_id"),
+        F.col("first.text_hash").alias("component_text"))
+    return marked.join(groups, "simhash").select("doc_id", "simhash", "component_id", "component_text")
 
 
 def drop_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id",
                          shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Keep one document of each group: the one with the smallest doc_id.
 
-    Of several rows with that doc_id and fingerprint one stays. Columns are
+    Of several rows with that doc_id and the same text one stays. Columns are
     those of `documents`.
     """
     groups = near_duplicate_groups(documents, text, doc_id, shingle_words, distance)
-    kept = groups.select(F.col("component_id").alias("_id"), F.col("component_print").alias("_print")).distinct()
-    marked = add_fingerprints(documents, text, "_simhash", shingle_words)
-    same = marked[doc_id].eqNullSafe(kept["_id"]) & (marked["_simhash"] == kept["_print"])
-    return marked.join(kept, same, "left_semi").dropDuplicates([doc_id, "_simhash"]).drop("_simhash")
+    kept = groups.select(F.col("component_id").alias("_id"), F.col("component_text").alias("_text")).distinct()
+    marked = documents.withColumn("_hash", F.xxhash64(text))
+    same = marked[doc_id].eqNullSafe(kept["_id"]) & (marked["_hash"] == kept["_text"])
+    return marked.join(kept, same, "left_semi").dropDuplicates([doc_id, "_hash"]).drop("_hash")

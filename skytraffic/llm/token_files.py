@@ -29,7 +29,7 @@ from skytraffic.llm.pieces import PieceSplitter, default_vocabulary, read_vocabu
 
 END_TOKEN = 2
 FRAME_BYTES = 4 << 20
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 300_000
 # Fields of the seekable format: magic numbers and the flag for checksums.
 SKIPPABLE, SEEKABLE, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 FRAME = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
