@@ -15,6 +15,8 @@ table of offsets says where every token begins.
 from __future__ import annotations
 
 import json
+import struct
+from collections.abc import Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -23,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skytraffic.llm.batches import add_columns, texts_of
-from skytraffic.llm.pieces import PieceSplitter, default_vocabulary, read_vocabulary
+from skytraffic.llm.pieces import PieceEncoder, PieceSplitter, default_vocabulary, read_vocabulary
 
-# Encoded pieces remembered per Python worker (about 60 MB).
-REMEMBERED_PIECES = 300_000
+# Entries of the compatibility table kept per Python worker (about 60 MB).
+REMEMBERED_PAIRS = 400_000
 
 
 def byte_of_character() -> dict[str, int]:
@@ -65,7 +67,7 @@ class BytePairCodec:
         for text, i in self.usable.items():
             self.backwards.add_word(text[::-1], i)
         self.backwards.make_automaton()
-        self.pieces: dict[str, bytes] = {}
+        self.encode = PieceEncoder(self.split, self._encode_new)
         self._decoding_table()
 
     def _stay_apart(self, left: int, right: int, before: int | None = None) -> bool:
@@ -128,18 +130,12 @@ class BytePairCodec:
                 token = self._next_shorter(token)
         return tokens
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as little-endian unsigned 32-bit integers."""
-        pieces, known = self.split(text), self.pieces
-        for piece in set(pieces).difference(known):
-            added = self.split.added.get(piece)
-            ids = [added] if added is not None else self.encode_bytes(piece.encode().decode("latin-1"))
-            known[piece] = np.array(ids, "<u4").tobytes()
-        encoded = b"".join(map(known.__getitem__, pieces))
-        if len(known) > REMEMBERED_PIECES:
-            known.clear()
+    def _encode_new(self, pieces: Sequence[str]) -> list[bytes]:
+        if len(self.compatible) > REMEMBERED_PAIRS:
             self.compatible.clear()
-        return encoded
+        tokens = ([self.split.added[piece]] if piece in self.split.added
+                  else self.encode_bytes(piece.encode().decode("latin-1")) for piece in pieces)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in tokens]
 
     def _decoding_table(self) -> None:
         texts = {i: text.encode("latin-1") for i, text in self.text_of.items()}
@@ -177,7 +173,7 @@ def encode_texts(documents: DataFrame, text: str = "text", ids: str = "token_ids
 
     def prepare():
         encode = codec(vocabulary.value).encode
-        return lambda rows: [pa.array(map(encode, texts_of(rows, text)), pa.binary())]
+        return lambda rows: [pa.array(encode(texts_of(rows, text)), pa.binary())]
 
     return add_columns(documents, text, f"`{ids}` binary", prepare)
 

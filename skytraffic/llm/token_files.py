@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -25,11 +25,10 @@ from tokenizers import Tokenizer
 
 from skytraffic.llm.batches import slices, texts_of
 from skytraffic.llm.files import new_file, one_task_per_file, open_file
-from skytraffic.llm.pieces import PieceSplitter, default_vocabulary, read_vocabulary
+from skytraffic.llm.pieces import PieceEncoder, PieceSplitter, default_vocabulary, read_vocabulary
 
 END_TOKEN = 2
 FRAME_BYTES = 4 << 20
-REMEMBERED_PIECES = 300_000
 # Fields of the seekable format: magic numbers and the flag for checksums.
 SKIPPABLE, SEEKABLE, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 FRAME = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
@@ -38,31 +37,19 @@ FILES = "part int, path string, documents bigint, tokens bigint"
 ROWS = "doc_id bigint, start bigint, token_ids binary"
 
 
-class LibraryEncoder:
+@lru_cache(maxsize=2)
+def library_encoder(vocabulary: str) -> PieceEncoder:
     """Encodes with the tokenizers library, each distinct piece of text once."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
 
-    def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.split = PieceSplitter(vocabulary)
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        pieces = [self.split(text) for text in texts]
-        new = list(set().union(*pieces).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
-
+    def encode_new(pieces: Sequence[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [struct.pack(f"<{len(one.ids)}I", *one.ids) for one in found]
 
-@lru_cache(maxsize=2)
-def library_encoder(vocabulary: str) -> LibraryEncoder:
-    return LibraryEncoder(vocabulary)
+    return PieceEncoder(PieceSplitter(vocabulary), encode_new)
 
 
 class TokenFileWriter:
