@@ -46,8 +46,8 @@ def library_encoder(vocabulary: str) -> PieceEncoder:
     tokenizer.no_truncation()
 
     def encode_new(pieces: Sequence[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [struct.pack(f"<{len(one.ids)}I", *one.ids) for one in found]
+        found = (one.ids for one in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
     return PieceEncoder(PieceSplitter(vocabulary), encode_new)
 
