@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from skytraffic.plans import (approx, details, enrich, holding, model, nearest, network, polls,
                               quality, reference, report, routes, snapshot, tracks, traffic)
-from skytraffic.session import checkpoint_root, run_folder
+from skytraffic.session import checkpoint_root, landed, run_folder
 from skytraffic.sources import FlightSources, schemas
-from skytraffic.streaming import ingest, merge
+from skytraffic.streaming import feed, ingest, merge
 
 # Columns of the snapshot that the traffic analyses read.
 TRAFFIC_COLUMNS = ("flight_id", "callsign", "airline_icao", "aircraft_code", "icao_24bit",
@@ -33,8 +33,8 @@ MODEL = ("aircraft_code",)
 class Inputs:
     """The typed tables of one data folder, built lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.src = FlightSources(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, lookup_dir: str | None = None):
+        self.src = FlightSources(spark, data_dir, lookup_dir)
 
     def flights(self, columns=TRAFFIC_COLUMNS) -> DataFrame:
         """The active-flight snapshot carrying ``columns`` (and flight_id)."""
@@ -57,6 +57,11 @@ class Inputs:
     def dim(self) -> DataFrame:
         return reference.airport_dimension(self.airports(), self.geography())
 
+    def landed_dim(self) -> DataFrame:
+        """The dimension written once and read back. Spark then knows its size
+        and can send it to the flights instead of shuffling them."""
+        return landed(self.dim(), "airport_dimension")
+
 
 # --- reference data ------------------------------------------------------------
 
@@ -86,7 +91,7 @@ def active_flight_snapshot(spark, data_dir):
 
 def enriched_flights(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return enrich.enriched_flights(i.flights(), i.dim())
+    return enrich.enriched_flights(i.flights(), i.landed_dim())
 
 
 # --- the ten traffic analyses ------------------------------------------------------
@@ -296,19 +301,19 @@ def route_distance_table(spark, data_dir):
     return land(spark, "route_distance", route_distance(spark, data_dir))
 
 
-def traffic_report(spark, data_dir):
-    """Conform the geography, build the snapshot once (checkpointed to the
-    shared checkpoint folder, which also cuts its lineage), run the ten
-    analyses on it and write the report table."""
-    i = Inputs(spark, data_dir)
-    checkpoint_root(spark)
-    flights = i.flights().checkpoint(eager=True)
-    # The typed airports and the dimension (airports with the conformed
-    # geography) feed several analyses; each is built once, like the snapshot.
-    airports = i.airports().checkpoint(eager=True)
-    dim = reference.airport_dimension(airports, i.geography()).checkpoint(eager=True)
+def write_report(i: Inputs) -> DataFrame:
+    """Build the snapshot and the airport tables once, run the ten analyses on
+    them and write the report table. The shared inputs are written as Parquet,
+    so that each analysis reads only the columns it needs."""
+    flights, airports = landed(i.flights(), "snapshot"), landed(i.airports(), "airports")
+    dim = landed(reference.airport_dimension(airports, i.geography()), "airport_dimension")
     frame = report.traffic_report(flights, airports, dim, i.airlines(), i.registry())
-    return land(spark, "traffic_report", frame)
+    return landed(frame, "traffic_report")
+
+
+def traffic_report(spark, data_dir):
+    """The ten traffic analyses on one snapshot, as one report table."""
+    return write_report(Inputs(spark, data_dir))
 
 
 # --- feed quality ------------------------------------------------------------------
@@ -402,7 +407,7 @@ def busiest_airline_per_poll(spark, data_dir):
 
 def hourly_active_flights_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return tracks.hourly_active_flights_by_continent(i.src.flight_positions(), i.dim())
+    return tracks.hourly_active_flights_by_continent(i.src.flight_positions(), i.landed_dim())
 
 
 def callsign_collisions(spark, data_dir):
@@ -415,6 +420,10 @@ def latest_flight_details(spark, data_dir):
     return details.latest_details(FlightSources(spark, data_dir).flight_details())
 
 
+def _details(spark, data_dir, *columns) -> DataFrame:
+    return details.latest_details(FlightSources(spark, data_dir).flight_details(), columns)
+
+
 def latest_flight_details_table(spark, data_dir):
     """Write the latest-details table and return it."""
     return land(spark, "latest_flight_details", latest_flight_details(spark, data_dir))
@@ -426,20 +435,20 @@ def trail_points(spark, data_dir):
 
 def departure_delay_by_airline(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return details.departure_delay_by_airline(latest_flight_details(spark, data_dir), i.flights(AIRLINE))
+    return details.departure_delay_by_airline(_details(spark, data_dir, "real_departure", "scheduled_departure"), i.flights(AIRLINE))
 
 
 def arrival_delay_by_origin(spark, data_dir):
-    return details.arrival_delay_by_origin(latest_flight_details(spark, data_dir))
+    return details.arrival_delay_by_origin(_details(spark, data_dir, "origin_iata", "real_arrival", "scheduled_arrival"))
 
 
 def manufacturer_from_details(spark, data_dir):
-    return details.manufacturer_from_details(latest_flight_details(spark, data_dir))
+    return details.manufacturer_from_details(_details(spark, data_dir, "aircraft_model", "aircraft_code"))
 
 
 def manufacturer_share_from_details(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return details.manufacturer_share_from_details(latest_flight_details(spark, data_dir), i.flights(MODEL))
+    return details.manufacturer_share_from_details(_details(spark, data_dir, "aircraft_model", "aircraft_code"), i.flights(MODEL))
 
 
 def details_coverage_by_airline(spark, data_dir):
@@ -449,7 +458,7 @@ def details_coverage_by_airline(spark, data_dir):
 
 def route_mismatches(spark, data_dir):
     i = Inputs(spark, data_dir)
-    return details.route_mismatches(latest_flight_details(spark, data_dir), i.flights(ROUTE))
+    return details.route_mismatches(_details(spark, data_dir, "origin_iata", "destination_iata"), i.flights(ROUTE))
 
 
 # --- landing, merging ----------------------------------------------------------------------
@@ -462,26 +471,72 @@ def ingest_flight_positions(spark, data_dir):
 
 
 def merge_flight_state(spark, data_dir):
-    """Upsert every poll's observations into the flight state table, one
-    partition per poll, and read the merged state."""
+    """Upsert all observations into the flight state table and read it."""
     table = run_folder(spark, "flight_state")
     positions = FlightSources(spark, data_dir).flight_positions()
-    merge.merge_batches(positions, table, ["flight_id"], snapshot.CURRENT_ORDER, "poll_id")
+    merge.merge_batches(positions, table, ["flight_id"], snapshot.CURRENT_ORDER)
     return merge.read_merged(spark, table, ["flight_id"], snapshot.CURRENT_ORDER,
                              schemas.POSITION_COLUMNS)
 
 
 def merge_flight_details(spark, data_dir):
-    """Upsert fetched details, batched by fetch hour, into the latest-details
-    table and read the merged table."""
+    """Upsert all fetched details into the latest-details table and read it."""
     table = run_folder(spark, "flight_details_state")
-    fetched = FlightSources(spark, data_dir).flight_details()
-    batches = fetched.withColumn("fetch_hour", F.unix_seconds("fetched_at") / 3600)
-    batches = batches.withColumn("fetch_hour", F.floor("fetch_hour"))
-    merge.merge_batches(batches, table, ["flight_id"], ["fetched_at"], "fetch_hour")
+    merge.merge_batches(FlightSources(spark, data_dir).flight_details(), table, ["flight_id"], ["fetched_at"])
     return merge.read_merged(spark, table, ["flight_id"], ["fetched_at"], schemas.DETAIL_COLUMNS)
 
 
+# --- streams ---------------------------------------------------------------------------------
+# Each job consumes the feed files that have landed so far and reads its table.
+# A continuous run calls the functions of skytraffic.streaming.feed with its own
+# folders and trigger.
+
+def _landed_files(data_dir) -> str:
+    return f"{data_dir.rstrip('/')}/flight_positions.parquet*"
+
+
+def stream_flight_positions(spark, data_dir):
+    """Continuous ingest: the clean table after all landed files."""
+    root = run_folder(spark, "stream_flight_positions")
+    feed.run(feed.start_ingest(spark, _landed_files(data_dir), f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint"))
+    return feed.read_clean(spark, f"{root}/clean")
+
+
+def stream_active_flights(spark, data_dir):
+    """The current row of every flight, kept by a stream."""
+    root = run_folder(spark, "stream_active_flights")
+    feed.run(feed.start_active_flights(spark, _landed_files(data_dir), f"{root}/state", f"{root}/checkpoint"))
+    return feed.read_active_flights(spark, f"{root}/state")
+
+
+def stream_hourly_airline_counts(spark, data_dir):
+    """Distinct flights per hour and airline, counted by a stream."""
+    root = run_folder(spark, "stream_hourly_airline_counts")
+    feed.run(feed.start_hourly_airline_counts(spark, _landed_files(data_dir), f"{root}/out", f"{root}/checkpoint"))
+    return feed.read_hourly_airline_counts(spark, f"{root}/out")
+
+
+def stream_airborne_by_continent(spark, data_dir):
+    """Airborne flights per continent in sliding hours, counted by a stream."""
+    root, dim = run_folder(spark, "stream_airborne_by_continent"), Inputs(spark, data_dir).landed_dim()
+    feed.run(feed.start_airborne_by_continent(spark, _landed_files(data_dir), dim, f"{root}/out", f"{root}/checkpoint"))
+    return feed.read_airborne_by_continent(spark, f"{root}/out")
+
+
+def stream_emergency_alerts(spark, data_dir):
+    """One alert per flight and emergency code."""
+    root = run_folder(spark, "stream_emergency_alerts")
+    feed.run(feed.start_emergency_alerts(spark, _landed_files(data_dir), f"{root}/out", f"{root}/checkpoint"))
+    return feed.read_emergency_alerts(spark, f"{root}/out")
+
+
+def stream_aircraft_sessions(spark, data_dir):
+    """Activity sessions of every airframe, kept by a stream."""
+    root = run_folder(spark, "stream_aircraft_sessions")
+    feed.run(feed.start_aircraft_sessions(spark, _landed_files(data_dir), f"{root}/out", f"{root}/checkpoint"))
+    return feed.read_aircraft_sessions(spark, f"{root}/out")
+
+
 # --- estimates -------------------------------------------------------------------------
 
 def approx_distinct_aircraft_by_airline(spark, data_dir):
@@ -491,7 +546,7 @@ def approx_distinct_aircraft_by_airline(spark, data_dir):
 def approx_speed_quantiles_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
     flights = i.flights(("flight_id", "origin_airport_iata", "on_ground", "ground_speed"))
-    return approx.approx_speed_quantiles_by_continent(flights, i.dim())
+    return approx.approx_speed_quantiles_by_continent(flights, i.landed_dim())
 
 
 def approx_heavy_routes(spark, data_dir):
@@ -535,7 +590,7 @@ def arrival_delay_model(spark, data_dir):
     """Predicted arrival delays of labelled flights (trained on the rest)."""
     i = Inputs(spark, data_dir)
     checkpoint_root(spark)
-    return model.arrival_delay_model(latest_flight_details(spark, data_dir), i.flights((*AIRLINE, *MODEL)))
+    return model.arrival_delay_model(_details(spark, data_dir, "real_arrival", "scheduled_arrival", "scheduled_departure", "origin_iata", "destination_iata"), i.flights((*AIRLINE, *MODEL)))
 
 
 def arrival_delay_model_error(spark, data_dir):

@@ -42,20 +42,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, per: Sequence[str] = (
         w = Window.orderBy(*order)
         top = top.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
     return top
-
-
-def best_per_group(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per group: the first by ``order`` ((column, 'asc'|'desc') pairs,
-    NULLs last), as a min-of-struct aggregation; numeric columns only may be
-    'desc'. Rows keep all their columns."""
-    group = list(group)
-    keys = []
-    for name, direction in order:
-        keys.append(F.col(name).isNull().alias(f"__null_{name}"))
-        value = -F.col(name) if direction == "desc" else F.col(name)
-        keys.append(value.alias(f"__key_{name}"))
-    payload = [c for c in df.columns if c not in group]
-    packed = F.struct(*keys, *[F.col(c) for c in payload])
-    best = df.groupBy(*group).agg(F.min(packed).alias("__best"))
-    return best.select(*[F.col(c) if c in group else F.col(f"__best.{c}").alias(c)
-                         for c in df.columns])

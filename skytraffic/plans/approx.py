@@ -1,6 +1,6 @@
 """Estimates: distinct counts, quantiles, heavy routes and sampled shares.
 
-The sketches are Spark's mergeable aggregates (HyperLogLog++ for distinct
+The sketches are Spark's mergeable aggregates (HyperLogLog for distinct
 counts, the Greenwald-Khanna summary behind ``percentile_approx``), so every
 task folds its rows into a small summary and only the summaries are shuffled.
 """
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from skytraffic.functions.codes import all_known, known, present
 from skytraffic.plans.reference import REPORTED_CONTINENTS, reported
 
-# Relative standard deviation asked of the distinct-count sketch: 1%, so a 5%
-# error is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 registers. Small groups are counted
+# almost exactly, large ones with a standard error under 1%.
+DISTINCT_SKETCH_BITS = 14
 # Rank accuracy of the quantile summary: a rank error of at most n / 10000.
 QUANTILE_ACCURACY = 10000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -26,11 +26,11 @@ HEAVY_SHARE = 0.005
 SAMPLE_MODULUS = 10
 
 
-def approx_distinct_aircraft_by_airline(positions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_aircraft_by_airline(positions: DataFrame, sketch_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
     """Estimated distinct airframes per airline over all landed rows."""
     rows = positions.where(known("airline_icao") & present("icao_24bit"))
     return rows.groupBy("airline_icao").agg(
-        F.approx_count_distinct("icao_24bit", rsd).cast("double").alias("n_aircraft_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("icao_24bit", sketch_bits)).cast("double").alias("n_aircraft_est"))
 
 
 def approx_speed_quantiles_by_continent(flights: DataFrame, dim: DataFrame,

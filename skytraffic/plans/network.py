@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytraffic.functions.codes import all_known
+from skytraffic.operators.components import component_roots
 
 DAMPING = 0.85
 # PageRank stops once no rank moves by more than this between rounds.
 PAGERANK_TOL = 1e-12
-MAX_ROUNDS = 500
 # PageRank rounds chained lazily between two checkpoints of the per-node table.
 ROUNDS_PER_CHECKPOINT = 8
+# Breadth-first levels chained in the same way.
+LEVELS_PER_CHECKPOINT = 4
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
@@ -36,8 +38,7 @@ def route_nodes(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_TOL,
-             max_rounds: int = MAX_ROUNDS, rounds_per_checkpoint: int = ROUNDS_PER_CHECKPOINT
-             ) -> DataFrame:
+             rounds_per_checkpoint: int = ROUNDS_PER_CHECKPOINT) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread uniformly,
     iterated until the largest change of a rank is below ``tol``.
 
@@ -74,11 +75,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_T
             F.max(F.when(F.col("p").isNull(), F.col("x"))).alias("old"))
 
     values = nodes.select("iata", F.lit(1.0 / n).alias("x"))
-    done = 0
-    while done < max_rounds:
-        for _ in range(min(rounds_per_checkpoint, max_rounds - done)):
+    while True:  # every round shrinks the change by the damping factor
+        for _ in range(rounds_per_checkpoint):
             values = step(values.select("iata", "x"))
-            done += 1
         values = values.checkpoint(eager=True)
         moved, total = values.agg(F.max(F.abs(F.col("x") - F.col("old"))), F.sum("x")).first()
         if moved / total < tol:
@@ -87,23 +86,12 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_T
     return values.select("iata", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Undirected components by min-label propagation: every node takes the
-    smallest label among itself and its neighbours until nothing changes."""
-    pairs = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                          F.col("src").alias("dst")))
-    pairs = pairs.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = route_nodes(edges).select("iata", F.col("iata").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = labels.join(pairs, labels["iata"] == pairs["src"]).select(
-            F.col("dst").alias("iata"), "component")
-        best = labels.union(offered).groupBy("iata").agg(F.min("component").alias("component"))
-        best = best.checkpoint(eager=True)
-        changed = best.join(labels.withColumnRenamed("component", "old"), "iata").where(
-            F.col("component") != F.col("old")).limit(1).count()
-        labels = best
-        if changed == 0:
-            break
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Undirected components, each named by its smallest airport code."""
+    roots = component_roots(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    nodes = route_nodes(edges)
+    labels = nodes.join(roots, nodes["iata"] == roots["node"], "left").select(
+        "iata", F.coalesce("root", "iata").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("iata", "component", "component_size")
 
@@ -114,20 +102,25 @@ def hub(edges: DataFrame) -> DataFrame:
     return out.orderBy(F.col("out_w").desc(), F.col("iata").asc()).limit(1).select("iata")
 
 
-def hops_from_hub(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Fewest directed legs from the hub to every node it reaches (breadth-first
-    search, one join per level)."""
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+def hops_from_hub(edges: DataFrame, levels_per_checkpoint: int = LEVELS_PER_CHECKPOINT) -> DataFrame:
+    """Fewest directed legs from the hub to every node it reaches.
+
+    Each level is one join that offers every reached node's neighbours one leg
+    more; several levels are chained between two checkpoints, until a
+    checkpoint changes nothing. A link of no leg from each node to itself
+    carries the nodes that are reached already.
+    """
+    links = edges.select("src", "dst", F.lit(1).alias("legs")).where(F.col("src") != F.col("dst")).distinct()
+    links = links.union(route_nodes(edges).select("iata", "iata", F.lit(0))).checkpoint(eager=True)
     reached = hub(edges).select("iata", F.lit(0).alias("hops")).checkpoint(eager=True)
-    frontier = reached
-    for level in range(1, max_rounds + 1):
-        step = frontier.join(links, frontier["iata"] == links["src"]).select(F.col("dst").alias("iata"))
-        new = step.distinct().join(reached, "iata", "left_anti").select(
-            "iata", F.lit(level).alias("hops")).checkpoint(eager=True)
-        if new.isEmpty():
-            break
-        # Every level is checkpointed, so the reached set is a flat union of
-        # checkpointed pieces and needs no checkpoint of its own.
-        reached = reached.union(new)
-        frontier = new
-    return reached.select("iata", F.col("hops").cast("int").alias("hops"))
+    before = None
+    while True:
+        state = reached.agg(F.count(F.lit(1)), F.sum("hops")).first()
+        if state == before:
+            return reached.select("iata", F.col("hops").cast("int").alias("hops"))
+        before = state
+        for _ in range(levels_per_checkpoint):
+            offered = reached.join(links, reached["iata"] == links["src"]).select(
+                F.col("dst").alias("iata"), (F.col("hops") + F.col("legs")).alias("hops"))
+            reached = offered.groupBy("iata").agg(F.min("hops").alias("hops"))
+        reached = reached.checkpoint(eager=True)

@@ -88,7 +88,10 @@ def conformed_geography(raw: DataFrame, recodes: Sequence[tuple[str, str]] = COU
         "continent",
         F.coalesce(F.try_element_at(mapping, F.col("country")), F.col("country")).alias("country"))
     spark: SparkSession = raw.sparkSession
-    extra = spark.createDataFrame(list(territories), "continent string, country string")
+    # An inline table, so that the planner knows how small it is.
+    rows = F.inline(F.array(*(F.struct(F.lit(c).alias("continent"), F.lit(n).alias("country"))
+                              for c, n in territories)))
+    extra = spark.range(1).select(rows)
     return recoded.unionByName(extra)
 
 

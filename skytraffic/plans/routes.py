@@ -44,10 +44,12 @@ def add_route_distance(df: DataFrame) -> DataFrame:
 
 def route_distance(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Surface and 3-D distance of every active flight with both airports found,
-    one row per matching airport-row combination."""
+    one row per matching airport-row combination. The distance is computed once
+    per route and joined back to its flights."""
     pop = flights.where(all_known(ORIGIN, DEST)).select("flight_id", ORIGIN, DEST)
-    routed = add_route_distance(_join_ends(pop, _ends(airports, "o"), _ends(airports, "d")))
-    return routed.select("flight_id", F.col(ORIGIN).alias("origin_iata"),
+    routes = _join_ends(pop.select(ORIGIN, DEST).distinct(), _ends(airports, "o"), _ends(airports, "d"))
+    measured = add_route_distance(routes).select(ORIGIN, DEST, "surface_m", "distance_m")
+    return pop.join(measured, [ORIGIN, DEST]).select("flight_id", F.col(ORIGIN).alias("origin_iata"),
                          F.col(DEST).alias("destination_iata"), "surface_m", "distance_m")
 
 

@@ -11,18 +11,19 @@ from skytraffic.sources import schemas
 # is the empty string. Spark reads both as NULL when its null marker is the
 # empty string, so the marker is set to a character that never occurs in text.
 CSV_NULL_MARKER = "\u0000"
+# Quotes inside a quoted value are doubled, and it may hold line breaks.
+CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL_MARKER, "quote": '"', "escape": '"', "multiLine": True}
 
 
 def read_geography_csv(spark: SparkSession, path: str) -> DataFrame:
     """Country-to-continent CSV with a header; quoted commas stay in one value."""
-    df = (spark.read.option("header", True).option("quote", '"')
-          .option("nullValue", CSV_NULL_MARKER).csv(path))
+    df = spark.read.options(**CSV_OPTIONS).csv(path)
     return df.select(F.col("continent").cast("string"), F.col("country").cast("string"))
 
 
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """Airline registration CSV; columns are picked by header name, not position."""
-    df = spark.read.option("header", True).option("nullValue", CSV_NULL_MARKER).csv(path)
+    df = spark.read.options(**CSV_OPTIONS).csv(path)
     cols = {c.lower(): c for c in df.columns}
     picked = []
     for name, kind in (("airline_id", "bigint"), ("Name", "string"), ("Alias", "string"),

@@ -43,14 +43,3 @@ def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> Dat
     columns = [c for c in changes.columns if c != BATCH_COLUMN]
     latest = latest_per_key(changes.select(BATCH_COLUMN, *columns), list(keys), [BATCH_COLUMN])
     return latest.select(*columns)
-
-
-def read_first(spark: SparkSession, table_dir: str, keys: Sequence[str],
-               order: Sequence[str]) -> DataFrame:
-    """Per key, the emitted row with the smallest ``order`` tuple."""
-    changes = read_changes(spark, table_dir)
-    columns = [c for c in changes.columns if c != BATCH_COLUMN]
-    picked = changes.select(*columns).groupBy(*keys).agg(
-        F.min(F.struct(*[F.col(c) for c in order],
-                       *[F.col(c) for c in columns if c not in keys and c not in order])).alias("__r"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__r.{c}").alias(c) for c in columns])

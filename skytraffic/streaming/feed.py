@@ -3,19 +3,19 @@
 Every job reads the landing folder as a file stream under the declared
 schema, keeps its progress in a checkpoint folder and writes through an
 idempotent sink, so a job stopped at any point and started again with the
-same checkpoint neither loses nor repeats output. ``run`` drives a job to the
-end of the currently landed files (``availableNow``); production runs would
-use a processing-time trigger instead.
+same checkpoint neither loses nor repeats output. By default a job ends when it
+has consumed all landed files; pass another ``trigger``, such as
+``{"processingTime": "1 minute"}``, to keep it running.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytraffic.functions.codes import EMERGENCY_SQUAWKS, known, present
-from skytraffic.functions.timeutil import seconds_between
+from skytraffic.functions.timeutil import exact_seconds_between
 from skytraffic.operators.latest import latest_per_key
 from skytraffic.operators.sequence import hour_bucket, with_latest_mark, with_previous
 from skytraffic.plans.reference import REPORTED_CONTINENTS, reported
@@ -27,9 +27,12 @@ from skytraffic.streaming.ingest import clean_observations, split_valid
 # Rows landing more than this long after their report are too late for the
 # windowed streams and are ignored by them.
 LATENESS_CUTOFF_S = 2 * 3600
-# Event-time watermark of the windowed streams: the lateness cut-off plus a
-# margin for files landing out of order, so no row within the cut-off is lost.
+# How long a windowed stream remembers a flight in a window, by the time rows
+# land: the window and the lateness cut-off take three hours, the rest is a
+# margin for files landing out of order. The clocks of reports play no part, so
+# a wrong one cannot make other rows late.
 WATERMARK = "6 hours"
+ALL_LANDED = {"availableNow": True}
 # A new airframe session starts only after a silence longer than thirty minutes.
 SESSION_SILENCE_S = 30 * 60
 
@@ -49,7 +52,7 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 def _within_cutoff(rows: DataFrame) -> DataFrame:
-    return rows.where(seconds_between("ingested_at", "reported_at") <= LATENESS_CUTOFF_S)
+    return rows.where(exact_seconds_between("ingested_at", "reported_at") <= LATENESS_CUTOFF_S)
 
 
 # --- clean observations --------------------------------------------------------------
@@ -70,11 +73,11 @@ class _IngestBatch:
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, clean_dir: str, quarantine_dir: str,
-                 checkpoint_dir: str, files_per_trigger: int = 1) -> StreamingQuery:
+                 checkpoint_dir: str, files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Continuously land valid observations and quarantine invalid ones."""
     rows = feed_stream(spark, landing_dir, files_per_trigger)
     return (rows.writeStream.foreachBatch(_IngestBatch(clean_dir, quarantine_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or ALL_LANDED)).start())
 
 
 def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
 # --- current state of every flight -------------------------------------------------------
 
 def start_active_flights(spark: SparkSession, landing_dir: str, state_dir: str,
-                         checkpoint_dir: str, files_per_trigger: int = 1) -> StreamingQuery:
+                         checkpoint_dir: str, files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Keyed state per flight: its row with the greatest (reported_at,
     ingested_at, poll_id); the flights a micro-batch updates are upserted into
     the current-state table as that batch's folder.
@@ -102,7 +105,7 @@ def start_active_flights(spark: SparkSession, landing_dir: str, state_dir: str,
     flat = latest.select("flight_id", *[F.col(f"r.{c}").alias(c) for c in schemas.POSITION_COLUMNS
                                         if c != "flight_id"])
     return (flat.writeStream.outputMode("update").foreachBatch(ChangeLogSink(state_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or ALL_LANDED)).start())
 
 
 def read_active_flights(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -115,21 +118,31 @@ def read_active_flights(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # --- windowed counts ---------------------------------------------------------------------
 
-def start_hourly_airline_counts(spark: SparkSession, landing_dir: str, out_dir: str,
-                                checkpoint_dir: str, files_per_trigger: int = 1) -> StreamingQuery:
+def _start_distinct_counts(rows: DataFrame, keys: list[str], out_dir: str, checkpoint_dir: str,
+                           trigger: dict | None) -> StreamingQuery:
+    """Count each flight once per group: a batch writes how many flights it saw
+    first, and the sum over all batches is the group's count."""
+    new = rows.dropDuplicatesWithinWatermark([*keys, "flight_id"])
+    sink = ChangeLogSink(out_dir, lambda batch: batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_new")))
+    return (new.writeStream.outputMode("append").foreachBatch(sink)
+            .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or ALL_LANDED)).start())
+
+
+def start_hourly_airline_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                                files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
     """Distinct flights per tumbling UTC hour of report time and airline."""
     rows = _within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(known("airline_icao"))
-    keyed = rows.withWatermark("reported_at", WATERMARK).select(
-        F.window("reported_at", "1 hour").alias("window"), "airline_icao", "flight_id")
-    counts = keyed.dropDuplicates(["window", "airline_icao", "flight_id"]).groupBy(
-        "window", "airline_icao").agg(F.count(F.lit(1)).alias("n_flights"))
-    out = counts.select(F.col("window.start").alias("window_start"), "airline_icao", "n_flights")
-    return (out.writeStream.outputMode("update").foreachBatch(ChangeLogSink(out_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    keyed = rows.withWatermark("ingested_at", WATERMARK).select(
+        F.window("reported_at", "1 hour")["start"].alias("window_start"), "airline_icao", "flight_id", "ingested_at")
+    return _start_distinct_counts(keyed, ["window_start", "airline_icao"], out_dir, checkpoint_dir, trigger)
+
+
+def read_hourly_airline_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_changes(spark, out_dir).groupBy("window_start", "airline_icao").agg(F.sum("n_new").alias("n_flights"))
 
 
 def start_airborne_by_continent(spark: SparkSession, landing_dir: str, dim: DataFrame, out_dir: str,
-                                checkpoint_dir: str, files_per_trigger: int = 1,
+                                checkpoint_dir: str, files_per_trigger: int = 1, trigger: dict | None = None,
                                 continents=REPORTED_CONTINENTS) -> StreamingQuery:
     """Distinct airborne flights per origin continent over one-hour windows
     sliding every fifteen minutes; the stream is joined to the static
@@ -138,32 +151,43 @@ def start_airborne_by_continent(spark: SparkSession, landing_dir: str, dim: Data
         (F.col("on_ground") == 0) & known("origin_airport_iata"))
     origin = dim.where(reported("continent", continents)).select(
         F.col("iata").alias("origin_airport_iata"), "continent").distinct()
-    keyed = rows.withWatermark("reported_at", WATERMARK).join(origin, "origin_airport_iata").select(
-        F.window("reported_at", "1 hour", "15 minutes").alias("window"), "continent", "flight_id")
-    counts = keyed.dropDuplicates(["window", "continent", "flight_id"]).groupBy(
-        "window", "continent").agg(F.count(F.lit(1)).alias("n_airborne"))
-    out = counts.select(F.col("window.start").alias("window_start"), "continent", "n_airborne")
-    return (out.writeStream.outputMode("update").foreachBatch(ChangeLogSink(out_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    keyed = rows.withWatermark("ingested_at", WATERMARK).join(origin, "origin_airport_iata").select(
+        F.window("reported_at", "1 hour", "15 minutes").alias("window"), "continent", "flight_id", "ingested_at")
+    keyed = keyed.select(F.col("window.start").alias("window_start"), "continent", "flight_id", "ingested_at")
+    return _start_distinct_counts(keyed, ["window_start", "continent"], out_dir, checkpoint_dir, trigger)
 
 
-def read_window_counts(spark: SparkSession, out_dir: str, keys) -> DataFrame:
-    return read_latest(spark, out_dir, keys)
+def read_airborne_by_continent(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_changes(spark, out_dir).groupBy("window_start", "continent").agg(F.sum("n_new").alias("n_airborne"))
 
 
 # --- emergencies -------------------------------------------------------------------------
 
+class _AlertBatch:
+    """Writes the alerts that the table doesn't hold yet: new pairs, and pairs
+    of which an earlier report has arrived late."""
+
+    def __init__(self, out_dir: str):
+        self.sink = ChangeLogSink(out_dir)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            written = read_changes(batch.sparkSession, self.sink.table_dir).where(F.col(BATCH_COLUMN) < batch_id)
+            batch = batch.join(written, batch.columns, "left_anti")
+        self.sink(batch, batch_id)
+
+
 def start_emergency_alerts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           files_per_trigger: int = 1, codes=EMERGENCY_SQUAWKS) -> StreamingQuery:
-    """Per (flight, emergency code): the earliest report and its poll. A pair
-    is written in the batch that first sees it; later batches only rewrite it
-    if an earlier report of it arrives late."""
+                           files_per_trigger: int = 1, trigger: dict | None = None,
+                           codes=EMERGENCY_SQUAWKS) -> StreamingQuery:
+    """Per (flight, emergency code): the earliest report and its poll, written
+    once, in the batch that first sees the pair."""
     rows = feed_stream(spark, landing_dir, files_per_trigger).where(F.col("squawk").isin(list(codes)))
     first = rows.groupBy("flight_id", "squawk").agg(F.min(F.struct("reported_at", "poll_id")).alias("f"))
     out = first.select("flight_id", "squawk", F.col("f.reported_at").alias("first_at"),
                        F.col("f.poll_id").alias("poll_id"))
-    return (out.writeStream.outputMode("update").foreachBatch(ChangeLogSink(out_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    return (out.writeStream.outputMode("update").foreachBatch(_AlertBatch(out_dir))
+            .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or ALL_LANDED)).start())
 
 
 def read_emergency_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -173,14 +197,51 @@ def read_emergency_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- airframe sessions -------------------------------------------------------------------
 
-def start_airframe_rows(spark: SparkSession, landing_dir: str, rows_dir: str, checkpoint_dir: str,
-                        files_per_trigger: int = 1) -> StreamingQuery:
-    """Continuously land the rows that sessions are built from: within the
-    lateness cut-off and with a usable airframe address."""
+class _SessionBatch:
+    """Joins a batch's sessions with the stored ones of the same airframes and
+    writes all sessions of every airframe that the batch touches."""
+
+    def __init__(self, out_dir: str):
+        self.sink = ChangeLogSink(out_dir)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        sessions = airframe_sessions(batch)
+        if batch_id:
+            stored = _stored_sessions(batch.sparkSession, self.sink.table_dir, batch_id)
+            touched = batch.select("icao_24bit").distinct()
+            sessions = join_sessions(sessions.unionByName(stored.join(touched, "icao_24bit", "left_semi")))
+        self.sink(sessions, batch_id)
+
+
+def start_aircraft_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                            files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+    """Activity sessions per airframe, from rows within the lateness cut-off
+    that have a usable airframe address."""
     rows = _within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(present("icao_24bit"))
     kept = rows.select("icao_24bit", "flight_id", "reported_at")
-    return (kept.writeStream.foreachBatch(ChangeLogSink(rows_dir))
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    return (kept.writeStream.foreachBatch(_SessionBatch(out_dir))
+            .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or ALL_LANDED)).start())
+
+
+def _stored_sessions(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Every airframe's sessions as the last batch that touched it wrote them."""
+    rows = read_changes(spark, out_dir)
+    if before is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) < before)
+    last = rows.groupBy("icao_24bit").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return rows.join(last, ["icao_24bit", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+
+
+def join_sessions(sessions: DataFrame, silence_s: int = SESSION_SILENCE_S) -> DataFrame:
+    """Unite an airframe's sessions that lie no more than a silence apart."""
+    order = Window.partitionBy("icao_24bit").orderBy("session_start", "session_end")
+    until = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = until.isNull() | (exact_seconds_between("session_start", until) > silence_s)
+    numbered = sessions.withColumn("__new", apart.cast("int")).withColumn("__session", F.sum("__new").over(order))
+    return numbered.groupBy("icao_24bit", "__session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("n_rows").alias("n_rows"),
+        F.array_distinct(F.flatten(F.collect_list("flights"))).alias("flights")).drop("__session")
 
 
 def airframe_sessions(rows: DataFrame, silence_s: int = SESSION_SILENCE_S) -> DataFrame:
@@ -202,8 +263,9 @@ def airframe_sessions(rows: DataFrame, silence_s: int = SESSION_SILENCE_S) -> Da
     return tagged.groupBy("icao_24bit", "session_start").agg(
         F.max("reported_at").alias("session_end"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("flight_id").alias("n_flights"))
+        F.collect_set("flight_id").alias("flights"))
 
 
-def read_airframe_sessions(spark: SparkSession, rows_dir: str) -> DataFrame:
-    return airframe_sessions(read_changes(spark, rows_dir).drop(BATCH_COLUMN))
+def read_aircraft_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _stored_sessions(spark, out_dir).select(
+        "icao_24bit", "session_start", "session_end", "n_rows", F.size("flights").cast("bigint").alias("n_flights"))

@@ -1,12 +1,11 @@
 """Upserting batches of observations into a table keyed by flight.
 
-Each batch is first reduced to one row per key (its latest), then written
-into the table's partition for that batch with dynamic partition overwrite.
-Batches already in the table are skipped, so replaying a batch changes
-nothing and a stopped run resumes with the batches not yet merged; batches
-can arrive in any order.
-Reading the table picks, per key, the latest row over all partitions, which
-is the merge of every batch written so far.
+The table is a base with one row per key plus the changes of recent merges. A
+merge adds only the rows that are greater than the stored row of their key, so
+batches can arrive in any order, late rows of an earlier batch still count, and
+a replayed batch changes nothing. Every few merges the base is rewritten. A log
+names the folders that make up the table; a merge that stopped half-way isn't
+in it and is simply done again.
 """
 
 from __future__ import annotations
@@ -15,46 +14,55 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytraffic.operators.latest import latest_per_key
 
+LOG = "version int, folder string, is_base boolean"
+# Folders of changes that a reader combines with the base at most.
+MERGES_PER_BASE = 8
 
-def merged_batches(spark: SparkSession, table_dir: str, batch_column: str) -> DataFrame | None:
-    """The batch values already in the table, or None when there is no table.
 
-    A batch's partition folder appears only when the write that made it
-    commits, so a listed batch is merged whole.
-    """
+def _folders(spark: SparkSession, table_dir: str) -> tuple[int, list[str]]:
+    """The last version, and the folders of the base and the changes since."""
     try:
-        table = spark.read.parquet(table_dir)
-    except AnalysisException:
-        return None
-    return table.select(batch_column).distinct()
-
-
-def merge_batches(batches: DataFrame, table_dir: str, key: Sequence[str], order: Sequence[str],
-                  batch_column: str) -> None:
-    """Upsert the batches (told apart by ``batch_column``) that the table does
-    not hold yet, so a rerun after a stop resumes with the unmerged batches.
-
-    The rows are shuffled once, by range of (batch, key). Range partitioning
-    on those columns already clusters every (key, batch) group, so the
-    reduction to one row per key runs without a second shuffle; each task
-    holds consecutive batches and writes about one file per batch; and the
-    sampled range bounds split a batch that holds a third of all rows across
-    several tasks.
-    """
-    done = merged_batches(batches.sparkSession, table_dir, batch_column)
-    if done is not None:
-        batches = batches.join(done, batch_column, "left_anti")
-    ranged = batches.repartitionByRange(batch_column, *key)
-    reduced = latest_per_key(ranged, [*key, batch_column], order)
-    (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_column).parquet(table_dir))
+        entries = sorted(spark.read.schema(LOG).parquet(f"{table_dir}/log").collect())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, []  # nothing merged yet
+    base = max((i for i, entry in enumerate(entries) if entry.is_base), default=0)
+    return entries[-1].version, [f"{table_dir}/{entry.folder}" for entry in entries[base:]]
+
+
+def _add(rows: DataFrame, table_dir: str, version: int, is_base: bool) -> None:
+    folder = f"version={version}"
+    rows.write.mode("overwrite").parquet(f"{table_dir}/{folder}")
+    entry = rows.sparkSession.createDataFrame([(version, folder, is_base)], LOG)
+    entry.coalesce(1).write.mode("append").parquet(f"{table_dir}/log")
+
+
+def merge_batches(batches: DataFrame, table_dir: str, key: Sequence[str], order: Sequence[str]) -> None:
+    """Upsert rows: per key, the greatest by ``order`` replaces the stored row
+    if it is greater than it; on a tie the stored row stays."""
+    spark = batches.sparkSession
+    version, folders = _folders(spark, table_dir)
+    newest = latest_per_key(batches, key, order)
+    if not folders:
+        _add(newest, table_dir, 1, True)
+        return
+    stored = read_merged(spark, table_dir, key, order, [*key, *order]).select(
+        *(F.col(k).alias(f"__{k}") for k in key), F.struct(*order).alias("__stored"))
+    same = [newest[k].eqNullSafe(stored[f"__{k}"]) for k in key]
+    changed = newest.join(stored, same, "left").where(
+        F.col("__stored").isNull() | (F.struct(*order) > F.col("__stored"))).select(*newest.columns)
+    _add(changed, table_dir, version + 1, False)
+    if len(folders) >= MERGES_PER_BASE:
+        _add(read_merged(spark, table_dir, key, order, newest.columns), table_dir, version + 2, True)
 
 
 def read_merged(spark: SparkSession, table_dir: str, key: Sequence[str], order: Sequence[str],
                 columns: Sequence[str]) -> DataFrame:
-    """The current state: per key, the latest row over all merged batches."""
-    rows = spark.read.parquet(table_dir).select(*columns)
-    return latest_per_key(rows, list(key), list(order))
+    """The current state: one row per key, its greatest merged one."""
+    _, folders = _folders(spark, table_dir)
+    return latest_per_key(spark.read.parquet(*folders).select(*columns), list(key), list(order))

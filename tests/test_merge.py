@@ -1,37 +1,48 @@
-"""Merging poll batches: the merged state equals the snapshot, a stopped
-merge resumes with the unmerged batches, and a replayed batch changes nothing."""
+"""Merging batches into a current-state table: any order, late rows, replays."""
 
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from skytraffic.plans.details import latest_details
 from skytraffic.plans.snapshot import CURRENT_ORDER, active_flights
 from skytraffic.sources import FlightSources, schemas
-from skytraffic.streaming.merge import merge_batches, merged_batches, read_merged
+from skytraffic.streaming import merge
 
 from compare import bag, spark_rows
 
 
+def _table():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+
+
 def _read(spark, table):
-    return read_merged(spark, table, ["flight_id"], CURRENT_ORDER, schemas.POSITION_COLUMNS)
+    return bag(spark_rows(merge.read_merged(spark, table, ["flight_id"], CURRENT_ORDER, schemas.POSITION_COLUMNS)))
 
 
-def test_resume_and_replay(spark, data_root):
+def test_two_arrivals_that_split_every_poll(spark, data_root):
     positions = FlightSources(spark, os.path.join(data_root, "odd")).flight_positions()
-    polls = sorted(r.poll_id for r in positions.select("poll_id").distinct().collect())
-    assert len(polls) > 2
-    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
-    first = positions.where(F.col("poll_id").isin(polls[: len(polls) // 2]))
-    merge_batches(first, table, ["flight_id"], CURRENT_ORDER, "poll_id")
-    assert merged_batches(spark, table, "poll_id").count() == len(polls) // 2
-
-    # The rerun over every batch merges only the ones not yet in the table.
-    merge_batches(positions, table, ["flight_id"], CURRENT_ORDER, "poll_id")
     want = bag(spark_rows(active_flights(positions).select(*schemas.POSITION_COLUMNS)))
-    assert bag(spark_rows(_read(spark, table))) == want
-
-    # A replayed batch, even one delivered with altered rows, changes nothing.
-    replay = positions.where(F.col("poll_id") == polls[-1]).withColumn("latitude", F.lit(0.0))
-    merge_batches(replay, table, ["flight_id"], CURRENT_ORDER, "poll_id")
-    assert bag(spark_rows(_read(spark, table))) == want
+    first = F.crc32(F.concat_ws("|", "flight_id", "poll_id", "ingested_at")) % 2 == 0
+    table = _table()
+    merge.merge_batches(positions.where(first), table, ["flight_id"], CURRENT_ORDER)
+    merge.merge_batches(positions.where(~first), table, ["flight_id"], CURRENT_ORDER)
+    assert _read(spark, table) == want
+
+    # A replay, and rows that only tie with the stored ones, change nothing.
+    merge.merge_batches(positions, table, ["flight_id"], CURRENT_ORDER)
+    merge.merge_batches(positions.withColumn("latitude", F.lit(0.0)), table, ["flight_id"], CURRENT_ORDER)
+    assert _read(spark, table) == want
+
+
+def test_base_is_rewritten_after_some_merges(spark, data_root, monkeypatch):
+    monkeypatch.setattr(merge, "MERGES_PER_BASE", 2)
+    fetched = FlightSources(spark, os.path.join(data_root, "odd")).flight_details()
+    table = _table()
+    for part in (2, 0, 3, 1):
+        merge.merge_batches(fetched.where(F.crc32(F.col("fetched_at").cast("string")) % 4 == part), table,
+                            ["flight_id"], ["fetched_at"])
+    assert len(merge._folders(spark, table)[1]) < 4
+    got = merge.read_merged(spark, table, ["flight_id"], ["fetched_at"], ["flight_id", "fetched_at"])
+    assert bag(spark_rows(got)) == bag(spark_rows(latest_details(fetched, []).select("flight_id", "fetched_at")))

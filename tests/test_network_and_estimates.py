@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from skytraffic import jobs
+from skytraffic.plans import network
 
 from compare import duck
 
@@ -99,7 +100,9 @@ def test_hops_match_breadth_first_search(spark, data_dir, edges):
     assert got == hops
 
 
-def test_distinct_aircraft_estimate_within_five_percent(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_distinct_aircraft_estimate_within_five_percent(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
     exact = dict(duck(data_dir).execute("""
         SELECT airline_icao, count(DISTINCT icao_24bit) FROM flight_positions
         WHERE airline_icao IS NOT NULL AND airline_icao <> 'N/A'
@@ -158,3 +161,12 @@ def test_heavy_routes_exact_enough(spark, data_dir, edges):
             assert (s, d) not in got
         if (s, d) in got:
             assert abs(got[(s, d)] - w) <= 0.001 * total
+
+
+def test_chain_of_more_than_five_hundred_airports(spark):
+    names = [f"A{i:03d}" for i in range(520)]
+    edges = spark.createDataFrame([(a, b, 2 if a == "A000" else 1) for a, b in zip(names, names[1:])],
+                                  "src string, dst string, w bigint")
+    components = network.connected_components(edges).collect()
+    assert {(r.component, r.component_size) for r in components} == {("A000", 520)} and len(components) == 520
+    assert {r.iata: r.hops for r in network.hops_from_hub(edges, 16).collect()} == {n: i for i, n in enumerate(names)}

@@ -70,7 +70,7 @@ def test_sessions_match_session_window(spark):
     rows += [("hot", "f9", start + dt.timedelta(minutes=261, microseconds=1))]
     rows += [("quiet", "g1", start + dt.timedelta(hours=h)) for h in (0, 0.25, 3)]
     df = spark.createDataFrame(rows, "icao_24bit string, flight_id string, reported_at timestamp")
-    got = airframe_sessions(df)
+    got = airframe_sessions(df).withColumn("n_flights", F.size("flights").cast("bigint")).drop("flights")
     window = df.groupBy("icao_24bit", F.session_window("reported_at", "30 minutes 1 microsecond").alias("s"))
     want = window.agg(F.min("reported_at").alias("session_start"), F.max("reported_at").alias("session_end"),
                       F.count(F.lit(1)).alias("n_rows"), F.count_distinct("flight_id").alias("n_flights"))
