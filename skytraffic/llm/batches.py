@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from skytraffic.session import run_folder
-
 # Text handled at once inside a task; a longer text is handled alone.
 SLICE_BYTES = 1 << 20
 
@@ -52,11 +50,3 @@ def add_columns(rows: DataFrame, column: str, added: str,
                 yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=schema.names)
 
     return kept.mapInArrow(run, schema)
-
-
-def landed(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared folder and read them back: this cuts lineage,
-    survives lost executors and gives the planner real sizes."""
-    folder = run_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytraffic.llm.batches import add_columns, landed
+from skytraffic.llm.batches import add_columns
 from skytraffic.llm.words import word_hashes
+from skytraffic.session import landed
 
 WINDOW = 13
 # Test text searched for at once, in bytes; a larger test set goes in blocks.

@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytraffic.llm.batches import add_columns, landed
-from skytraffic.llm.components import component_roots
+from skytraffic.llm.batches import add_columns
+from skytraffic.operators.components import component_roots
+from skytraffic.session import landed
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
