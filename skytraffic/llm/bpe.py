@@ -25,20 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skytraffic.llm.batches import add_columns, texts_of
-from skytraffic.llm.pieces import PieceEncoder, PieceSplitter, default_vocabulary, read_vocabulary
+from skytraffic.llm.pieces import (PieceEncoder, PieceSplitter, byte_of_character, default_vocabulary,
+                                   read_vocabulary)
 
 # Entries of the compatibility table kept per Python worker (about 60 MB).
 REMEMBERED_PAIRS = 400_000
 
 
-def byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies write printable Latin-1 bytes as themselves and
-    the others as the characters from U+0100 on, in ascending order."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class BytePairCodec:
     """Tables of one vocabulary. Byte strings are held as Latin-1 text."""
 

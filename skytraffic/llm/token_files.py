@@ -9,7 +9,6 @@ and then decompresses only the frames of the documents it wants.
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Container, Iterator, Sequence
 from functools import lru_cache
@@ -25,7 +24,8 @@ from tokenizers import Tokenizer
 
 from skytraffic.llm.batches import slices, texts_of
 from skytraffic.llm.files import new_file, one_task_per_file, open_file
-from skytraffic.llm.pieces import PieceEncoder, PieceSplitter, default_vocabulary, read_vocabulary
+from skytraffic.llm.pieces import (PieceEncoder, PieceSplitter, byte_of_character, default_vocabulary,
+                                   read_vocabulary)
 
 END_TOKEN = 2
 FRAME_BYTES = 4 << 20
@@ -39,17 +39,20 @@ ROWS = "doc_id bigint, start bigint, token_ids binary"
 
 @lru_cache(maxsize=2)
 def library_encoder(vocabulary: str) -> PieceEncoder:
-    """Encodes with the tokenizers library, each distinct piece of text once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
+    """Encodes with the tokenizers library, each distinct piece of text once.
+
+    Pieces are already split, so they go straight to the library's model.
+    """
+    model, split = Tokenizer.from_str(vocabulary).model, PieceSplitter(vocabulary)
+    written = {byte: character for character, byte in byte_of_character().items()}
 
     def encode_new(pieces: Sequence[str]) -> list[bytes]:
-        found = (one.ids for one in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
+        tokens = ([split.added[piece]] if piece in split.added
+                  else [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(written))]
+                  for piece in pieces)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in tokens]
 
-    return PieceEncoder(PieceSplitter(vocabulary), encode_new)
+    return PieceEncoder(split, encode_new)
 
 
 class TokenFileWriter:
