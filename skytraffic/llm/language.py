@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytraffic.llm.batches import add_columns, texts_of
@@ -106,15 +106,13 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
                   sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from at most `sample_per_language` distinct texts of each language.
 
-    Texts are drawn by their hash, so copies count once and the draw doesn't
-    depend on the order of rows. Rows without text or language are not used.
+    Each language's texts are dealt to as many buckets by their hash, and each
+    bucket gives one: copies count once, and the order of rows plays no part. Rows without text or language are not used.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    order = Window.partitionBy("language").orderBy("draw")
-    drawn = rows.select("language", "draw").distinct().withColumn("place", F.row_number().over(order)) \
-        .where(F.col("place") <= sample_per_language)
-    drawn = drawn.select("language", "draw", "place")
+    place = F.pmod("draw", F.lit(sample_per_language)).cast("int").alias("place")
+    drawn = rows.groupBy("language", place).agg(F.min("draw").alias("draw"))
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -126,14 +126,15 @@ def training_windows(texts: Sequence[str], seed: int = 0) -> tuple[list[str], np
 def fit_tagger(documents: DataFrame, text: str = "text", sample: int = SAMPLE_TEXTS) -> SpanTagger | None:
     """Train on the surroundings of personal data in at most `sample` texts.
 
-    The texts are those with the smallest hashes among all that hold an @ or
-    three digits. Only the text around such signs is sent to the driver. Returns
-    None if the documents hold nothing to learn from.
+    All texts that hold an @ or three digits are dealt to `sample` buckets by
+    their hash, and each bucket gives one. Only the text around such a sign is
+    sent to the driver. Returns None if the documents hold nothing to learn from.
     """
     at = F.regexp_instr(text, F.lit("[0-9]{2}[ .)-]?[0-9]|@"))
     near = F.substring(F.col(text), F.greatest(at - 150, F.lit(1)), F.lit(500))
-    drawn = documents.where(at > 0).select(F.xxhash64(text).alias("draw"), near.alias("near"))
-    drawn = drawn.orderBy("draw", "near").limit(sample)
+    rows = documents.where(at > 0).select(F.xxhash64(text).alias("draw"), near.alias("near"))
+    drawn = rows.groupBy(F.pmod("draw", F.lit(sample)).alias("bucket")).agg(F.min(F.struct("draw", "near")).alias("first"))
+    drawn = drawn.orderBy("bucket").select("first.near")
     windows, tags = training_windows([row.near for row in drawn.collect()])
     if not tags.any():
         return None

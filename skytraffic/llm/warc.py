@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from skytraffic.llm.files import new_file, one_task_per_file, open_file
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 # Shorter payloads are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -77,7 +78,7 @@ def _header(row: dict, date: str) -> bytes:
     return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields.items()), "\r\n"]).encode() + HTTP_HEADER
 
 
-def write_archives(records: DataFrame, folder: str, date: str) -> list[str]:
+def write_archives(records: DataFrame, folder: str, date: str, chunk_bytes: int = CHUNK_BYTES) -> list[str]:
     """Write the rows of `with_revisits` as compressed archives, one per
     partition, and return their paths. `date` is the records' WARC-Date."""
 
@@ -96,16 +97,16 @@ def write_archives(records: DataFrame, folder: str, date: str) -> list[str]:
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"])], names=["path"])
 
     stored = F.when(F.col("refers_to").isNull(), F.col("payload_bytes")).otherwise(0)
-    last = F.greatest(F.ceil(stored / CHUNK_BYTES) - 1, F.lit(0))
+    last = F.greatest(F.ceil(stored / chunk_bytes) - 1, F.lit(0))
     chunks = records.withColumn("last_chunk", last).withColumn("chunk", F.explode(F.sequence(F.lit(0), "last_chunk")))
     data = F.when(F.col("refers_to").isNull(),
-                  F.col("payload").substr((F.col("chunk") * CHUNK_BYTES + 1).cast("int"), F.lit(CHUNK_BYTES)))
+                  F.col("payload").substr((F.col("chunk") * chunk_bytes + 1).cast("int"), F.lit(chunk_bytes)))
     rows = chunks.select("page_id", "url", "refers_to", "payload_bytes", "payload_digest", "chunk", "last_chunk",
                          F.coalesce(data, F.lit(b"")).alias("data"))
     return sorted(row.path for row in rows.mapInArrow(write, "path string").collect())
 
 
-def archive_chunks(file: pa.NativeFile) -> Iterator[dict]:
+def archive_chunks(file: pa.NativeFile, chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
     """The records of one archive as chunks, in order. A payload whose length or
     digest differs from its header raises an error."""
     with gzip.GzipFile(fileobj=file) as stream:
@@ -128,7 +129,7 @@ def archive_chunks(file: pa.NativeFile) -> Iterator[dict]:
                    "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:")}
             digest, done, chunk = hashlib.sha1(), 0, 0
             while True:
-                data = stream.read(min(left, CHUNK_BYTES))
+                data = stream.read(min(left, chunk_bytes))
                 left, done = left - len(data), done + len(data)
                 digest.update(data)
                 last = not left or not data
@@ -142,7 +143,7 @@ def archive_chunks(file: pa.NativeFile) -> Iterator[dict]:
                     break
 
 
-def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_archives(spark: SparkSession, paths: list[str], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunked record table of all archives, one task per archive.
 
     payload_bytes and payload_digest describe the full payload, which a revisit
@@ -153,10 +154,10 @@ def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
             for path in listed.column("path").to_pylist():
                 with open_file(path) as file:
                     rows, size = [], 0
-                    for row in archive_chunks(file):
+                    for row in archive_chunks(file, chunk_bytes):
                         rows.append(row)
                         size += len(row["data"]) + 500
-                        if size >= 4 * CHUNK_BYTES:
+                        if size >= BATCH_BYTES:
                             yield pa.RecordBatch.from_pylist(rows, CHUNKS)
                             rows, size = [], 0
                     if rows:
