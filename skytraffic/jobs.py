@@ -281,6 +281,11 @@ def typed_airports_table(spark, data_dir):
     return land(spark, "airports", load_airports(spark, data_dir))
 
 
+def country_mapping_suggestions(spark, data_dir):
+    i = Inputs(spark, data_dir)
+    return reference.country_mapping_suggestions(i.src.airports(), i.geography())
+
+
 def airlines_table(spark, data_dir):
     """Write the airline table and return it."""
     return land(spark, "airlines", load_airlines(spark, data_dir))
@@ -380,6 +385,15 @@ def takeoff_landing_events(spark, data_dir):
     return tracks.takeoff_landing_events(FlightSources(spark, data_dir).flight_positions())
 
 
+def aircraft_turnarounds(spark, data_dir):
+    return tracks.aircraft_turnarounds(FlightSources(spark, data_dir).flight_positions())
+
+
+def flight_plan_history(spark, data_dir):
+    """Write the history of flight plans and return it."""
+    return landed(tracks.flight_plan_history(FlightSources(spark, data_dir).flight_positions()), "flight_plan_history")
+
+
 def airport_hourly_movements(spark, data_dir):
     return tracks.airport_hourly_movements(FlightSources(spark, data_dir).flight_positions())
 

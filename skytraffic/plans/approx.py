@@ -63,11 +63,13 @@ def approx_heavy_routes(flights: DataFrame, share: float = HEAVY_SHARE) -> DataF
 
 def hex_mod(col: str, modulus: int) -> "F.Column":
     """``int(col, 16) % modulus`` for hexadecimal text of any length (NULL when
-    the text is not hexadecimal), by Horner's rule on the digits."""
+    the text is not hexadecimal). Ids of up to 15 digits fit in a number; longer
+    ones go digit by digit (Horner's rule)."""
+    whole = F.conv(F.col(col), 16, 10).cast("long") % modulus
     digits = F.split(F.lower(F.col(col)), "")
     value = F.aggregate(digits, F.lit(0).cast("long"),
                         lambda acc, d: (acc * 16 + F.conv(d, 16, 10).cast("long")) % modulus)
-    return F.when(F.col(col).rlike("^[0-9a-fA-F]+$"), value)
+    return F.when(F.col(col).rlike("^[0-9a-fA-F]+$"), F.when(F.length(col) <= 15, whole).otherwise(value))
 
 
 def sampled_airline_share(flights: DataFrame, modulus: int = SAMPLE_MODULUS) -> DataFrame:

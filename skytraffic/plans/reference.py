@@ -106,6 +106,20 @@ def airport_dimension(airports: DataFrame, geography: DataFrame) -> DataFrame:
     return joined.select("name", "iata", "icao", "lat", "lon", "country", "alt", "continent")
 
 
+def country_mapping_suggestions(airports: DataFrame, geography: DataFrame) -> DataFrame:
+    """For every airport country that the lookup lacks, the lookup country with
+    the smallest edit distance in lower case (ties to the smaller name)."""
+    listed = geography.where(F.col("country").isNotNull()).select("country").distinct()
+    missing = airports.where(F.col("country").isNotNull()).join(listed, "country", "left_anti")
+    counts = missing.groupBy("country").agg(F.count(F.lit(1)).alias("n_airports"))
+    # The lookup has a row or two per country of the world, so it fits in a value.
+    counts = counts.withColumn("__listed", listed.agg(F.collect_list("country")).scalar())
+    nearest = F.array_min(F.transform("__listed", lambda name: F.struct(
+        F.levenshtein(F.lower(name), F.lower("country")).alias("distance"), name.alias("name"))))
+    return counts.select("country", "n_airports", nearest["name"].alias("suggested_country"),
+                         nearest["distance"].alias("edit_distance"))
+
+
 def reported(col: str = "continent", continents: Sequence[str] = REPORTED_CONTINENTS):
     """Predicate: the continent is one of the reported ones."""
     return F.col(col).isin(list(continents))

@@ -12,13 +12,13 @@ rows share the flight id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytraffic.functions.codes import EMERGENCY_SQUAWKS, known, present
 from skytraffic.functions.geodesy import haversine_m
 from skytraffic.functions.numbers import valid_latitude, valid_longitude
-from skytraffic.functions.timeutil import seconds_between, utc_hour_start
+from skytraffic.functions.timeutil import exact_seconds_between, seconds_between, utc_hour_start
 from skytraffic.operators.ranking import asc, desc, top_k
 from skytraffic.operators.sequence import hour_bucket, with_previous
 from skytraffic.plans.reference import REPORTED_CONTINENTS, reported
@@ -88,6 +88,38 @@ def takeoff_landing_events(positions: DataFrame, extra=()) -> DataFrame:
         F.col("reported_at").alias("event_at"), "poll_id", "latitude", "longitude", *extra)
 
 
+def aircraft_turnarounds(positions: DataFrame) -> DataFrame:
+    """How long each airframe stood on the ground: one row per landing that the
+    airframe's next event, on whatever flight, follows with a take-off."""
+    events = takeoff_landing_events(positions, ["icao_24bit"]).where(present("icao_24bit"))
+    landing = ["event", "flight_id", "poll_id", "event_at", "latitude", "longitude"]
+    pairs = with_previous(events, ["icao_24bit"], ["event_at", "flight_id", "poll_id"], hour_bucket("event_at"), landing)
+    pairs = pairs.where((F.col("event") == "takeoff") & (F.col("prev_event") == "landing"))
+    moved = haversine_m(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
+    return pairs.select(
+        "icao_24bit", F.col("prev_flight_id").alias("landing_flight_id"), F.col("prev_poll_id").alias("landing_poll_id"),
+        F.col("flight_id").alias("takeoff_flight_id"), F.col("prev_event_at").alias("landed_at"),
+        F.col("event_at").alias("took_off_at"),
+        (exact_seconds_between("event_at", "prev_event_at") / 60).alias("ground_min"), moved.alias("moved_m"))
+
+
+def flight_plan_history(positions: DataFrame) -> DataFrame:
+    """Each flight's versions of callsign, origin and destination with their
+    periods. A flight has one observation per poll at most, so its window stays
+    small however many rows share its id."""
+    plan = ["callsign", "origin_airport_iata", "destination_airport_iata"]
+    order = Window.partitionBy("flight_id").orderBy("reported_at", "poll_id")
+    changed = F.row_number().over(order) == 1
+    for column in plan:
+        changed = changed | ~F.col(column).eqNullSafe(F.lag(column).over(order))
+    rows = observations(positions, ["reported_at", *plan]).withColumn("__new", changed.cast("bigint"))
+    rows = rows.withColumn("version", F.sum("__new").over(order))
+    versions = rows.groupBy("flight_id", "version", *plan).agg(
+        F.min("reported_at").alias("valid_from"), F.count(F.lit(1)).alias("n_observations"))
+    after = F.lead("valid_from").over(Window.partitionBy("flight_id").orderBy("version"))
+    return versions.select("flight_id", "version", *plan, "valid_from", after.alias("valid_to"), "n_observations")
+
+
 def airport_hourly_movements(positions: DataFrame) -> DataFrame:
     """Departures and arrivals per airport code and UTC hour, from events."""
     events = takeoff_landing_events(positions, ["origin_airport_iata", "destination_airport_iata"])
