@@ -604,7 +604,9 @@ def arrival_delay_model(spark, data_dir):
     """Predicted arrival delays of labelled flights (trained on the rest)."""
     i = Inputs(spark, data_dir)
     checkpoint_root(spark)
-    return model.arrival_delay_model(_details(spark, data_dir, "real_arrival", "scheduled_arrival", "scheduled_departure", "origin_iata", "destination_iata"), i.flights((*AIRLINE, *MODEL)))
+    return model.arrival_delay_model(_details(
+        spark, data_dir, "real_arrival", "scheduled_arrival", "scheduled_departure", "origin_iata",
+        "destination_iata"), i.flights((*AIRLINE, *MODEL)))
 
 
 def arrival_delay_model_error(spark, data_dir):
