@@ -35,3 +35,8 @@ def valid_latitude(col) -> Column:
 def valid_longitude(col) -> Column:
     c = _c(col)
     return c.isNotNull() & ~F.isnan(c) & c.between(-180.0, 180.0)
+
+
+def valid_position(lat, lon) -> Column:
+    """Both coordinates in range and not the feed's placeholder (0, 0)."""
+    return valid_latitude(lat) & valid_longitude(lon) & ~((_c(lat) == 0) & (_c(lon) == 0))

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.plans import (approx, details, enrich, holding, model, nearest, network, polls,
-                              quality, reference, report, routes, snapshot, tracks, traffic)
+from skytraffic.plans import (approx, connections, details, encounters, enrich, holding, landing_time, model,
+                              nearest, network, polls, quality, reference, report, resample, routes, snapshot,
+                              tracks, traffic)
 from skytraffic.session import checkpoint_root, landed, run_folder
 from skytraffic.sources import FlightSources, schemas
 from skytraffic.streaming import feed, ingest, merge
@@ -402,6 +403,14 @@ def track_distance_flown(spark, data_dir):
     return tracks.track_distance_flown(FlightSources(spark, data_dir).flight_positions())
 
 
+def resampled_tracks(spark, data_dir):
+    return resample.resampled_tracks(FlightSources(spark, data_dir).flight_positions())
+
+
+def aircraft_proximity_pairs(spark, data_dir):
+    return encounters.aircraft_proximity_pairs(FlightSources(spark, data_dir).flight_positions())
+
+
 def aircraft_utilization(spark, data_dir):
     return tracks.aircraft_utilization(FlightSources(spark, data_dir).flight_positions())
 
@@ -456,6 +465,11 @@ def arrival_delay_by_origin(spark, data_dir):
     return details.arrival_delay_by_origin(_details(spark, data_dir, "origin_iata", "real_arrival", "scheduled_arrival"))
 
 
+def one_stop_connections(spark, data_dir):
+    latest = _details(spark, data_dir, "origin_iata", "destination_iata", "scheduled_departure", "scheduled_arrival")
+    return connections.one_stop_connections(connections.scheduled_legs(latest))
+
+
 def manufacturer_from_details(spark, data_dir):
     return details.manufacturer_from_details(_details(spark, data_dir, "aircraft_model", "aircraft_code"))
 
@@ -615,9 +629,22 @@ def arrival_delay_model_error(spark, data_dir):
     return model.held_out_error(arrival_delay_model(spark, data_dir))
 
 
+def time_to_landing_model(spark, data_dir):
+    """Predicted minutes to landing of airborne observations (trained on the
+    flights that are not held out)."""
+    i = Inputs(spark, data_dir)
+    rows = landing_time.airborne_before_landing(i.src.flight_positions(), i.airports())
+    return landing_time.time_to_landing_model(landed(rows, "time_to_landing"))
+
+
+def time_to_landing_error(spark, data_dir):
+    """Held-out error of the landing-time model next to distance over speed."""
+    return landing_time.time_to_landing_error(time_to_landing_model(spark, data_dir))
+
+
 def holding_detection(spark, data_dir):
     """Flights turning full circuits near their destination."""
     i = Inputs(spark, data_dir)
-    latest = latest_flight_details(spark, data_dir)
+    latest = details.latest_details(i.src.flight_tracks(), ("destination_iata", "trail"))
     return holding.holding_detection(details.trail_points(latest), latest, i.flights(DESTINATION),
                                      i.airports())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skytraffic.functions.codes import EMERGENCY_SQUAWKS, known, present
 from skytraffic.functions.geodesy import haversine_m
-from skytraffic.functions.numbers import valid_latitude, valid_longitude
+from skytraffic.functions.numbers import valid_position
 from skytraffic.functions.timeutil import exact_seconds_between, seconds_between, utc_hour_start
 from skytraffic.operators.ranking import asc, desc, top_k
 from skytraffic.operators.sequence import hour_bucket, with_previous
@@ -136,8 +136,7 @@ def airport_hourly_movements(positions: DataFrame) -> DataFrame:
 def track_distance_flown(positions: DataFrame) -> DataFrame:
     """Great-circle length of each flight's observed track."""
     obs = observations(positions, ["reported_at", "latitude", "longitude"])
-    kept = obs.where(valid_latitude("latitude") & valid_longitude("longitude")
-                     & ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
+    kept = obs.where(valid_position("latitude", "longitude"))
     legs = _with_previous(kept, ["latitude", "longitude"]).select("flight_id", haversine_m(
         F.col("prev_latitude"), F.col("prev_longitude"),
         F.col("latitude"), F.col("longitude")).alias("leg"))

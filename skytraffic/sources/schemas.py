@@ -47,6 +47,12 @@ DETAIL_COLUMNS = [
     "registration", "trail",
 ]
 
+# One row per fetch of a flight's arrival track; its points are seconds apart.
+FLIGHT_TRACKS = _schema(
+    ("flight_id", S), ("fetched_at", TS), ("destination_iata", S),
+    ("trail", T.ArrayType(TRAIL_POINT, True)),
+)
+
 # The feed's airport list: every column is text, coordinates included.
 AIRPORTS_RAW = _schema(("name", S), ("iata", S), ("icao", S), ("lat", S), ("lon", S),
                        ("country", S), ("alt", S))

@@ -44,6 +44,9 @@ class FlightSources:
     def flight_details(self) -> DataFrame:
         return self._read("flight_details", schemas.FLIGHT_DETAILS).select(*schemas.DETAIL_COLUMNS)
 
+    def flight_tracks(self) -> DataFrame:
+        return self._read("flight_tracks", schemas.FLIGHT_TRACKS)
+
     def airports(self) -> DataFrame:
         return self._read("airports", schemas.AIRPORTS_RAW)
 

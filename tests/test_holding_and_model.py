@@ -1,4 +1,4 @@
-"""Holding detection on made-up trails; the delay model beats the mean."""
+"""Holding detection on made-up trails; the models beat their baselines."""
 
 import datetime as dt
 import math
@@ -33,8 +33,28 @@ def test_circuits_near_destination_are_holds(spark):
     assert not got["s1"].holding
 
 
+def test_sparse_tracks_leave_holding_open(spark):
+    # Made-up trail: headings six minutes apart could hide a whole circuit.
+    start = dt.datetime(2026, 5, 4, 10, 0)
+    points = spark.createDataFrame(
+        [("g1", i, 0.1, 0.1 + i / 100, 3000, 200, start + dt.timedelta(minutes=6 * i), 90) for i in range(3)],
+        "flight_id string, point_index int, lat double, lng double, alt int, spd int, ts timestamp, hd int")
+    latest = spark.createDataFrame([("g1", "N/A")], "flight_id string, destination_iata string")
+    flights = spark.createDataFrame([("g1", "HLD")], "flight_id string, destination_airport_iata string")
+    airports = spark.createDataFrame([("HLD", 0.0, 0.0)], "iata string, lat double, lon double")
+    found = holding_detection(points, latest, flights, airports).first()
+    assert found.holding is None and found.open_s == 720 and found.net_turn_deg == 0
+
+
 def test_delay_model_beats_mean_on_held_out(spark, data_root):
     for folder in ("sf0.01", "odd"):
         err = held_out_error(jobs.arrival_delay_model(spark, os.path.join(data_root, folder))).first()
         assert err.n_held_out > 0
         assert err.mae_model <= err.mae_mean_baseline
+
+
+def test_landing_time_model_beats_distance_over_speed(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        err = jobs.time_to_landing_error(spark, os.path.join(data_root, folder)).first()
+        assert err.n_held_out > 0
+        assert err.mae_model < err.mae_baseline
