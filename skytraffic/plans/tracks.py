@@ -147,12 +147,13 @@ def track_distance_flown(positions: DataFrame) -> DataFrame:
 
 def aircraft_utilization(positions: DataFrame) -> DataFrame:
     """Flights, airlines and active span of each airframe."""
-    rows = positions.where(present("icao_24bit"))
-    return rows.groupBy("icao_24bit").agg(
-        F.count_distinct("flight_id").alias("n_flights"),
-        F.count_distinct(F.when(known("airline_icao"), F.col("airline_icao"))).alias("n_airlines"),
-        F.min("reported_at").alias("first_seen"),
-        F.max("reported_at").alias("last_seen"))
+    airline = F.when(known("airline_icao"), F.col("airline_icao")).alias("airline")
+    # One row per flight first, so that the distinct counts repeat few rows.
+    flights = positions.where(present("icao_24bit")).groupBy("icao_24bit", "flight_id", airline).agg(
+        F.min("reported_at").alias("first_seen"), F.max("reported_at").alias("last_seen"))
+    return flights.groupBy("icao_24bit").agg(
+        F.count_distinct("flight_id").alias("n_flights"), F.count_distinct("airline").alias("n_airlines"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
 def squawk_alerts(positions: DataFrame, codes=EMERGENCY_SQUAWKS) -> DataFrame:
@@ -169,9 +170,11 @@ def squawk_alerts(positions: DataFrame, codes=EMERGENCY_SQUAWKS) -> DataFrame:
 
 def airborne_count_per_poll(positions: DataFrame) -> DataFrame:
     """Distinct flights and distinct airborne flights per poll."""
-    return positions.where(F.col("poll_id").isNotNull()).groupBy("poll_id").agg(
-        F.count_distinct("flight_id").alias("n_flights"),
-        F.count_distinct(F.when(F.col("on_ground") == 0, F.col("flight_id"))).alias("n_airborne"))
+    seen = positions.where(F.col("poll_id").isNotNull()).groupBy("poll_id", "flight_id").agg(
+        F.max(F.col("on_ground") == 0).alias("airborne"))
+    return seen.groupBy("poll_id").agg(
+        F.count("flight_id").alias("n_flights"),
+        F.count_if(F.col("airborne") & F.col("flight_id").isNotNull()).alias("n_airborne"))
 
 
 def busiest_airline_per_poll(positions: DataFrame, airlines: DataFrame) -> DataFrame:
