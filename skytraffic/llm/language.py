@@ -107,7 +107,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     """Learn from at most `sample_per_language` distinct texts of each language.
 
     Each language's texts are dealt to as many buckets by their hash, and each
-    bucket gives one: copies count once, and the order of rows plays no part. Rows without text or language are not used.
+    bucket gives one: copies count once, and the order of rows plays no part.
+    Rows without text or language are not used.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
     rows = rows.withColumn("draw", F.xxhash64("text"))
@@ -121,8 +122,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
                                              names=["language", "place", "slots"])
 
     # The drawn rows are few by the bound above, so they are sent to the texts.
-    texts = rows.join(F.broadcast(drawn), ["language", "draw"])
-    sample = texts.mapInArrow(slots, "language string, place int, slots binary").dropDuplicates(["language", "place"])
+    # Of a text's copies, one per task goes on.
+    texts = rows.join(F.broadcast(drawn), ["language", "draw"]).groupBy("language", "place").agg(F.first("text").alias("text"))
+    sample = texts.mapInArrow(slots, "language string, place int, slots binary")
     found = sorted(sample.collect(), key=lambda r: (r.place, r.language))
     return train([(r.language, np.frombuffer(r.slots, np.int32)) for r in found])
 
