@@ -3,8 +3,8 @@
     python -m skytraffic JOB DATA_DIR [OUT_DIR]
     spark-submit skytraffic/__main__.py JOB DATA_DIR [OUT_DIR]
 
-With OUT_DIR the result is written there as Parquet; without it the first
-rows are shown. ``--list`` names the jobs.
+With OUT_DIR, a new folder, the result is written there as Parquet; without it
+the first rows are shown. ``--list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out_dir:
-        result.write.mode("overwrite").parquet(args.out_dir)
+        result.write.parquet(args.out_dir)
     else:
         result.show(args.rows, truncate=False)
 

@@ -269,17 +269,9 @@ def traffic_report_frame(spark, data_dir) -> DataFrame:
 
 # --- landed tables -------------------------------------------------------------------
 
-def land(spark: SparkSession, name: str, df: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (to ``out_dir`` or a fresh folder under the
-    checkpoint root) and return the table read back."""
-    path = out_dir or run_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def typed_airports_table(spark, data_dir):
     """Write the typed airport table and return it."""
-    return land(spark, "airports", load_airports(spark, data_dir))
+    return landed(load_airports(spark, data_dir), "airports")
 
 
 def country_mapping_suggestions(spark, data_dir):
@@ -289,22 +281,22 @@ def country_mapping_suggestions(spark, data_dir):
 
 def airlines_table(spark, data_dir):
     """Write the airline table and return it."""
-    return land(spark, "airlines", load_airlines(spark, data_dir))
+    return landed(load_airlines(spark, data_dir), "airlines")
 
 
 def airport_dimension_table(spark, data_dir):
     """Write the airport dimension table and return it."""
-    return land(spark, "airport_dimension", airport_dimension(spark, data_dir))
+    return landed(airport_dimension(spark, data_dir), "airport_dimension")
 
 
 def enriched_flights_table(spark, data_dir):
     """Write the enriched flight table and return it."""
-    return land(spark, "enriched_flights", enriched_flights(spark, data_dir))
+    return landed(enriched_flights(spark, data_dir), "enriched_flights")
 
 
 def route_distance_table(spark, data_dir):
     """Write the route distance table and return it."""
-    return land(spark, "route_distance", route_distance(spark, data_dir))
+    return landed(route_distance(spark, data_dir), "route_distance")
 
 
 def write_report(i: Inputs) -> DataFrame:
@@ -379,7 +371,7 @@ def flight_legs(spark, data_dir):
 
 def flight_legs_table(spark, data_dir):
     """Write the flight summary table and return it."""
-    return land(spark, "flight_legs", flight_legs(spark, data_dir))
+    return landed(flight_legs(spark, data_dir), "flight_legs")
 
 
 def takeoff_landing_events(spark, data_dir):
@@ -449,7 +441,7 @@ def _details(spark, data_dir, *columns) -> DataFrame:
 
 def latest_flight_details_table(spark, data_dir):
     """Write the latest-details table and return it."""
-    return land(spark, "latest_flight_details", latest_flight_details(spark, data_dir))
+    return landed(latest_flight_details(spark, data_dir), "latest_flight_details")
 
 
 def trail_points(spark, data_dir):

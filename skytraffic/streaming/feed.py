@@ -59,8 +59,7 @@ def _within_cutoff(rows: DataFrame) -> DataFrame:
 
 class _IngestBatch:
     """Per micro-batch: quarantine invalid rows, keep the first delivery of
-    each (flight_id, poll_id) of the batch. Both writes overwrite the batch's
-    own folder."""
+    each (flight_id, poll_id) of the batch."""
 
     def __init__(self, clean_dir: str, quarantine_dir: str):
         self.clean = ChangeLogSink(clean_dir)

@@ -44,11 +44,10 @@ def ingest_positions(spark: SparkSession, source: str, clean_path: str,
     """Read landed feed files under the declared schema, quarantine invalid
     rows, collapse copies and redeliveries, and write the clean table.
 
-    Both outputs are overwritten, so running again on the same input leaves
-    the same tables. Returns the clean table as written.
+    Neither output folder may exist yet. Returns the clean table as written.
     """
     rows = spark.read.schema(schemas.FLIGHT_POSITIONS).parquet(source)
     valid, rejected = split_valid(rows)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    clean_observations(valid).write.mode("overwrite").parquet(clean_path)
+    rejected.write.parquet(quarantine_path)
+    clean_observations(valid).write.parquet(clean_path)
     return spark.read.schema(schemas.FLIGHT_POSITIONS).parquet(clean_path)

@@ -10,13 +10,14 @@ in it and is simply done again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytraffic.operators.latest import latest_per_key
+from skytraffic.streaming.changelog import add_folder, read_log
 
 LOG = "version int, folder string, is_base boolean"
 # Folders of changes that a reader combines with the base at most.
@@ -25,21 +26,16 @@ MERGES_PER_BASE = 8
 
 def _folders(spark: SparkSession, table_dir: str) -> tuple[int, list[str]]:
     """The last version, and the folders of the base and the changes since."""
-    try:
-        entries = sorted(spark.read.schema(LOG).parquet(f"{table_dir}/log").collect())
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, []  # nothing merged yet
+    entries = read_log(spark, table_dir, LOG)
+    if not entries:
+        return 0, []
     base = max((i for i, entry in enumerate(entries) if entry.is_base), default=0)
     return entries[-1].version, [f"{table_dir}/{entry.folder}" for entry in entries[base:]]
 
 
 def _add(rows: DataFrame, table_dir: str, version: int, is_base: bool) -> None:
-    folder = f"version={version}"
-    rows.write.mode("overwrite").parquet(f"{table_dir}/{folder}")
-    entry = rows.sparkSession.createDataFrame([(version, folder, is_base)], LOG)
-    entry.coalesce(1).write.mode("append").parquet(f"{table_dir}/log")
+    folder = f"version-{version}-{uuid.uuid4().hex}"
+    add_folder(rows, table_dir, folder, LOG, (version, folder, is_base))
 
 
 def merge_batches(batches: DataFrame, table_dir: str, key: Sequence[str], order: Sequence[str]) -> None:

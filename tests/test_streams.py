@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skytraffic.jobs import Inputs
 from skytraffic.plans.sql import reference_sql
 from skytraffic.streaming import feed
-from skytraffic.streaming.changelog import read_changes
+from skytraffic.streaming.changelog import ChangeLogSink, read_changes
 
 from compare import bag, duck, spark_rows
 
@@ -80,3 +80,14 @@ def test_report_from_the_future_changes_no_other_count(spark, data_root, landed_
     got = bag(spark_rows(feed.read_hourly_airline_counts(spark, f"{root}/out")))
     want = bag(duck(os.path.join(data_root, "odd")).execute(reference_sql("stream_hourly_airline_counts")).fetchall())
     assert not want - got and sum((got - want).values()) == 1
+
+
+def test_replayed_and_broken_batches_change_nothing(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    sink = ChangeLogSink(table)
+    for batch_id in (0, 1, 1):
+        sink(spark.range(3), batch_id)
+    spark.range(7).write.parquet(f"{table}/rows/batch_id=2/attempt=broken")  # stopped before it was logged
+    assert sorted(r.batch_id for r in read_changes(spark, table).collect()) == [0, 0, 0, 1, 1, 1]
+    sink(spark.range(3), 2)
+    assert read_changes(spark, table).count() == 9
