@@ -10,6 +10,7 @@ spans that overlap across windows the earliest, then longest, stays.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,6 +27,10 @@ SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("
                                 ("learned", pa.bool_())]))
 # The bound of what the driver learns from: texts that hold personal data.
 SAMPLE_TEXTS = 600
+# How often each of them is cut into windows, at other places each time.
+CUTS = 4
+# Digits of the shortest phone number.
+LEAST_DIGITS = 7
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -34,6 +39,14 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
+# Digits grouped as on cards: no group but the last has fewer than four.
+CARD_GROUPS = re.compile(r"[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]+)?")
+# Between the digits of national numbers; "" leaves them as they are.
+MARKS = ("", "", "-", ".", " ")
+PREFIX = re.compile(r"\+[0-9]+[ -]")
+DATE = re.compile(r"(?<![0-9])(?:[12][0-9]{3}([-./ ])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./ ])[0-9]{1,2}\2[12][0-9]{3})(?![0-9])")
+# Nothing tells these from amounts, ids and periods.
+PLAIN = re.compile(r"[0-9]+(?:[.,][0-9]+)?|[0-9]{1,3}(?:[ .,][0-9]{3})+|[12][0-9]{3}-[12][0-9]{3}")
 
 Span = tuple[str, int, int]
 
@@ -67,14 +80,24 @@ def _is_phone(text: str) -> bool:
     return 9 <= len(NOT_DIGIT.sub("", text)) <= 15
 
 
+def _looks_like(kind: str, text: str) -> bool:
+    """Whether invalid digits still have the full format of their kind. Shorter
+    or otherwise grouped numbers don't: they can be national phone numbers."""
+    return kind != "card" or 13 <= len(NOT_DIGIT.sub("", text)) <= 19 and CARD_GROUPS.fullmatch(text) is not None
+
+
 def fixed_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Spans of the fixed formats by kind and start, and look-alikes whose
-    digits are not valid. Runs in time proportional to the text's length."""
+    """Spans of the fixed formats by kind and start, and look-alikes of a full
+    format whose digits are not valid. Runs in time proportional to the text's
+    length."""
     spans = list(_emails(text))
     rejected = []
     for kind, pattern, valid in (("ip", IP, _is_ip), ("card", CARD, _is_card), ("phone", PHONE, _is_phone)):
         for found in pattern.finditer(text):
-            (spans if valid(found[0]) else rejected).append((kind, *found.span()))
+            if valid(found[0]):
+                spans.append((kind, *found.span()))
+            elif _looks_like(kind, found[0]):
+                rejected.append((kind, *found.span()))
     return spans, rejected
 
 
@@ -84,11 +107,36 @@ def window_starts(places: Sequence[int]) -> list[int]:
     return sorted({max(0, p // half - back) * half for p in places for back in (0, 1)})
 
 
+def _ordinary_number(draw: np.random.Generator) -> str:
+    """A date, an amount, a plain number, a range of years or a book number."""
+    year, other, month, day = (int(draw.integers(*b)) for b in ((1900, 2100), (1900, 2100), (1, 13), (1, 29)))
+    number = int(draw.integers(10 ** int(draw.integers(2, 12))))
+    return str(draw.choice([
+        f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{year}-{month:02}-{day:02} {day:02}:{month:02}",
+        f"{number}", f"{number:,}", f"{number / 100:.2f}", f"{number:,}".replace(",", " "), f"({year})", f"{year}-{other}",
+        f"978-{day % 10}-{month + 10}-{number % 10 ** 6:06}-{year % 10}"]))
+
+
+def _variant(kind: str, span: str, draw: np.random.Generator) -> str:
+    """The span, or a form of it that the fixed formats miss."""
+    if kind == "email" and draw.random() < 0.4:
+        name, host = span[:span.index(".", span.index("@"))].split("@")
+        return f"{name.replace('.', '') if draw.random() < 0.6 else name}@{host}"
+    prefix = PREFIX.match(span) if kind == "phone" and draw.random() < 0.6 else None
+    if not prefix:
+        return span
+    national = span[prefix.end():]
+    mark = str(draw.choice(MARKS))
+    return mark.join(re.findall("[0-9]+", national)) if mark else national
+
+
 def training_windows(texts: Sequence[str], seed: int = 0) -> tuple[list[str], np.ndarray]:
     """Windows with tags from texts and the spans of their fixed formats.
 
-    Half of the phone numbers lose the international prefix, so that the
-    tagger learns national ones too.
+    Many phone numbers lose the international prefix, and some e-mail addresses
+    all of their domain but its first part, so that the tagger learns national
+    numbers and addresses in a local network too. Further windows show an
+    ordinary number in the place of personal data.
     """
     windows, tags, draw = [], [], np.random.default_rng(seed)
     for text in texts:
@@ -96,24 +144,32 @@ def training_windows(texts: Sequence[str], seed: int = 0) -> tuple[list[str], np
         for kind, start, end in spans:
             if any(k != kind and s <= start and end <= e for k, s, e in spans):
                 continue  # digits of a longer span
-            left = max(0, start - int(draw.integers(0, WIDTH // 2)))
-            piece, own = text[left:left + WIDTH], np.zeros(WIDTH, np.int64)
+            left = max(0, start - int(draw.integers(0, max(WIDTH // 2, WIDTH - end + start))))
+            piece, own = text[left:left + 2 * WIDTH], np.zeros(2 * WIDTH, np.int64)
             for k, s, e in spans:
-                if s >= left and e <= left + WIDTH and not own[s - left:e - left].any():
+                if s >= left and e <= left + 2 * WIDTH and not own[s - left:e - left].any():
                     own[s - left:e - left] = 2 * KINDS.index(k) + 2
                     own[s - left] -= 1
-            if kind == "phone" and draw.random() < 0.5:
-                cut = re.match(r"\+[0-9]+[ -]", text[start:end])
-                at = start - left
-                if cut and own[at] == 2 * KINDS.index(kind) + 1:
-                    piece = piece[:at] + piece[at + cut.end():]
-                    own = np.concatenate([own[:at], own[at + cut.end():], np.zeros(cut.end(), np.int64)])
-                    own[at] = 2 * KINDS.index(kind) + 1
+            at, size, tag = start - left, end - start, 2 * KINDS.index(kind) + 1
+            if own[at] == tag:
+                variant = _variant(kind, text[start:end], draw)
+                piece = piece[:at] + variant + piece[at + size:]
+                inner, rest = np.full(len(variant) - 1, tag + 1), np.zeros(size - len(variant), np.int64)
+                own = np.concatenate([own[:at + 1], inner, own[at + size:], rest])
+            cut = WIDTH
+            while own[cut] and own[cut] % 2 == 0:  # the window's end is inside a span
+                cut -= 1
+            own[cut:] = 0
+            piece, own = piece[:WIDTH], own[:WIDTH]
             if draw.random() < 0.2:  # as at the end of a text
                 last = int(np.flatnonzero(own).max(initial=0)) + 1
                 piece, own[last:] = piece[:last], 0
             windows.append(piece)
             tags.append(own)
+            before, after = text[left:start], text[end:end + WIDTH]
+            if not any(s < end + WIDTH and e > left and (s, e) != (start, end) for _, s, e in spans):
+                windows.append(f"{before}{_ordinary_number(draw)}{after}"[:WIDTH])
+                tags.append(np.zeros(WIDTH, np.int64))
         for found in SIGN.finditer(text):  # one window without personal data
             left = max(0, found.start() - int(draw.integers(0, WIDTH)))
             if not any(s < left + WIDTH and e > left for _, s, e in spans):
@@ -135,7 +191,7 @@ def fit_tagger(documents: DataFrame, text: str = "text", sample: int = SAMPLE_TE
     rows = documents.where(at > 0).select(F.xxhash64(text).alias("draw"), near.alias("near"))
     drawn = rows.groupBy(F.pmod("draw", F.lit(sample)).alias("bucket")).agg(F.min(F.struct("draw", "near")).alias("first"))
     drawn = drawn.orderBy("bucket").select("first.near")
-    windows, tags = training_windows([row.near for row in drawn.collect()])
+    windows, tags = training_windows([row.near for row in drawn.collect()] * CUTS)
     if not tags.any():
         return None
     tagger = SpanTagger(KINDS)
@@ -143,19 +199,31 @@ def fit_tagger(documents: DataFrame, text: str = "text", sample: int = SAMPLE_TE
     return tagger
 
 
-def _plausible(kind: str, text: str) -> bool:
-    """Whether a learned span can be real. Every valid IP address has the fixed
-    format already."""
+def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with all of the words that it begins and ends in."""
+    while text[start - 1:start].isalnum():
+        start -= 1
+    while text[end:end + 1].isalnum():
+        end += 1
+    return start, end
+
+
+def _plausible(kind: str, text: str, start: int, end: int) -> bool:
+    """Whether a learned span can be real: no part of a longer word or number,
+    no date and no plain number. Every valid IP address has the fixed format already."""
+    span = text[start:end]
+    if text[start - 1:start].isalnum() or text[end:end + 1].isalnum():
+        return False
     if kind == "phone":
-        return 7 <= len(NOT_DIGIT.sub("", text)) <= 15
-    return kind == "email" and "@" in text or kind == "card" and _is_card(text)
+        return LEAST_DIGITS <= len(NOT_DIGIT.sub("", span)) <= 15 and not (DATE.search(span) or PLAIN.fullmatch(span))
+    return kind == "email" and "@" in span[1:-1] and len(span.split()) == 1 or kind == "card" and _is_card(span)
 
 
 def learned_spans(tagger: SpanTagger, texts: Sequence[str], taken: Sequence[list[Span]]) -> list[list[Span]]:
     """Spans the tagger finds in each text outside the `taken` ones.
 
-    Only windows with a digit or an @ outside taken spans are read: without
-    one, there is nothing left to find.
+    Only windows with an @ or the digits of a phone number outside taken spans
+    are read: without them, there is nothing left to find.
     """
     jobs, free = [], []
     for number, (text, spans) in enumerate(zip(texts, taken)):
@@ -164,7 +232,10 @@ def learned_spans(tagger: SpanTagger, texts: Sequence[str], taken: Sequence[list
             open_[start:end] = False
         free.append(open_)
         places = [m.start() for m in SIGN.finditer(text) if not spans or open_[m.start()]]
-        jobs += [(number, start) for start in window_starts(places)]
+        for start in window_starts(places):
+            inside = places[bisect_left(places, start):bisect_left(places, start + WIDTH)]
+            if len(inside) >= LEAST_DIGITS or any(text[p] == "@" for p in inside):
+                jobs.append((number, start))
     found: list[list[Span]] = [[] for _ in texts]
     for first in range(0, len(jobs), 1024):
         part = jobs[first:first + 1024]
@@ -179,7 +250,9 @@ def learned_spans(tagger: SpanTagger, texts: Sequence[str], taken: Sequence[list
                     end += 1
                 kind, span = KINDS[own[start] // 2], (left + int(start), left + int(end))
                 whole = (start > 0 or left == 0) and (end < size or span[1] == len(text))
-                if whole and _plausible(kind, text[slice(*span)]) and free[number][slice(*span)].all():
+                if kind == "email":
+                    span = _whole_words(text, *span)
+                if whole and _plausible(kind, text, *span) and free[number][slice(*span)].all():
                     found[number].append((kind, *span))
     return [_reconciled(spans) for spans in found]
 
@@ -209,7 +282,7 @@ def find_personal_data(documents: DataFrame, tagger: SpanTagger | None, text: st
     whether the tagger found it. Spans of the fixed formats come first, then
     learned ones; both are ordered by kind (email, ip, card, phone) and start.
     Spans of different fixed formats may overlap; learned ones overlap no other
-    span and no look-alike whose digits are invalid. NULL and empty texts have
+    span and no look-alike of a full format whose digits are invalid. NULL and empty texts have
     none. Every row stays; a column named as `spans` is replaced.
     """
     sent = documents.sparkSession.sparkContext.broadcast(tagger)

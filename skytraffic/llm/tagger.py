@@ -14,7 +14,8 @@ WIDTH = 96          # characters in a window
 HIDDEN = 16         # cells per direction
 STEPS = 240
 BATCH = 48
-RATE = 0.02
+RATE = 0.04
+CLIP = 1           # greatest length of a step's gradient
 
 # Letters of each case and digits share a class; other ASCII characters have
 # their own, and non-ASCII ones share the last.
@@ -131,8 +132,9 @@ class SpanTagger:
             chosen = draw.integers(0, len(codes), BATCH)
             loss, slope = self.gradients(codes[chosen], tags[chosen])
             losses.append(loss)
+            norm = np.sqrt(sum((g ** 2).sum() for g in slope.values()))
             for k, g in slope.items():
-                g = np.clip(g, -5, 5)
+                g = g * min(1, CLIP / norm)
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 rate = RATE * (1 - 0.9 * step / steps)

@@ -137,6 +137,24 @@ def test_tagger_learns_spans_and_finds_variants(spark, documents, no_documents):
     assert not pii.find_personal_data(documents, None).where(F.size("pii") > 0).count()
 
 
+def test_variants_are_listed_and_redacted_but_ordinary_numbers_stay(spark):
+    rows = []
+    for i in range(200):
+        known = [f"+1 ({200 + i}) 555-{1000 + 7 * i}", f"user{i}.x@mail{i}.example.com"][i % 2]
+        rows.append((i, f"{invented_text(i, 20)} {known} {invented_text(i + 500, 20)}"))
+    variants = {1000: ("phone", "(269) 555-3296"), 1001: ("phone", "(415) 555-0132"), 1002: ("email", "user12@intranet")}
+    ordinary = ["on 2026-05-04", "for 1,250,000.00", "order 20481377", "from 1990-1995", "12 of 345", "4111 1111 1111 1112", "10.0.0.256"]
+    texts = {i: f"{invented_text(i, 15)} {value} {invented_text(i + 50, 15)}" for i, (_, value) in variants.items()}
+    texts |= {2000 + i: f"{invented_text(i, 15)} {value} {invented_text(i + 50, 15)}" for i, value in enumerate(ordinary)}
+    tagger = pii.fit_tagger(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    documents = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: [(s.kind, r.text[s.start:s.end], s.learned) for s in r.pii]
+             for r in pii.find_personal_data(documents, tagger).collect()}
+    assert found == {i: [(*variants[i], True)] if i in variants else [] for i in texts}
+    redacted = {r.doc_id: r.text for r in pii.redact_personal_data(documents, tagger).collect()}
+    assert redacted == {i: t.replace(variants[i][1], f"[{variants[i][0]}]") if i in variants else t for i, t in texts.items()}
+
+
 def test_gradients_match_differences():
     tagger, tags = SpanTagger(pii.KINDS, seed=1), np.zeros((1, WIDTH), np.int64)
     tags[0, 5:9] = [7, 8, 8, 8]
