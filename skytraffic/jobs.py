@@ -515,6 +515,12 @@ def _landed_files(data_dir) -> str:
     return f"{data_dir.rstrip('/')}/flight_positions.parquet*"
 
 
+def _land_in_order(spark, data_dir, root) -> tuple[str, int]:
+    """The feed landed by ingested_at, for streams that forget old windows: the
+    table's own files can each span any time. Returns folder and files per batch."""
+    return f"{root}/landing", feed.land_in_order(FlightSources(spark, data_dir).flight_positions(), f"{root}/landing")
+
+
 def stream_flight_positions(spark, data_dir):
     """Continuous ingest: the clean table after all landed files."""
     root = run_folder(spark, "stream_flight_positions")
@@ -532,14 +538,16 @@ def stream_active_flights(spark, data_dir):
 def stream_hourly_airline_counts(spark, data_dir):
     """Distinct flights per hour and airline, counted by a stream."""
     root = run_folder(spark, "stream_hourly_airline_counts")
-    feed.run(feed.start_hourly_airline_counts(spark, _landed_files(data_dir), f"{root}/out", f"{root}/checkpoint"))
+    landing, files = _land_in_order(spark, data_dir, root)
+    feed.run(feed.start_hourly_airline_counts(spark, landing, f"{root}/out", f"{root}/checkpoint", files))
     return feed.read_hourly_airline_counts(spark, f"{root}/out")
 
 
 def stream_airborne_by_continent(spark, data_dir):
     """Airborne flights per continent in sliding hours, counted by a stream."""
     root, dim = run_folder(spark, "stream_airborne_by_continent"), Inputs(spark, data_dir).landed_dim()
-    feed.run(feed.start_airborne_by_continent(spark, _landed_files(data_dir), dim, f"{root}/out", f"{root}/checkpoint"))
+    landing, files = _land_in_order(spark, data_dir, root)
+    feed.run(feed.start_airborne_by_continent(spark, landing, dim, f"{root}/out", f"{root}/checkpoint", files))
     return feed.read_airborne_by_continent(spark, f"{root}/out")
 
 

@@ -33,10 +33,31 @@ LATENESS_CUTOFF_S = 2 * 3600
 # a wrong one cannot make other rows late.
 WATERMARK = "6 hours"
 ALL_LANDED = {"availableNow": True}
+# Micro-batches in which a table landed at once is read, at most.
+LANDED_BATCHES = 8
 # A new airframe session starts only after a silence longer than thirty minutes.
 SESSION_SILENCE_S = 30 * 60
 
 
+def land_in_order(rows: DataFrame, landing_dir: str) -> int:
+    """Write feed rows to a new landing folder in the order of ingested_at.
+
+    Each file holds one range of times. Streams read files by their date, so the
+    files are dated in the order of their ranges. Returns files per micro-batch
+    for LANDED_BATCHES of them.
+    """
+    rows.repartitionByRange("ingested_at").write.parquet(landing_dir)
+    context = rows.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    system = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    files = sorted((f for f in system.listStatus(folder) if f.getPath().getName().startswith("part-")),
+                   key=lambda f: f.getPath().getName())
+    newest = max((f.getModificationTime() for f in files), default=0)
+    for age, file in enumerate(reversed(files)):
+        system.setTimes(file.getPath(), newest - 1000 * age, -1)
+    return max(1, -(-len(files) // LANDED_BATCHES))
+
+
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """The landing folder as a stream of feed rows, oldest files first."""
     return (spark.readStream.schema(schemas.FLIGHT_POSITIONS)

@@ -9,6 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from skytraffic import jobs
 from skytraffic.jobs import Inputs
 from skytraffic.plans.sql import reference_sql
 from skytraffic.streaming import feed
@@ -65,6 +66,22 @@ def test_restarted_stream_matches_reference_sql(spark, data_root, landed_files,
         assert alerts.count() == alerts.distinct().count()
 
 
+@pytest.mark.parametrize("name", ["stream_hourly_airline_counts", "stream_airborne_by_continent"])
+def test_files_that_each_span_the_day_lose_no_rows(spark, data_root, name):
+    source, folder = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in os.listdir(source):
+        if table != "flight_positions.parquet":
+            os.symlink(f"{source}/{table}", f"{folder}/{table}")
+    rows = spark.read.parquet(f"{source}/flight_positions.parquet")
+    rows.repartition(5, F.xxhash64("flight_id", "poll_id")).write.parquet(f"{folder}/flight_positions.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files and batches
+    try:
+        got = bag(spark_rows(getattr(jobs, name)(spark, folder)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got == bag(duck(source).execute(reference_sql(name)).fetchall())
+
+
 def test_report_from_the_future_changes_no_other_count(spark, data_root, landed_files):
     rows = spark.read.parquet(f"{landed_files}/*")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
