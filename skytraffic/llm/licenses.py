@@ -8,6 +8,7 @@ notice inside another one of the same or a higher priority is dropped.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ PHRASES = {
 }
 
 # License families: label and the names they go by, as patterns over words in
-# lower case. The first word of a name has to be plain.
+# lower case. The first word of a name has to be plain but for one [choice].
 FAMILIES = {
     "gpl": ["gnu general public licen[cs]e", "gnu gpl", "gpl"],
     "lgpl": ["gnu lesser general public licen[cs]e", "gnu library general public licen[cs]e", "gnu lgpl", "lgpl"],
@@ -76,8 +77,53 @@ WORDINGS = [
 IDENTIFIER = ("spdx license identifier {label}(?: [0-9]+)*(?: or later| only)?", 4)
 STRONGEST = 4
 CONTEXT_WORDS = 24
+
+# Short forms of names that have no word of their own for the version.
+SHORT_FORMS = {
+    "gpl": ["gplv[123](?: [0-9])?(?: or later| only)?", "gpl[23](?: [0-9])?"],
+    "lgpl": ["lgplv[23](?: [0-9])?(?: or later| only)?", "lgpl[23](?: [0-9])?"],
+    "agpl": ["agplv[13](?: [0-9])?(?: or later| only)?", "agpl[13](?: [0-9])?"],
+    "mpl": ["mplv[12](?: [0-9])?", "mpl[12](?: [0-9])?"],
+    "apache": ["apache(?: version| v)? 2(?: 0)?(?: licen[cs]e[d]?)", "apache 2 0", "apache v2(?: 0)?", "apache2 licen[cs]e", "asl 2 0"],
+    "bsd": ["bsd[234](?: clause)?(?: licen[cs]e)"],
+}
+# Sentences by which a license's own text is known, from a word on that is rare
+# enough to look at each of its places.
+SENTENCES = {
+    "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software",
+            "above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"],
+    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted",
+            "redistributions of source code must retain the above copyright notice",
+            "redistributions in binary form must reproduce the above copyright notice",
+            "neither the name of .{1,80} nor the names of its contributors may be used"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+            "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"],
+    "gpl": ["program is free software you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e"],
+    "lgpl": ["library is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public licen[cs]e"],
+    "agpl": ["program is free software you can redistribute it and or modify it under the terms of the gnu affero general public licen[cs]e"],
+    "gfdl": ["permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation licen[cs]e"],
+    "apache": ["file except in compliance with the licen[cs]e",
+               "unless required by applicable law or agreed to in writing software distributed under the licen[cs]e is distributed on an .?as is.? basis"],
+    "mpl": ["source code form is subject to the terms of the mozilla public licen[cs]e"],
+    "epl": ["accompanying materials are made available under the terms of the eclipse public licen[cs]e"],
+    "cddl": ["contents of this file are subject to the terms of the common development and distribution licen[cs]e"],
+    "boost": ["permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"],
+    "zlib": ["software is provided .?as is.? without any express or implied warranty in no event will the authors be held liable",
+             "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"],
+    "unlicense": ["unencumbered software released into the public domain"],
+    "wtfpl": ["everyone is permitted to copy and distribute verbatim or modified copies of this licen[cs]e document"],
+    "postgresql": ["permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"],
+    "ofl": ["font software is licensed under the sil open font licen[cs]e"],
+    "artistic": ["intent of this document is to state the conditions under which a package may be copied"],
+    "cc0": ["person who associated a work with this deed has dedicated the work to the public domain"],
+}
 # Every rule's notice holds one of these.
-KEYWORDS = r"licen[cs]e|\b(?:cc by|cc0|a?gpl|lgpl|gfdl|mpl|eupl|cddl|wtfpl|odbl|cecill|bsd [234]|clause bsd|creative commons)\b"
+KEYWORDS = (r"licen[cs]e|\b(?:cc by|cc0|a?gpl|lgpl|gfdl|mpl|eupl|cddl|wtfpl|odbl|cecill|bsd [234]|clause bsd|creative commons"
+            r"|(?:[al]?gpl|mpl)v?[123]|apache v?2|asl 2|permission (?:is|to use)|redistributions?|above copyright notice"
+            r"|neither the name|altered source versions|software is provided as is|unencumbered software"
+            r"|intent of this document|dedicated the work)\b")
+# The plain first word of a rule, with one choice of characters at most.
+FIRST_WORD = re.compile(r"(\w*)(?:\[(\w+)\])?(\w*)")
 # Text between words: ASCII characters that are neither letters nor digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -94,11 +140,13 @@ def rules_by_first_word() -> dict[str, list[Rule]]:
     found = defaultdict(list)
     for label, names in FAMILIES.items():
         texts = [(wording.format(name=name), priority) for name in names for wording, priority in WORDINGS]
+        texts += [(form, 2) for form in SHORT_FORMS.get(label, [])] + [(words, 3) for words in SENTENCES.get(label, [])]
+        texts += [(f"{grant} (?:the )?(?:terms of (?:the )?)?{form}", 3) for form in SHORT_FORMS.get(label, []) for grant in GRANTS]
         texts.append((IDENTIFIER[0].format(label=label.replace("-", " ")), IDENTIFIER[1]))
         for pattern, priority in texts:
-            first = pattern.split(" ")[0].split("(")[0]
-            for word in [f"{d}" for d in "0234"] if first == "[0234]" else [first]:
-                found[word].append(Rule(label, priority, f"^(?:{pattern})(?= |$)"))
+            before, choice, after = FIRST_WORD.match(pattern).groups()
+            for letter in choice or [""]:
+                found[before + letter + after].append(Rule(label, priority, f"^(?:{pattern})(?= |$)"))
     return dict(found)
 
 

@@ -48,6 +48,25 @@ def test_notices(spark, text, phrases, notices):
     assert [n.label for n in row.notices] == notices
 
 
+def test_license_texts_and_short_forms(spark):
+    notices = [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated", "mit"),
+        ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", "mit"),
+        ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided", "bsd"),
+        ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse", "bsd"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+        ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as", "gpl"),
+        ("you may not use this file except in compliance with the License.", "apache"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        ("This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable", "zlib"),
+        ("under GPLv3 here", "gpl"), ("is LGPLv2.1 code", "lgpl"), ("AGPLv3+", "agpl"), ("Code: Apache 2.0", "apache"),
+        ("released under the Apache 2.0 license", "apache"), ("a copy of all permission slips is hereby granted", None)]
+    rows = spark.createDataFrame([(text,) for text, _ in notices], "text string").coalesce(1)
+    found = {r.text: {n.label for n in r.notices} for r in licenses.find_licenses(rows).collect()}
+    assert found == {text: {label} - {None} for text, label in notices}
+
+
 def test_license_rules_and_odd_documents(documents, no_documents):
     assert sum(map(len, licenses.rules_by_first_word().values())) > 300
     found = licenses.find_licenses(documents).collect()
