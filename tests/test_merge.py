@@ -3,14 +3,17 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from skytraffic import jobs
 from skytraffic.plans.details import latest_details
 from skytraffic.plans.snapshot import CURRENT_ORDER, active_flights
+from skytraffic.plans.sql import reference_sql
 from skytraffic.sources import FlightSources, schemas
 from skytraffic.streaming import merge
 
-from compare import bag, spark_rows
+from compare import bag, duck, spark_rows
 
 
 def _table():
@@ -46,3 +49,14 @@ def test_base_is_rewritten_after_some_merges(spark, data_root, monkeypatch):
     assert len(merge._folders(spark, table)[1]) < 4
     got = merge.read_merged(spark, table, ["flight_id"], ["fetched_at"], ["flight_id", "fetched_at"])
     assert bag(spark_rows(got)) == bag(spark_rows(latest_details(fetched, []).select("flight_id", "fetched_at")))
+
+
+@pytest.mark.parametrize("name, source", [("merge_flight_state", "flight_positions"), ("merge_flight_details", "flight_details")])
+def test_jobs_upsert_all_rows_in_several_batches(spark, data_root, monkeypatch, name, source):
+    folder, sizes, whole = os.path.join(data_root, "odd"), [], merge.merge_batches
+    monkeypatch.setattr(merge, "merge_batches", lambda rows, *rest: (sizes.append(rows.count()), whole(rows, *rest)))
+    got = getattr(jobs, name)(spark, folder)
+    assert sum(sizes) == getattr(FlightSources(spark, folder), source)().count() and sum(map(bool, sizes)) > 1
+    keys = ["flight_id", "fetched_at"] if source == "flight_details" else schemas.POSITION_COLUMNS
+    want = duck(folder).execute(f"select {', '.join(keys)} from ({reference_sql(name)})").fetchall()
+    assert bag(spark_rows(got.select(*keys))) == bag(want)
