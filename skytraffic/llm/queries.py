@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.llm import bpe, contamination, language, licenses, pii, simhash, token_files, warc
-from skytraffic.session import run_folder
+from skytraffic.llm import bpe, contamination, language, licenses, merkle, pii, simhash, token_files, warc
+from skytraffic.session import landed, run_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,3 +106,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), listed(base).alias("base_labels"),
         listed(F.concat(base, labels)).alias("labels"), F.coalesce(strongest, F.lit(0.0)).alias("score"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents, and whether it still fits after the texts of
+    some were put in lower case."""
+    documents = table(spark, data_dir, "documents")
+    others = ["doc_id", "source", "lang", "n_chars"]
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaf = merkle.leaf_digest(*others, "text")
+    checked = F.when(changed, merkle.leaf_digest(*others, lower)).otherwise(leaf)
+    leaves = documents.select("doc_id", "lang", leaf.alias("leaf"), checked.alias("checked"))
+    proven = merkle.add_witnesses(landed(leaves, "leaves"), "leaf", tree="lang", order=["doc_id"])
+    return proven.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"),
+                         merkle.root_of("checked").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
