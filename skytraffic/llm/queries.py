@@ -7,10 +7,11 @@ are condensed to counts and digests, so that runs are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytraffic.llm import bpe, contamination, language, licenses, merkle, pii, simhash, token_files, warc
+from skytraffic.llm import (bpe, contamination, filter_audit, language, licenses, merkle, pii, simhash, token_files,
+                            warc)
 from skytraffic.session import landed, run_folder
 
 
@@ -121,3 +122,42 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     proven = merkle.add_witnesses(landed(leaves, "leaves"), "leaf", tree="lang", order=["doc_id"])
     return proven.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"),
                          merkle.root_of("checked").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def failed_filters(documents: DataFrame) -> DataFrame:
+    """doc_id, source and a digest of the text, with the filters that the text
+    fails as bits: A short, B repetitive, C shouting, D with symbols."""
+    text = F.coalesce("text", F.lit(""))
+    words = F.filter(F.split(text, "[ \\t-\\r]+"), lambda word: word != "")
+    rows = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"), words.alias("words"))
+    n_words, capitals = F.size("words"), F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    fails = [n_words < 50, 100 * F.size(F.array_distinct("words")) < 65 * n_words,
+             100 * capitals > 5 * F.char_length("text"), F.col("text").rlike("[#$%&*|]")]
+    bits = sum((F.when(condition, 1 << i).otherwise(0) for i, condition in enumerate(fails)), F.lit(0))
+    return rows.select("doc_id", "part", F.sha2("text", 256).alias("digest"), bits.alias("failed"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from every source, in each of their 120 orders.
+
+    The fifth, E, removes texts that a document with a smaller id has already.
+    Documents without an id are never smaller. Copies are counted per source
+    before they are compared, so that a group of copies needn't fit in one task.
+    """
+    documents = failed_filters(table(spark, data_dir, "documents"))
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    kinds = ["digest", "part", "failed", "good", "toxic"]
+    counted = documents.join(labels, "doc_id", "left").groupBy(*kinds, "doc_id").agg(F.count("*").alias("n"))
+    copies = counted.groupBy(*kinds).agg(F.sum("n").alias("n"), F.min(F.struct(
+        F.col("doc_id").isNull().alias("unknown"), "doc_id", F.col("n").alias("n"))).alias("first"))
+    place = F.struct("first.unknown", "first.doc_id")
+    is_first = place == F.min(place).over(Window.partitionBy("digest"))
+    firsts = copies.withColumn("firsts", F.when(is_first, F.col("first.n")).otherwise(0))
+    split = firsts.withColumn("at", F.explode(F.array(
+        F.struct(F.col("failed").alias("failed"), F.col("firsts").alias("n")),
+        F.struct(F.col("failed").bitwiseOR(F.lit(16)).alias("failed"), (F.col("n") - F.col("firsts")).alias("n")))))
+    counts = split.select("part", "at.failed", "at.n", *(
+        (F.coalesce(c, F.lit(0)) * F.col("at.n")).alias(c) for c in ("good", "toxic")))
+    return filter_audit.audit_filters(counts, "ABCDE", marked=["good", "toxic"]).withColumnsRenamed(
+        {"lost_good": "good_lost", "lost_toxic": "toxic_lost"})
