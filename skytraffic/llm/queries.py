@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytraffic.llm import (bpe, contamination, filter_audit, language, licenses, merkle, pii, simhash, token_files,
-                            warc)
+from skytraffic.llm import (bpe, contamination, filter_audit, language, licenses, merkle, pii, secret_scan, simhash,
+                            token_files, warc)
 from skytraffic.session import landed, run_folder
 
 
@@ -161,3 +161,19 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce(c, F.lit(0)) * F.col("at.n")).alias(c) for c in ("good", "toxic")))
     return filter_audit.audit_filters(counts, "ABCDE", marked=["good", "toxic"]).withColumnsRenamed(
         {"lost_good": "good_lost", "lost_toxic": "toxic_lost"})
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of secrets of each fixed format in every document, and all spans
+    by their start."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(documents, secret_scan.fit_parts(documents))
+    fixed = F.filter("secrets", lambda s: s["kind"] != "novel")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    place = F.transform("secrets", lambda s: F.struct(
+        s["start"], F.array_position(F.array(*map(F.lit, secret_scan.KINDS)), s["kind"]), s["kind"].alias("kind"), s["end"].alias("end")))
+    return found.select("doc_id", *map(number, secret_scan.KINDS), F.sha2(_listed(fixed), 256).alias("base_sha256"),
+                        _listed(F.array_sort(place)).alias("spans"))
