@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.plans import (approx, connections, details, encounters, enrich, holding, landing_time, model,
+from skytraffic.plans import (approx, connections, delays, details, encounters, enrich, holding, landing_time, model,
                               nearest, network, polls, quality, reference, report, resample, routes, snapshot,
                               tracks, traffic)
 from skytraffic.session import checkpoint_root, landed, run_folder
@@ -464,6 +464,16 @@ def one_stop_connections(spark, data_dir):
     return connections.one_stop_connections(connections.scheduled_legs(latest))
 
 
+def earliest_arrivals(spark, data_dir):
+    """Soonest scheduled arrival at every airport from the busiest one."""
+    latest = _details(spark, data_dir, "origin_iata", "destination_iata", "scheduled_departure", "scheduled_arrival")
+    return connections.earliest_arrivals(connections.scheduled_legs(latest))
+
+
+def delay_chains(spark, data_dir):
+    return delays.delay_chains(_details(spark, data_dir, "registration", "scheduled_departure", "real_departure"))
+
+
 def manufacturer_from_details(spark, data_dir):
     return details.manufacturer_from_details(_details(spark, data_dir, "aircraft_model", "aircraft_code"))
 

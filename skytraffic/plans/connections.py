@@ -1,4 +1,4 @@
-"""Journeys with one change of aircraft, from the timetable of fetched details."""
+"""Journeys with changes of aircraft, from the timetable of fetched details."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytraffic.functions.codes import present
+from skytraffic.session import landed
 
 # Least and greatest time between arrival and the next departure.
 MIN_CHANGE_S = 45 * 60
 MAX_CHANGE_S = 6 * 3600
+# Further legs that are tried between two looks at whether any arrival improved.
+LEGS_PER_CHECK = 4
 
 
 def scheduled_legs(latest: DataFrame) -> DataFrame:
@@ -46,3 +49,37 @@ def one_stop_connections(legs: DataFrame, min_change_s: int = MIN_CHANGE_S, max_
         "origin_iata", "destination_iata", "best.via_iata", "best.first_flight_id", "best.second_flight_id",
         F.timestamp_micros("best.departs").alias("departs_at"), F.timestamp_micros("best.ends").alias("arrives_at"),
         "n_connections")
+
+
+def earliest_arrivals(legs: DataFrame, min_change_s: int = MIN_CHANGE_S) -> DataFrame:
+    """The soonest arrival at every airport from the one with the most legs,
+    with any number of changes and any wait.
+
+    Who arrives first can take every later leg too, so an airport needs only its
+    earliest arrival, and a step offers all legs that leave after it. The steps end
+    when no arrival improves. Only one row per airport is carried between them;
+    the legs are written once and never shuffled if Spark can send them that table.
+    """
+    legs = landed(legs, "timetable")
+    least = min_change_s * 1_000_000
+    hub = legs.groupBy("origin_iata").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "origin_iata").limit(1)
+    # The hub itself can be left at any time, as if one had been there forever.
+    start = landed(hub.select(F.col("origin_iata").alias("iata"), F.lit(True).alias("is_hub"), F.struct(
+        F.lit(None).cast("bigint").alias("arrives"), F.lit("").alias("flight_id"), F.lit("").alias("via_iata"),
+        F.lit(None).cast("bigint").alias("departs")).alias("leg")), "hub")
+    reached, before = start, None
+    while True:
+        state = reached.agg(F.count("*"), F.sum(F.col("leg.arrives").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+        for _ in range(LEGS_PER_CHECK):
+            left = reached.select(F.col("iata").alias("origin_iata"), (F.col("leg.arrives") + least).alias("ready"))
+            taken = legs.join(left, "origin_iata").where(F.col("ready").isNull() | (F.col("departs") >= F.col("ready")))
+            leg = F.struct("arrives", "flight_id", F.col("origin_iata").alias("via_iata"), "departs")
+            found = taken.groupBy(F.col("destination_iata").alias("iata")).agg(F.min(leg).alias("leg"))
+            reached = start.unionByName(found.join(start, "iata", "left_anti").withColumn("is_hub", F.lit(False)))
+        reached = landed(reached, "arrivals")
+    return reached.where("not is_hub").select(
+        "iata", F.timestamp_micros("leg.arrives").alias("arrives_at"), "leg.flight_id", "leg.via_iata",
+        F.timestamp_micros("leg.departs").alias("departs_at"))
