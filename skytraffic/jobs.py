@@ -15,7 +15,7 @@ from skytraffic.plans import (approx, connections, delays, details, encounters,
                               tracks, traffic)
 from skytraffic.session import checkpoint_root, landed, run_folder
 from skytraffic.sources import FlightSources, schemas
-from skytraffic.streaming import feed, ingest, merge
+from skytraffic.streaming import events, feed, ingest, merge
 
 # Columns of the snapshot that the traffic analyses read.
 TRAFFIC_COLUMNS = ("flight_id", "callsign", "airline_icao", "aircraft_code", "icao_24bit",
@@ -538,12 +538,6 @@ def _landed_files(data_dir) -> str:
     return f"{data_dir.rstrip('/')}/flight_positions.parquet*"
 
 
-def _land_in_order(spark, data_dir, root) -> tuple[str, int]:
-    """The feed landed by ingested_at, for streams that forget old windows: the
-    table's own files can each span any time. Returns folder and files per batch."""
-    return f"{root}/landing", feed.land_in_order(FlightSources(spark, data_dir).flight_positions(), f"{root}/landing")
-
-
 def stream_flight_positions(spark, data_dir):
     """Continuous ingest: the clean table after all landed files."""
     root = run_folder(spark, "stream_flight_positions")
@@ -558,22 +552,38 @@ def stream_active_flights(spark, data_dir):
     return feed.read_active_flights(spark, f"{root}/state")
 
 
+# The next three forget old windows and flights, so they get the feed in the
+# order in which it was ingested: the table's own files can each span any time.
+
 def stream_hourly_airline_counts(spark, data_dir):
     """Distinct flights per hour and airline, counted by a stream."""
     root = run_folder(spark, "stream_hourly_airline_counts")
-    landing, files = _land_in_order(spark, data_dir, root)
-    feed.run(feed.start_hourly_airline_counts(spark, landing, f"{root}/out", f"{root}/checkpoint", files))
+    feed.consume_in_order(FlightSources(spark, data_dir).flight_positions(), f"{root}/landing",
+                          lambda: feed.start_hourly_airline_counts(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", None))
     return feed.read_hourly_airline_counts(spark, f"{root}/out")
 
 
 def stream_airborne_by_continent(spark, data_dir):
     """Airborne flights per continent in sliding hours, counted by a stream."""
     root, dim = run_folder(spark, "stream_airborne_by_continent"), Inputs(spark, data_dir).landed_dim()
-    landing, files = _land_in_order(spark, data_dir, root)
-    feed.run(feed.start_airborne_by_continent(spark, landing, dim, f"{root}/out", f"{root}/checkpoint", files))
+    feed.consume_in_order(FlightSources(spark, data_dir).flight_positions(), f"{root}/landing",
+                          lambda: feed.start_airborne_by_continent(spark, f"{root}/landing", dim, f"{root}/out", f"{root}/checkpoint", None))
     return feed.read_airborne_by_continent(spark, f"{root}/out")
 
 
+def live_takeoffs_landings(spark, data_dir):
+    """Take-offs and landings as the stream emits them while the feed arrives."""
+    root, positions = run_folder(spark, "live_takeoffs_landings"), FlightSources(spark, data_dir).flight_positions()
+
+    def start():
+        return events.start_events(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", None)
+
+    feed.consume_in_order(positions, f"{root}/landing", start)
+    events.end_feed(positions, f"{root}/landing")
+    feed.run(start())
+    return events.read_events(spark, f"{root}/out")
+
+
 def stream_emergency_alerts(spark, data_dir):
     """One alert per flight and emergency code."""
     root = run_folder(spark, "stream_emergency_alerts")

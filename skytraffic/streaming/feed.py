@@ -10,6 +10,8 @@ has consumed all landed files; pass another ``trigger``, such as
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,36 +35,19 @@ LATENESS_CUTOFF_S = 2 * 3600
 # a wrong one cannot make other rows late.
 WATERMARK = "6 hours"
 ALL_LANDED = {"availableNow": True}
-# Micro-batches in which a table landed at once is read, at most.
-LANDED_BATCHES = 8
+# Span of ingested_at that lands at once when a whole table is fed to a stream.
+LANDING_SPAN_S = 12 * 3600
 # A new airframe session starts only after a silence longer than thirty minutes.
 SESSION_SILENCE_S = 30 * 60
 
 
-def land_in_order(rows: DataFrame, landing_dir: str) -> int:
-    """Write feed rows to a new landing folder in the order of ingested_at.
-
-    Each file holds one range of times. Streams read files by their date, so the
-    files are dated in the order of their ranges. Returns files per micro-batch
-    for LANDED_BATCHES of them.
-    """
-    rows.repartitionByRange("ingested_at").write.parquet(landing_dir)
-    context = rows.sparkSession.sparkContext
-    folder = context._jvm.org.apache.hadoop.fs.Path(landing_dir)
-    system = folder.getFileSystem(context._jsc.hadoopConfiguration())
-    files = sorted((f for f in system.listStatus(folder) if f.getPath().getName().startswith("part-")),
-                   key=lambda f: f.getPath().getName())
-    newest = max((f.getModificationTime() for f in files), default=0)
-    for age, file in enumerate(reversed(files)):
-        system.setTimes(file.getPath(), newest - 1000 * age, -1)
-    return max(1, -(-len(files) // LANDED_BATCHES))
-
-
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of feed rows, oldest files first."""
-    return (spark.readStream.schema(schemas.FLIGHT_POSITIONS)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir))
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The landing folder as a stream of feed rows, oldest files first; None
+    reads all that has landed in one micro-batch."""
+    stream = spark.readStream.schema(schemas.FLIGHT_POSITIONS)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(landing_dir)
 
 
 def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
@@ -72,7 +57,24 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise query.exception()
 
 
-def _within_cutoff(rows: DataFrame) -> DataFrame:
+def consume_in_order(rows: DataFrame, landing_dir: str, start: Callable[[], StreamingQuery],
+                     span_s: int = LANDING_SPAN_S) -> None:
+    """Feed a table to a stream in the order of ingested_at.
+
+    The rows of one span of time land, the stream consumes them and stops, and
+    then the next span lands. The order doesn't depend on names or dates of
+    files, and every span is one restart of the stream. `start` starts it on the
+    landing folder, to read all that has landed in one micro-batch.
+    """
+    span = F.floor(F.unix_seconds("ingested_at") / span_s)
+    spans = [row.span for row in rows.select(span.alias("span")).distinct().orderBy("span").collect()]
+    for low in spans or [0]:
+        first, after = (F.timestamp_seconds(F.lit((low + i) * span_s)) for i in (0, 1))
+        rows.where((F.col("ingested_at") >= first) & (F.col("ingested_at") < after)).write.mode("append").parquet(landing_dir)
+        run(start())
+
+
+def within_cutoff(rows: DataFrame) -> DataFrame:
     return rows.where(exact_seconds_between("ingested_at", "reported_at") <= LATENESS_CUTOFF_S)
 
 
@@ -93,7 +95,7 @@ class _IngestBatch:
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, clean_dir: str, quarantine_dir: str,
-                 checkpoint_dir: str, files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                 checkpoint_dir: str, files_per_trigger: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Continuously land valid observations and quarantine invalid ones."""
     rows = feed_stream(spark, landing_dir, files_per_trigger)
     return (rows.writeStream.foreachBatch(_IngestBatch(clean_dir, quarantine_dir))
@@ -110,7 +112,7 @@ def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
 # --- current state of every flight -------------------------------------------------------
 
 def start_active_flights(spark: SparkSession, landing_dir: str, state_dir: str,
-                         checkpoint_dir: str, files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                         checkpoint_dir: str, files_per_trigger: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Keyed state per flight: its row with the greatest (reported_at,
     ingested_at, poll_id); the flights a micro-batch updates are upserted into
     the current-state table as that batch's folder.
@@ -149,9 +151,9 @@ def _start_distinct_counts(rows: DataFrame, keys: list[str], out_dir: str, check
 
 
 def start_hourly_airline_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                                files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                                files_per_trigger: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Distinct flights per tumbling UTC hour of report time and airline."""
-    rows = _within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(known("airline_icao"))
+    rows = within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(known("airline_icao"))
     keyed = rows.withWatermark("ingested_at", WATERMARK).select(
         F.window("reported_at", "1 hour")["start"].alias("window_start"), "airline_icao", "flight_id", "ingested_at")
     return _start_distinct_counts(keyed, ["window_start", "airline_icao"], out_dir, checkpoint_dir, trigger)
@@ -162,12 +164,12 @@ def read_hourly_airline_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_airborne_by_continent(spark: SparkSession, landing_dir: str, dim: DataFrame, out_dir: str,
-                                checkpoint_dir: str, files_per_trigger: int = 1, trigger: dict | None = None,
+                                checkpoint_dir: str, files_per_trigger: int | None = 1, trigger: dict | None = None,
                                 continents=REPORTED_CONTINENTS) -> StreamingQuery:
     """Distinct airborne flights per origin continent over one-hour windows
     sliding every fifteen minutes; the stream is joined to the static
     airport dimension."""
-    rows = _within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(
+    rows = within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(
         (F.col("on_ground") == 0) & known("origin_airport_iata"))
     origin = dim.where(reported("continent", continents)).select(
         F.col("iata").alias("origin_airport_iata"), "continent").distinct()
@@ -198,7 +200,7 @@ class _AlertBatch:
 
 
 def start_emergency_alerts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           files_per_trigger: int = 1, trigger: dict | None = None,
+                           files_per_trigger: int | None = 1, trigger: dict | None = None,
                            codes=EMERGENCY_SQUAWKS) -> StreamingQuery:
     """Per (flight, emergency code): the earliest report and its poll, written
     once, in the batch that first sees the pair."""
@@ -234,10 +236,10 @@ class _SessionBatch:
 
 
 def start_aircraft_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                            files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                            files_per_trigger: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Activity sessions per airframe, from rows within the lateness cut-off
     that have a usable airframe address."""
-    rows = _within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(present("icao_24bit"))
+    rows = within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(present("icao_24bit"))
     kept = rows.select("icao_24bit", "flight_id", "reported_at")
     return (kept.writeStream.foreachBatch(_SessionBatch(out_dir))
             .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or ALL_LANDED)).start())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skytraffic import jobs
 from skytraffic.jobs import Inputs
 from skytraffic.plans.sql import reference_sql
-from skytraffic.streaming import feed
+from skytraffic.streaming import events, feed
 from skytraffic.streaming.changelog import ChangeLogSink, read_changes
 
 from compare import bag, duck, spark_rows
@@ -66,7 +66,7 @@ def test_restarted_stream_matches_reference_sql(spark, data_root, landed_files,
         assert alerts.count() == alerts.distinct().count()
 
 
-@pytest.mark.parametrize("name", ["stream_hourly_airline_counts", "stream_airborne_by_continent"])
+@pytest.mark.parametrize("name", ["stream_hourly_airline_counts", "stream_airborne_by_continent", "live_takeoffs_landings"])
 def test_files_that_each_span_the_day_lose_no_rows(spark, data_root, name):
     source, folder = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for table in os.listdir(source):
@@ -74,12 +74,28 @@ def test_files_that_each_span_the_day_lose_no_rows(spark, data_root, name):
             os.symlink(f"{source}/{table}", f"{folder}/{table}")
     rows = spark.read.parquet(f"{source}/flight_positions.parquet")
     rows.repartition(5, F.xxhash64("flight_id", "poll_id")).write.parquet(f"{folder}/flight_positions.parquet")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files and batches
-    try:
-        got = bag(spark_rows(getattr(jobs, name)(spark, folder)))
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert got == bag(duck(source).execute(reference_sql(name)).fetchall())
+    for part in os.listdir(f"{folder}/flight_positions.parquet"):
+        os.utime(f"{folder}/flight_positions.parquet/{part}", (1e9, 1e9))
+    assert bag(spark_rows(getattr(jobs, name)(spark, folder))) == bag(duck(source).execute(reference_sql(name)).fetchall())
+
+
+def test_events_come_early_and_once(spark, data_root, landed_files):
+    root, emitted = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    os.makedirs(f"{root}/landing")
+
+    def consume():
+        feed.run(events.start_events(spark, f"{root}/landing/*", f"{root}/out", f"{root}/checkpoint", None))
+        emitted.append(bag(spark_rows(events.read_events(spark, f"{root}/out"))))
+
+    for part in "0123":
+        os.symlink(f"{landed_files}/{part}", f"{root}/landing/{part}")
+        consume()
+    events.end_feed(spark.read.parquet(f"{landed_files}/*"), f"{root}/landing/end")
+    consume()
+    consume()  # nothing new
+    assert all(not before - after for before, after in zip(emitted, emitted[1:]))
+    assert 0 < emitted[1].total() < emitted[4].total() == len(emitted[4])
+    assert emitted[5] == bag(duck(os.path.join(data_root, "odd")).execute(reference_sql("live_takeoffs_landings")).fetchall())
 
 
 def test_report_from_the_future_changes_no_other_count(spark, data_root, landed_files):
