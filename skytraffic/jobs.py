@@ -29,8 +29,6 @@ DESTINATION = ("destination_airport_iata",)
 ROUTE = (ORIGIN, *DESTINATION)
 AIRLINE = ("airline_icao",)
 MODEL = ("aircraft_code",)
-# Batches in which a whole table is merged into a state table.
-MERGE_BATCHES = 4
 
 
 class Inputs:
@@ -502,31 +500,21 @@ def ingest_flight_positions(spark, data_dir):
                                    f"{root}/clean", f"{root}/quarantine")
 
 
-def _merge_by_range(rows: DataFrame, table: str, order, by) -> None:
-    """Upsert all rows by flight in MERGE_BATCHES batches, one per range of the
-    number `by`; rows without it go into the first."""
-    low, high = (F.lit(bound).cast("bigint") for bound in rows.agg(F.min(by), F.max(by)).first())
-    number = F.coalesce(F.floor((by - low) * MERGE_BATCHES / (high - low + 1)), F.lit(0))
-    for batch in range(MERGE_BATCHES):
-        merge.merge_batches(rows.where(number == batch), table, ["flight_id"], order)
-
-
-def merge_flight_state(spark, data_dir):
-    """Upsert all observations into the flight state table, some polls at a
-    time, and read it."""
-    table = run_folder(spark, "flight_state")
+def merge_flight_state(spark, data_dir, table=None):
+    """Upsert all observations into the flight state table, some hours at a
+    time, and read it. Pass the folder of an existing table to go on with it."""
+    table = table or run_folder(spark, "flight_state")
     positions = FlightSources(spark, data_dir).flight_positions()
-    _merge_by_range(positions, table, snapshot.CURRENT_ORDER, F.col("poll_id"))
-    return merge.read_merged(spark, table, ["flight_id"], snapshot.CURRENT_ORDER,
-                             schemas.POSITION_COLUMNS)
+    merge.merge_table(positions, table, ["flight_id"], snapshot.CURRENT_ORDER, time="ingested_at")
+    return merge.read_merged(spark, table).select(*schemas.POSITION_COLUMNS)
 
 
-def merge_flight_details(spark, data_dir):
+def merge_flight_details(spark, data_dir, table=None):
     """Upsert all fetched details into the latest-details table, some hours at a
-    time, and read it."""
-    table = run_folder(spark, "flight_details_state")
-    _merge_by_range(FlightSources(spark, data_dir).flight_details(), table, ["fetched_at"], F.unix_micros("fetched_at"))
-    return merge.read_merged(spark, table, ["flight_id"], ["fetched_at"], schemas.DETAIL_COLUMNS)
+    time, and read it. Pass the folder of an existing table to go on with it."""
+    table = table or run_folder(spark, "flight_details_state")
+    merge.merge_table(FlightSources(spark, data_dir).flight_details(), table, ["flight_id"], ["fetched_at"], time="fetched_at")
+    return merge.read_merged(spark, table).select(*schemas.DETAIL_COLUMNS)
 
 
 # --- streams ---------------------------------------------------------------------------------

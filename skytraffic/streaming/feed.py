@@ -20,6 +20,7 @@ from skytraffic.functions.codes import EMERGENCY_SQUAWKS, known, present
 from skytraffic.functions.timeutil import exact_seconds_between
 from skytraffic.operators.latest import latest_per_key
 from skytraffic.operators.sequence import hour_bucket, with_latest_mark, with_previous
+from skytraffic.operators.spans import time_spans
 from skytraffic.plans.reference import REPORTED_CONTINENTS, reported
 from skytraffic.plans.snapshot import CURRENT_ORDER
 from skytraffic.sources import schemas
@@ -66,11 +67,8 @@ def consume_in_order(rows: DataFrame, landing_dir: str, start: Callable[[], Stre
     files, and every span is one restart of the stream. `start` starts it on the
     landing folder, to read all that has landed in one micro-batch.
     """
-    span = F.floor(F.unix_seconds("ingested_at") / span_s)
-    spans = [row.span for row in rows.select(span.alias("span")).distinct().orderBy("span").collect()]
-    for low in spans or [0]:
-        first, after = (F.timestamp_seconds(F.lit((low + i) * span_s)) for i in (0, 1))
-        rows.where((F.col("ingested_at") >= first) & (F.col("ingested_at") < after)).write.mode("append").parquet(landing_dir)
+    for _, within in time_spans(rows, "ingested_at", span_s):
+        rows.where(within).write.mode("append").parquet(landing_dir)
         run(start())
 
 

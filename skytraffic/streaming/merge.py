@@ -1,11 +1,9 @@
 """Upserting batches of observations into a table keyed by flight.
 
-The table is a base with one row per key plus the changes of recent merges. A
-merge adds only the rows that are greater than the stored row of their key, so
-batches can arrive in any order, late rows of an earlier batch still count, and
-a replayed batch changes nothing. Every few merges the base is rewritten. A log
-names the folders that make up the table; a merge that stopped half-way isn't
-in it and is simply done again.
+Each merge unites the table with one batch, keeps the greatest row per key and
+writes the result to a new folder, which then is the table. A log names the
+batches that the table holds and its folder. A merge that stopped half-way isn't
+in the log and is done again; a batch that is in the log is skipped.
 """
 
 from __future__ import annotations
@@ -17,48 +15,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytraffic.operators.latest import latest_per_key
+from skytraffic.operators.spans import time_spans
 from skytraffic.streaming.changelog import add_folder, read_log
 
-LOG = "version int, folder string, is_base boolean"
-# Folders of changes that a reader combines with the base at most.
-MERGES_PER_BASE = 8
+LOG = "version int, batch string, folder string"
+# Span of time that makes up one batch when a whole table is merged.
+BATCH_SPAN_S = 6 * 3600
 
 
-def _folders(spark: SparkSession, table_dir: str) -> tuple[int, list[str]]:
-    """The last version, and the folders of the base and the changes since."""
-    entries = read_log(spark, table_dir, LOG)
-    if not entries:
-        return 0, []
-    base = max((i for i, entry in enumerate(entries) if entry.is_base), default=0)
-    return entries[-1].version, [f"{table_dir}/{entry.folder}" for entry in entries[base:]]
-
-
-def _add(rows: DataFrame, table_dir: str, version: int, is_base: bool) -> None:
-    folder = f"version-{version}-{uuid.uuid4().hex}"
-    add_folder(rows, table_dir, folder, LOG, (version, folder, is_base))
+def merge_batch(rows: DataFrame, table_dir: str, batch: str, key: Sequence[str], order: Sequence[str]) -> None:
+    """Upsert one batch: per key, a row that is greater by ``order`` replaces
+    the stored one; on a tie the stored row stays. Batches can come in any order."""
+    done = read_log(rows.sparkSession, table_dir, LOG)
+    if batch in {entry.batch for entry in done}:
+        return
+    merged = rows.withColumn("__stored", F.lit(False))
+    if done:
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{table_dir}/{done[-1].folder}")
+        merged = merged.unionByName(stored.withColumn("__stored", F.lit(True)))
+    folder = f"state-{uuid.uuid4().hex}"
+    add_folder(latest_per_key(merged, key, [*order, "__stored"]).select(*rows.columns), table_dir, folder, LOG,
+               (len(done) + 1, batch, folder))
 
 
-def merge_batches(batches: DataFrame, table_dir: str, key: Sequence[str], order: Sequence[str]) -> None:
-    """Upsert rows: per key, the greatest by ``order`` replaces the stored row
-    if it is greater than it; on a tie the stored row stays."""
-    spark = batches.sparkSession
-    version, folders = _folders(spark, table_dir)
-    newest = latest_per_key(batches, key, order)
-    if not folders:
-        _add(newest, table_dir, 1, True)
-        return
-    stored = read_merged(spark, table_dir, key, order, [*key, *order]).select(
-        *(F.col(k).alias(f"__{k}") for k in key), F.struct(*order).alias("__stored"))
-    same = [newest[k].eqNullSafe(stored[f"__{k}"]) for k in key]
-    changed = newest.join(stored, same, "left").where(
-        F.col("__stored").isNull() | (F.struct(*order) > F.col("__stored"))).select(*newest.columns)
-    _add(changed, table_dir, version + 1, False)
-    if len(folders) >= MERGES_PER_BASE:
-        _add(read_merged(spark, table_dir, key, order, newest.columns), table_dir, version + 2, True)
+def merge_table(rows: DataFrame, table_dir: str, key: Sequence[str], order: Sequence[str], time: str) -> None:
+    """Upsert a whole table, one span of ``time`` after the other. Called again
+    after a stop, or when later rows have landed, it goes on with the next span."""
+    for span, within in time_spans(rows, time, BATCH_SPAN_S):
+        merge_batch(rows.where(within), table_dir, f"{time}-{span}", key, order)
 
 
-def read_merged(spark: SparkSession, table_dir: str, key: Sequence[str], order: Sequence[str],
-                columns: Sequence[str]) -> DataFrame:
-    """The current state: one row per key, its greatest merged one."""
-    _, folders = _folders(spark, table_dir)
-    return latest_per_key(spark.read.parquet(*folders).select(*columns), list(key), list(order))
+def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current state: one row per key."""
+    return spark.read.parquet(f"{table_dir}/{read_log(spark, table_dir, LOG)[-1].folder}")

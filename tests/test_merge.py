@@ -1,4 +1,4 @@
-"""Merging batches into a current-state table: any order, late rows, replays."""
+"""Merging batches into a current-state table: any order, stops, replays."""
 
 import os
 import tempfile
@@ -7,56 +7,52 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytraffic import jobs
-from skytraffic.plans.details import latest_details
+from skytraffic.operators.spans import time_spans
 from skytraffic.plans.snapshot import CURRENT_ORDER, active_flights
-from skytraffic.plans.sql import reference_sql
 from skytraffic.sources import FlightSources, schemas
 from skytraffic.streaming import merge
+from skytraffic.streaming.changelog import read_log
 
-from compare import bag, duck, spark_rows
+from compare import bag, spark_rows
 
 
 def _table():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
 
 
-def _read(spark, table):
-    return bag(spark_rows(merge.read_merged(spark, table, ["flight_id"], CURRENT_ORDER, schemas.POSITION_COLUMNS)))
-
-
-def test_two_arrivals_that_split_every_poll(spark, data_root):
+def test_batches_in_any_order(spark, data_root):
     positions = FlightSources(spark, os.path.join(data_root, "odd")).flight_positions()
     want = bag(spark_rows(active_flights(positions).select(*schemas.POSITION_COLUMNS)))
-    first = F.crc32(F.concat_ws("|", "flight_id", "poll_id", "ingested_at")) % 2 == 0
-    table = _table()
-    merge.merge_batches(positions.where(first), table, ["flight_id"], CURRENT_ORDER)
-    merge.merge_batches(positions.where(~first), table, ["flight_id"], CURRENT_ORDER)
-    assert _read(spark, table) == want
-
-    # A replay, and rows that only tie with the stored ones, change nothing.
-    merge.merge_batches(positions, table, ["flight_id"], CURRENT_ORDER)
-    merge.merge_batches(positions.withColumn("latitude", F.lit(0.0)), table, ["flight_id"], CURRENT_ORDER)
-    assert _read(spark, table) == want
-
-
-def test_base_is_rewritten_after_some_merges(spark, data_root, monkeypatch):
-    monkeypatch.setattr(merge, "MERGES_PER_BASE", 2)
-    fetched = FlightSources(spark, os.path.join(data_root, "odd")).flight_details()
+    part = F.crc32(F.concat_ws("|", "flight_id", "poll_id", "ingested_at")) % 3
     table = _table()
-    for part in (2, 0, 3, 1):
-        merge.merge_batches(fetched.where(F.crc32(F.col("fetched_at").cast("string")) % 4 == part), table,
-                            ["flight_id"], ["fetched_at"])
-    assert len(merge._folders(spark, table)[1]) < 4
-    got = merge.read_merged(spark, table, ["flight_id"], ["fetched_at"], ["flight_id", "fetched_at"])
-    assert bag(spark_rows(got)) == bag(spark_rows(latest_details(fetched, []).select("flight_id", "fetched_at")))
-
-
-@pytest.mark.parametrize("name, source", [("merge_flight_state", "flight_positions"), ("merge_flight_details", "flight_details")])
-def test_jobs_upsert_all_rows_in_several_batches(spark, data_root, monkeypatch, name, source):
-    folder, sizes, whole = os.path.join(data_root, "odd"), [], merge.merge_batches
-    monkeypatch.setattr(merge, "merge_batches", lambda rows, *rest: (sizes.append(rows.count()), whole(rows, *rest)))
-    got = getattr(jobs, name)(spark, folder)
-    assert sum(sizes) == getattr(FlightSources(spark, folder), source)().count() and sum(map(bool, sizes)) > 1
-    keys = ["flight_id", "fetched_at"] if source == "flight_details" else schemas.POSITION_COLUMNS
-    want = duck(folder).execute(f"select {', '.join(keys)} from ({reference_sql(name)})").fetchall()
-    assert bag(spark_rows(got.select(*keys))) == bag(want)
+    for batch in (2, 0, 1):
+        merge.merge_batch(positions.where(part == batch), table, str(batch), ["flight_id"], CURRENT_ORDER)
+    # A replay is skipped; rows that only tie with the stored ones change nothing.
+    merge.merge_batch(positions.where("false"), table, "0", ["flight_id"], CURRENT_ORDER)
+    merge.merge_batch(positions.withColumn("latitude", F.lit(0.0)), table, "3", ["flight_id"], CURRENT_ORDER)
+    assert bag(spark_rows(merge.read_merged(spark, table).select(*schemas.POSITION_COLUMNS))) == want
+    assert [entry.batch for entry in read_log(spark, table, merge.LOG)] == ["2", "0", "1", "3"]
+
+
+@pytest.mark.parametrize("job, source, time", [(jobs.merge_flight_state, "flight_positions", "ingested_at"),
+                                               (jobs.merge_flight_details, "flight_details", "fetched_at")])
+def test_stopped_merge_goes_on_with_the_next_batch(spark, data_root, monkeypatch, job, source, time):
+    folder, table, merged = os.path.join(data_root, "odd"), _table(), []
+    want = bag(spark_rows(job(spark, folder)))
+    whole = merge.add_folder
+
+    def stop_at_third(*arguments):
+        if len(merged) == 2:
+            arguments[0].limit(5).write.parquet(f"{table}/{arguments[2]}")  # stops before the log is written
+            raise InterruptedError
+        merged.append(arguments[-1][1])
+        whole(*arguments)
+
+    monkeypatch.setattr(merge, "add_folder", stop_at_third)
+    with pytest.raises(InterruptedError):
+        job(spark, folder, table)
+    monkeypatch.setattr(merge, "add_folder", lambda *arguments: (merged.append(arguments[-1][1]), whole(*arguments)))
+    for _ in range(2):  # the second run finds nothing left to merge
+        assert bag(spark_rows(job(spark, folder, table))) == want
+    spans = [f"{time}-{span}" for span, _ in time_spans(getattr(FlightSources(spark, folder), source)(), time, merge.BATCH_SPAN_S)]
+    assert merged == spans and len(spans) > 2
