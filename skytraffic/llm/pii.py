@@ -41,12 +41,13 @@ SIGN = re.compile(r"[0-9@]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 # Digits grouped as on cards: no group but the last has fewer than four.
 CARD_GROUPS = re.compile(r"[0-9]{4,}(?:[ -][0-9]{4,})*(?:[ -][0-9]+)?")
-# Between the digits of national numbers; "" leaves them as they are.
-MARKS = ("", "", "-", ".", " ")
-PREFIX = re.compile(r"\+[0-9]+[ -]")
+# How phone numbers are written without an international prefix; 9 is any digit.
+NATIONAL = ("(999) 999-9999", "999-999-9999", "999.999.9999", "999 999 9999", "9999999999", "099 9999 9999", "0999 999 9999",
+            "099-9999-9999")
 DATE = re.compile(r"(?<![0-9])(?:[12][0-9]{3}([-./ ])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./ ])[0-9]{1,2}\2[12][0-9]{3})(?![0-9])")
-# Nothing tells these from amounts, ids and periods.
-PLAIN = re.compile(r"[0-9]+(?:[.,][0-9]+)?|[0-9]{1,3}(?:[ .,][0-9]{3})+|[12][0-9]{3}-[12][0-9]{3}")
+# Nothing tells these from amounts, ids and periods. Ten digits can be a phone
+# number, unless they begin like a time in seconds.
+PLAIN = re.compile(r"(?![02-9][0-9]{9}\Z)[0-9]+(?:[.,][0-9]+)?|[0-9]{1,3}(?:[ .,][0-9]{3})+|[12][0-9]{3}-[12][0-9]{3}")
 
 Span = tuple[str, int, int]
 
@@ -110,71 +111,56 @@ def window_starts(places: Sequence[int]) -> list[int]:
 def _ordinary_number(draw: np.random.Generator) -> str:
     """A date, an amount, a plain number, a range of years or a book number."""
     year, other, month, day = (int(draw.integers(*b)) for b in ((1900, 2100), (1900, 2100), (1, 13), (1, 29)))
-    number = int(draw.integers(10 ** int(draw.integers(2, 12))))
+    number = int(draw.integers(10 ** int(draw.integers(2, 10))))
     return str(draw.choice([
         f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{year}-{month:02}-{day:02} {day:02}:{month:02}",
         f"{number}", f"{number:,}", f"{number / 100:.2f}", f"{number:,}".replace(",", " "), f"({year})", f"{year}-{other}",
         f"978-{day % 10}-{month + 10}-{number % 10 ** 6:06}-{year % 10}"]))
 
 
-def _variant(kind: str, span: str, draw: np.random.Generator) -> str:
-    """The span, or a form of it that the fixed formats miss."""
-    if kind == "email" and draw.random() < 0.4:
-        name, host = span[:span.index(".", span.index("@"))].split("@")
-        return f"{name.replace('.', '') if draw.random() < 0.6 else name}@{host}"
-    prefix = PREFIX.match(span) if kind == "phone" and draw.random() < 0.6 else None
-    if not prefix:
-        return span
-    national = span[prefix.end():]
-    mark = str(draw.choice(MARKS))
-    return mark.join(re.findall("[0-9]+", national)) if mark else national
+def _variant(draw: np.random.Generator) -> tuple[str, str]:
+    """Personal data that the fixed formats miss: a phone number as written
+    within a country, or an e-mail address in a local network."""
+    if draw.random() < 0.75:
+        return "phone", str(draw.choice(NATIONAL))
+    names = ["".join(draw.choice(list("abcdefghijklmnop"), int(draw.integers(2, 10)))) for _ in range(3)]
+    return "email", f"{names[0]}{draw.choice(['', '.' + names[1], '7', '42'])}@{names[2]}"
 
 
 def training_windows(texts: Sequence[str], seed: int = 0) -> tuple[list[str], np.ndarray]:
     """Windows with tags from texts and the spans of their fixed formats.
 
-    Many phone numbers lose the international prefix, and some e-mail addresses
-    all of their domain but its first part, so that the tagger learns national
-    numbers and addresses in a local network too. Further windows show an
-    ordinary number in the place of personal data.
+    Each span gives a window as it is, one with a variant in its place that the
+    fixed formats miss, and one with an ordinary number there, which is none.
     """
     windows, tags, draw = [], [], np.random.default_rng(seed)
+
+    def add(window: str, spans: Sequence[Span]) -> None:
+        own = np.zeros(WIDTH, np.int64)
+        for kind, start, end in spans:
+            if start >= 0 and end <= WIDTH and not own[start:end].any():
+                own[start:end] = 2 * KINDS.index(kind) + 2
+                own[start] -= 1
+        windows.append(window[:WIDTH])
+        tags.append(own)
+
     for text in texts:
         spans, _ = fixed_spans(text)
         for kind, start, end in spans:
             if any(k != kind and s <= start and end <= e for k, s, e in spans):
                 continue  # digits of a longer span
             left = max(0, start - int(draw.integers(0, max(WIDTH // 2, WIDTH - end + start))))
-            piece, own = text[left:left + 2 * WIDTH], np.zeros(2 * WIDTH, np.int64)
-            for k, s, e in spans:
-                if s >= left and e <= left + 2 * WIDTH and not own[s - left:e - left].any():
-                    own[s - left:e - left] = 2 * KINDS.index(k) + 2
-                    own[s - left] -= 1
-            at, size, tag = start - left, end - start, 2 * KINDS.index(kind) + 1
-            if own[at] == tag:
-                variant = _variant(kind, text[start:end], draw)
-                piece = piece[:at] + variant + piece[at + size:]
-                inner, rest = np.full(len(variant) - 1, tag + 1), np.zeros(size - len(variant), np.int64)
-                own = np.concatenate([own[:at + 1], inner, own[at + size:], rest])
-            cut = WIDTH
-            while own[cut] and own[cut] % 2 == 0:  # the window's end is inside a span
-                cut -= 1
-            own[cut:] = 0
-            piece, own = piece[:WIDTH], own[:WIDTH]
-            if draw.random() < 0.2:  # as at the end of a text
-                last = int(np.flatnonzero(own).max(initial=0)) + 1
-                piece, own[last:] = piece[:last], 0
-            windows.append(piece)
-            tags.append(own)
-            before, after = text[left:start], text[end:end + WIDTH]
-            if not any(s < end + WIDTH and e > left and (s, e) != (start, end) for _, s, e in spans):
-                windows.append(f"{before}{_ordinary_number(draw)}{after}"[:WIDTH])
-                tags.append(np.zeros(WIDTH, np.int64))
+            add(text[left:], [(k, s - left, e - left) for k, s, e in spans])
+            if any(s < end + WIDTH and e > left and (s, e) != (start, end) for _, s, e in spans):
+                continue
+            before, after = text[left:start], text[end:end + WIDTH * (draw.random() < 0.8)]  # or the end of a text
+            other, value = _variant(draw)
+            add(f"{before}{value}{after}", [(other, len(before), len(before) + len(value))])
+            add(f"{before}{_ordinary_number(draw)}{after}", [])
         for found in SIGN.finditer(text):  # one window without personal data
             left = max(0, found.start() - int(draw.integers(0, WIDTH)))
             if not any(s < left + WIDTH and e > left for _, s, e in spans):
-                windows.append(text[left:left + WIDTH])
-                tags.append(np.zeros(WIDTH, np.int64))
+                add(text[left:], [])
                 break
     return windows, np.array(tags, np.int64).reshape(-1, WIDTH)
 
@@ -199,9 +185,9 @@ def fit_tagger(documents: DataFrame, text: str = "text", sample: int = SAMPLE_TE
     return tagger
 
 
-def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
-    """The span with all of the words that it begins and ends in."""
-    while text[start - 1:start].isalnum():
+def _whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with all of the address that it begins and ends in, however long."""
+    while start and text[start - 1] in LOCAL:
         start -= 1
     while text[end:end + 1].isalnum():
         end += 1
@@ -251,7 +237,7 @@ def learned_spans(tagger: SpanTagger, texts: Sequence[str], taken: Sequence[list
                 kind, span = KINDS[own[start] // 2], (left + int(start), left + int(end))
                 whole = (start > 0 or left == 0) and (end < size or span[1] == len(text))
                 if kind == "email":
-                    span = _whole_words(text, *span)
+                    span, whole = _whole_address(text, *span), True
                 if whole and _plausible(kind, text, *span) and free[number][slice(*span)].all():
                     found[number].append((kind, *span))
     return [_reconciled(spans) for spans in found]

@@ -155,6 +155,24 @@ def test_variants_are_listed_and_redacted_but_ordinary_numbers_stay(spark):
     assert redacted == {i: t.replace(variants[i][1], f"[{variants[i][0]}]") if i in variants else t for i, t in texts.items()}
 
 
+def test_recall_of_each_form_and_false_finds(spark):
+    """At least nine of ten variants of each form are found, and no ordinary number."""
+    rows = [(i, f"{invented_text(i, 30)} {[f'+1 ({200 + i}) 555-{1000 + i}', f'u{i}.x@mail{i}.example.com', f'10.0.{i}.1'][i % 3]} "
+                f"{invented_text(i + 500, 30)}") for i in range(60)]
+    forms = ["(269) 555-3296", "269-555-3296", "269.555.3296", "269 555 3296", "2695553296", "020 7946 0958", "user12@host",
+             "a.very.long.name.of.someone.in.a.large.office.with.many.departments@intranet"]
+    ordinary = ["2026-05-04", "04.05.2026", "1,250,000.00", "20481377", "1990-1995", "12 345 678", "978-3-16-148410-0",
+                "1714780800", "3.14159", "12:30:45", "4111 1111 1111 1112", "10.0.0.256", "12.4.3"]
+    placed = [(value, i, invented_text(900 + i, 40, ["en", "de"][i % 2]), invented_text(i, 20)) for value in forms + ordinary for i in range(40)]
+    documents = spark.createDataFrame([(v, f"{before} {v} {after}") for v, _, before, after in placed], "value string, text string")
+    tagger = pii.fit_tagger(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = Counter()
+    for r in pii.find_personal_data(documents, tagger).collect():
+        found[r.value] += any(r.text[s.start:s.end] == r.value for s in r.pii) if r.value in forms else bool(r.pii)
+    assert all(found[form] >= 36 for form in forms), found
+    assert sum(found[number] for number in ordinary) <= 5, found
+
+
 def test_gradients_match_differences():
     tagger, tags = SpanTagger(pii.KINDS, seed=1), np.zeros((1, WIDTH), np.int64)
     tags[0, 5:9] = [7, 8, 8, 8]
