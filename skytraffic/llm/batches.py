@@ -31,6 +31,14 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     return batch.column(column).fill_null("").to_pylist()
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name like `name` that no column of the rows has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_columns(rows: DataFrame, column: str, added: str,
                 prepare: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
     """Append columns computed from whole texts, keeping every row and column.

@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytraffic.llm.batches import add_columns
+from skytraffic.llm.batches import add_columns, free_name
 from skytraffic.llm.words import word_hashes
 from skytraffic.session import landed
 
 WINDOW = 13
 # Test text searched for at once, in bytes; a larger test set goes in blocks.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
 MATCHES = "array<struct<item_id: string, length: bigint, document_word: bigint, item_word: bigint>>"
 MATCH_TYPE = pa.list_(pa.struct([("item_id", pa.string()), ("length", pa.int64()), ("document_word", pa.int64()),
                                  ("item_word", pa.int64())]))
@@ -158,9 +158,9 @@ def longest_matches(tests: TestWindows, counts: np.ndarray, windows: np.ndarray,
     return runs[keep]
 
 
-def _search(tests: TestWindows | None, rows: pa.RecordBatch, text: str, window: int) -> list[pa.Array]:
+def _search(tests: TestWindows | None, rows: pa.RecordBatch, text: str, hit_before: str, window: int) -> list[pa.Array]:
     texts = rows.column(text).cast(pa.binary()).fill_null(b"").to_pylist()
-    masks = rows.column("_mask_before").to_pylist()
+    masks = rows.column(hit_before).to_pylist()
     matches: list[list[dict]] = [[] for _ in texts]
     if tests is None:
         counts = word_hashes(texts)[1]
@@ -212,17 +212,18 @@ def find_contamination(documents: DataFrame, items: DataFrame, text: str = "text
     are sent to the tasks in blocks of bounded size, one block at a time.
     """
     context = documents.sparkSession.sparkContext
-    found = documents.withColumns({"matches": F.array().cast(MATCHES), "_mask_before": F.lit(None).cast("binary")})
+    before, hit, new = (free_name(documents, name) for name in ("hit_before", "hit_words", "new_matches"))
+    found = documents.withColumns({"matches": F.array().cast(MATCHES), before: F.lit(None).cast("binary")})
     for number, block in enumerate(_blocks(items, item_id, item_text)):
         if number:
             found = landed(found, "contamination")
         tests = context.broadcast(test_windows(block, window))
 
         def prepare(tests=tests):
-            return lambda rows: _search(tests.value, rows, text, window)
+            return lambda rows: _search(tests.value, rows, text, before, window)
 
-        found = add_columns(found, text, f"n_words bigint, n_hit bigint, _mask binary, _matches {MATCHES}", prepare)
-        found = found.withColumns({"matches": F.concat("matches", "_matches"), "_mask_before": F.col("_mask")})
-        found = found.drop("_mask", "_matches")
+        found = add_columns(found, text, f"n_words bigint, n_hit bigint, {hit} binary, {new} {MATCHES}", prepare)
+        found = found.withColumns({"matches": F.concat("matches", new), before: F.col(hit)})
+        found = found.drop(hit, new)
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))
-    return found.drop("_mask_before").withColumn("contaminated", contaminated)
+    return found.drop(before).withColumn("contaminated", contaminated)

@@ -146,7 +146,7 @@ def rules_by_first_word() -> dict[str, list[Rule]]:
         for pattern, priority in texts:
             before, choice, after = FIRST_WORD.match(pattern).groups()
             for letter in choice or [""]:
-                found[before + letter + after].append(Rule(label, priority, f"^(?:{pattern})(?= |$)"))
+                found[before + letter + after].append(Rule(label, priority, rf"^(?:{pattern})(?= |\z)"))
     return dict(found)
 
 
@@ -168,25 +168,25 @@ def find_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     # Lower case changes no word's borders and no letter of a license name
     # other than A-Z.
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), BETWEEN, " "))
-    rows = documents.withColumn("_plain", plain)
+    rows = documents.drop("n_words", "phrases", "notices").select(F.struct("*").alias("row"), plain.alias("plain"))
     rows = rows.withColumns({
-        "n_words": _count_words(F.col("_plain")).cast("bigint"),
-        "_words": F.when(F.col("_plain").rlike(KEYWORDS), F.split("_plain", " "))}).drop("_plain")
+        "n_words": _count_words(F.col("plain")).cast("bigint"),
+        "words": F.when(F.col("plain").rlike(KEYWORDS), F.split("plain", " "))}).drop("plain")
 
     rules = rules_by_first_word()
     table = F.create_map(*(part for word, own in sorted(rules.items()) for part in (
         F.lit(word), F.array(*(F.struct(F.lit(r.priority).alias("priority"), F.lit(r.label).alias("label"),
                                         F.lit(r.pattern).alias("pattern")) for r in own)))))
-    starting = F.transform("_words", lambda w, i: F.when(w.isin(*rules), i))
-    rows = rows.withColumn("_starts", F.filter(starting, F.isnotnull))
-    places = F.transform("_starts", lambda i: F.struct(
-        i.alias("start"), F.get("_words", i).alias("word"),
-        F.array_join(F.slice("_words", i + 1, CONTEXT_WORDS), " ").alias("context")))
-    rows = rows.withColumn("_places", places).drop("_words", "_starts")
-
-    phrase = F.transform("_places", lambda p: F.struct(
+    starting = F.transform("words", lambda w, i: F.when(w.isin(*rules), i))
+    rows = rows.withColumn("starts", F.filter(starting, F.isnotnull))
+    places = F.transform("starts", lambda i: F.struct(
+        i.alias("start"), F.get("words", i).alias("word"),
+        F.array_join(F.slice("words", i + 1, CONTEXT_WORDS), " ").alias("context")))
+    rows = rows.withColumn("places", places).drop("words", "starts")
+
+    phrase = F.transform("places", lambda p: F.struct(
         p["start"].alias("start"),
-        F.coalesce(*(F.when(p["context"].rlike(f"^{words}( |$)"), label) for words, label in PHRASES.items())).alias("label")))
+        F.coalesce(*(F.when(p["context"].rlike(rf"^{words}( |\z)"), label) for words, label in PHRASES.items())).alias("label")))
 
     def best(place: Column) -> Column:
         """The rule that counts at a place, NULL if none matches."""
@@ -196,19 +196,19 @@ def find_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
             rule["label"].alias("label")))
         return F.array_max(F.filter(matches, lambda m: m["length"] > 0))
 
-    found = F.transform("_places", lambda p: F.struct(p["start"].alias("start"), best(p).alias("rule")))
+    found = F.transform("places", lambda p: F.struct(p["start"].alias("start"), best(p).alias("rule")))
     notice = F.transform(F.filter(found, lambda n: n["rule"].isNotNull()), lambda n: F.struct(
         n["start"].alias("start"), (n["start"] + n["rule"]["length"]).alias("end"),
         n["rule"]["priority"].alias("priority"), n["rule"]["label"].alias("label")))
-    rows = rows.withColumns({"phrases": F.filter(phrase, lambda p: p["label"].isNotNull()), "_all": notice})
+    rows = rows.withColumns({"phrases": F.filter(phrase, lambda p: p["label"].isNotNull()), "all": notice})
 
     def inside(one: Column, number: Column) -> Column:
         """Whether an earlier notice holds this one. Notices are shorter than
         CONTEXT_WORDS and start at different words, so only that many can."""
-        before = F.slice("_all", F.greatest(number - CONTEXT_WORDS, F.lit(0)) + 1, F.least(number, F.lit(CONTEXT_WORDS)))
+        before = F.slice("all", F.greatest(number - CONTEXT_WORDS, F.lit(0)) + 1, F.least(number, F.lit(CONTEXT_WORDS)))
         return F.exists(before, lambda other: (other["end"] >= one["end"]) & (other["priority"] >= one["priority"]))
 
-    kept = F.filter("_all", lambda one, number: ~inside(one, number))
-    rows = rows.withColumn("notices", kept).drop("_places", "_all")
-    return rows.withColumns({name: F.coalesce(name, F.array().cast(rows.schema[name].dataType))
-                             for name in ("phrases", "notices")})
+    kept = F.filter("all", lambda one, number: ~inside(one, number))
+    rows = rows.withColumn("notices", kept).drop("places", "all")
+    rows = rows.withColumns({name: F.coalesce(name, F.array().cast(rows.schema[name].dataType)) for name in ("phrases", "notices")})
+    return rows.select("row.*", "n_words", "phrases", "notices")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytraffic.llm.batches import add_columns, texts_of
+from skytraffic.llm.batches import add_columns, free_name, texts_of
 from skytraffic.llm.tagger import WIDTH, SpanTagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -305,5 +305,6 @@ def redact_personal_data(documents: DataFrame, tagger: SpanTagger | None, text:
             return [pa.array([redact(t, spans) if spans else t for t, spans in zip(texts, found)], pa.string())]
         return compute
 
-    changed = add_columns(documents, text, "_redacted string", prepare)
-    return changed.withColumn(text, F.col("_redacted")).select(*documents.columns)
+    redacted = free_name(documents, "redacted")
+    changed = add_columns(documents, text, f"{redacted} string", prepare)
+    return changed.withColumn(text, F.col(redacted)).select(*documents.columns)

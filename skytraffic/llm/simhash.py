@@ -211,7 +211,11 @@ def drop_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str =
     those of `documents`.
     """
     groups = near_duplicate_groups(documents, text, doc_id, shingle_words, distance)
-    kept = groups.select(F.col("component_id").alias("_id"), F.col("component_text").alias("_text")).distinct()
-    marked = documents.withColumn("_hash", F.xxhash64(text))
-    same = marked[doc_id].eqNullSafe(kept["_id"]) & (marked["_hash"] == kept["_text"])
-    return marked.join(kept, same, "left_semi").dropDuplicates([doc_id, "_hash"]).drop("_hash")
+    own = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = landed(groups.groupBy("component_id", "component_text").agg(F.count_if(own).alias("n")), "kept")
+    marked = documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    same = marked["id"].eqNullSafe(kept["component_id"]) & (marked["hash"] == kept["component_text"])
+    # Only rows with a repeated id have to be compared, so other texts move once at most.
+    single = marked.join(kept.where("n = 1"), same, "left_semi")
+    repeated = marked.join(kept.where("n > 1"), same, "left_semi").dropDuplicates(["id", "hash"])
+    return single.unionByName(repeated).select("row.*")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytraffic.session import landed
+
 # Intervals are cut at months, so that a capture meets only entries of its own
 # month, however often an entry has changed.
 PERIOD = "month"
@@ -35,7 +37,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 def host_of(url: Column | str) -> Column:
     """The host of an URL in lower case, without user, port and final dot."""
-    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)", 1)
     return F.lower(F.rtrim(host, F.lit(".")))
 
 
@@ -58,24 +60,25 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, url: str = "url",
     Each host meets the lists once per period, so a host with many captures
     costs there no more than one with few.
     """
-    rows = captures.drop("listed_domain", "categories").withColumns(
-        {"_host": host_of(url), "_period": F.date_trunc(PERIOD, fetched_at)})
-    hosts = rows.where("_host <> ''").select("_host", "_period").dropna().distinct() \
-        .withColumn("domain", F.explode(domains_above(F.col("_host"))))
+    rows = captures.drop("listed_domain", "categories").select(
+        F.struct("*").alias("row"), F.col(fetched_at).alias("at"), host_of(url).alias("host"), F.date_trunc(PERIOD, fetched_at).alias("period"))
+    hosts = rows.where("host <> ''").select("host", "period").dropna().distinct() \
+        .withColumn("domain", F.explode(domains_above(F.col("host"))))
     first, last = captures.agg(F.date_trunc(PERIOD, F.min(fetched_at)), F.date_trunc(PERIOD, F.max(fetched_at))).first()
     first, last = F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp")
     begin = F.greatest(F.date_trunc(PERIOD, "valid_from"), first)
     end = F.least(F.date_trunc(PERIOD, F.coalesce("valid_to", last)), last)
     cut = intervals.where(begin <= end).withColumn(
-        "_period", F.explode(F.sequence(begin, end, F.expr(f"interval 1 {PERIOD}"))))
-    entries = hosts.join(cut, ["domain", "_period"]).groupBy("_host", "_period").agg(F.sort_array(F.collect_set(
-        F.struct((-F.length("domain")).alias("order"), "domain", "category", "valid_from", "valid_to"))).alias("_entries"))
-    joined = rows.join(entries, ["_host", "_period"], "left")
-    at = F.col(fetched_at)
-    active = F.filter("_entries", lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (e["valid_to"] > at)))
-    joined = joined.withColumn("_active", F.coalesce(active, F.filter("_entries", lambda e: F.lit(False))))
-    domain = F.get("_active", F.lit(0))["domain"]
+        "period", F.explode(F.sequence(begin, end, F.expr(f"interval 1 {PERIOD}"))))
+    entries = hosts.join(cut, ["domain", "period"]).groupBy("host", "period").agg(F.sort_array(F.collect_set(
+        F.struct((-F.length("domain")).alias("order"), "domain", "category", "valid_from", "valid_to"))).alias("entries"))
+    # Written first, so that Spark can split the captures of a busy host.
+    joined = rows.join(landed(entries, "list_entries"), ["host", "period"], "left")
+    at = F.col("at")
+    active = F.filter("entries", lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (e["valid_to"] > at)))
+    joined = joined.withColumn("active", F.coalesce(active, F.filter("entries", lambda e: F.lit(False))))
+    domain = F.get("active", F.lit(0))["domain"]
     joined = joined.withColumn("listed_domain", domain)
-    categories = F.transform(F.filter("_active", lambda e: e["domain"] == F.col("listed_domain")), lambda e: e["category"])
+    categories = F.transform(F.filter("active", lambda e: e["domain"] == F.col("listed_domain")), lambda e: e["category"])
     return joined.withColumn("categories", F.coalesce(F.array_sort(F.array_distinct(categories)), F.array().cast("array<string>"))) \
-        .select(*captures.drop("listed_domain", "categories").columns, "listed_domain", "categories")
+        .select("row.*", "listed_domain", "categories")

@@ -122,9 +122,9 @@ def archive_chunks(file: pa.NativeFile, chunk_bytes: int = CHUNK_BYTES) -> Itera
                 left -= len(line)
                 if line == b"\r\n":
                     break
-            ids = [re.sub(r"\D", "", fields.get(k, "")) for k in ("WARC-Record-ID", "WARC-Refers-To")]
-            row = {"page_id": int(ids[0]) if ids[0] else None, "url": fields["WARC-Target-URI"],
-                   "record_type": fields["WARC-Type"], "refers_to": int(ids[1]) if ids[1] else None,
+            ids = [re.search("-?[0-9]+", fields.get(k, "")) for k in ("WARC-Record-ID", "WARC-Refers-To")]
+            page_id, refers_to = (int(found[0]) if found else None for found in ids)
+            row = {"page_id": page_id, "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"], "refers_to": refers_to,
                    "payload_bytes": int(fields["X-Payload-Bytes"]),
                    "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:")}
             digest, done, chunk = hashlib.sha1(), 0, 0

@@ -35,7 +35,17 @@ def test_likeness_estimates_common_shingles(spark, documents, no_documents):
     assert minhash.add_fingerprint(no_documents).collect() == []
 
 
+def test_short_texts_have_their_own_fingerprints(spark):
+    titles = spark.range(3000).select(F.concat(F.lit("Invented title "), "id").alias("text"))
+    found = minhash.add_fingerprint(titles)
+    assert found.select("fingerprint").distinct().count() == 3000
+    pairs = found.join(found.select(F.regexp_extract("text", r"\d+", 0).cast("int").alias("n"), F.col("fingerprint").alias("other")),
+                       F.regexp_extract("text", r"\d+", 0).cast("int") == F.col("n") + 1)
+    assert pairs.agg(F.avg(minhash.likeness("fingerprint", "other"))).first()[0] < 0.02
+
+
 @pytest.mark.parametrize("text, phrases, notices", [
+    ("under the MIT License\u2028", [], []), ("MIT License\u0085", [], []), ("MIT License\n", [(0, "mit")], ["mit"]),
     ("Released under the MIT License.", [(3, "mit")], ["mit"]),
     ("Licensed under the Apache License, Version 2.0 (the License)", [(3, "apache")], ["apache"]),
     ("GNU  General-Public\nLicense; gnu general public license v3 or later", [(0, "gpl"), (4, "gpl")], ["gpl", "gpl"]),
@@ -100,10 +110,15 @@ def test_captures_meet_the_entries_of_their_time(spark):
     assert url_lists.judge_captures(captures, intervals.limit(0)).where(F.size("categories") > 0).count() == 0
 
 
+@pytest.mark.parametrize("url, host", [("http://[2001:db8::1]:80/a", "[2001:db8::1]"), ("https://A.b:1/", "a.b"), ("x", "")])
+def test_hosts(spark, url, host):
+    assert spark.range(1).select(url_lists.host_of(F.lit(url))).first()[0] == host
+
+
 def test_archives_round_trip_in_chunks(spark):
     copy, large = "<p>é</p>" * 200, "x" * 5000
     rows = [(1, "http://a/ b\n", copy), (2, "http://b", copy), (3, "http://c", "short"), (4, "http://d", "short"),
-            (5, None, None), (6, "http://e", large), (None, "http://f", copy), (2, "http://b", copy), (2, "http://b", large),
+            (5, None, None), (-5, "http://n", "negative"), (6, "http://e", large), (None, "http://f", copy), (2, "http://b", copy), (2, "http://b", large),
             (7, "http://g", "\r\n\r\nWARC/1.1\r\n")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
