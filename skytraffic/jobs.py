@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytraffic.plans import (approx, connections, delays, details, encounters, enrich, holding, landing_time, model,
-                              nearest, network, polls, quality, reference, report, resample, routes, snapshot,
-                              tracks, traffic)
+                              nearest, network, polls, quality, reference, report, resample, rotations, routes, simplify,
+                              snapshot, tracks, traffic)
 from skytraffic.session import checkpoint_root, landed, run_folder
 from skytraffic.sources import FlightSources, schemas
-from skytraffic.streaming import events, feed, ingest, merge
+from skytraffic.streaming import events, feed, ingest, matches, merge
 
 # Columns of the snapshot that the traffic analyses read.
 TRAFFIC_COLUMNS = ("flight_id", "callsign", "airline_icao", "aircraft_code", "icao_24bit",
@@ -284,6 +284,12 @@ def airlines_table(spark, data_dir):
     return landed(load_airlines(spark, data_dir), "airlines")
 
 
+def airline_dimension(spark, data_dir):
+    """Write the airline dimension table and return it."""
+    src = FlightSources(spark, data_dir)
+    return landed(reference.airline_dimension(src.airlines(), src.airline_registry()), "airline_dimension")
+
+
 def airport_dimension_table(spark, data_dir):
     """Write the airport dimension table and return it."""
     return landed(airport_dimension(spark, data_dir), "airport_dimension")
@@ -407,6 +413,16 @@ def aircraft_utilization(spark, data_dir):
     return tracks.aircraft_utilization(FlightSources(spark, data_dir).flight_positions())
 
 
+def frequent_rotations(spark, data_dir):
+    """Airport sequences that at least two airframes fly."""
+    return rotations.frequent_rotations(rotations.airport_stops(FlightSources(spark, data_dir).flight_positions()))
+
+
+def simplified_tracks(spark, data_dir):
+    """The fewest points of every arrival track that keep it within 500 metres."""
+    return simplify.simplified_tracks(details.latest_details(FlightSources(spark, data_dir).flight_tracks(), ("trail",)))
+
+
 def squawk_alerts(spark, data_dir):
     return tracks.squawk_alerts(FlightSources(spark, data_dir).flight_positions())
 
@@ -546,7 +562,7 @@ def stream_active_flights(spark, data_dir):
 def stream_hourly_airline_counts(spark, data_dir):
     """Distinct flights per hour and airline, counted by a stream."""
     root = run_folder(spark, "stream_hourly_airline_counts")
-    feed.consume_in_order(FlightSources(spark, data_dir).flight_positions(), f"{root}/landing",
+    feed.consume_in_order([(FlightSources(spark, data_dir).flight_positions(), "ingested_at", f"{root}/landing")],
                           lambda: feed.start_hourly_airline_counts(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", None))
     return feed.read_hourly_airline_counts(spark, f"{root}/out")
 
@@ -554,7 +570,7 @@ def stream_hourly_airline_counts(spark, data_dir):
 def stream_airborne_by_continent(spark, data_dir):
     """Airborne flights per continent in sliding hours, counted by a stream."""
     root, dim = run_folder(spark, "stream_airborne_by_continent"), Inputs(spark, data_dir).landed_dim()
-    feed.consume_in_order(FlightSources(spark, data_dir).flight_positions(), f"{root}/landing",
+    feed.consume_in_order([(FlightSources(spark, data_dir).flight_positions(), "ingested_at", f"{root}/landing")],
                           lambda: feed.start_airborne_by_continent(spark, f"{root}/landing", dim, f"{root}/out", f"{root}/checkpoint", None))
     return feed.read_airborne_by_continent(spark, f"{root}/out")
 
@@ -566,12 +582,21 @@ def live_takeoffs_landings(spark, data_dir):
     def start():
         return events.start_events(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", None)
 
-    feed.consume_in_order(positions, f"{root}/landing", start)
+    feed.consume_in_order([(positions, "ingested_at", f"{root}/landing")], start)
     events.end_feed(positions, f"{root}/landing")
     feed.run(start())
     return events.read_events(spark, f"{root}/out")
 
 
+def stream_details_match(spark, data_dir):
+    """Position reports with the details fetched around them, matched by a stream."""
+    root, src = run_folder(spark, "stream_details_match"), FlightSources(spark, data_dir)
+    reports, fetches = f"{root}/reports", f"{root}/fetches"
+    feed.consume_in_order([(src.flight_positions(), "ingested_at", reports), (src.flight_details(), "fetched_at", fetches)],
+                          lambda: matches.start_matches(spark, reports, fetches, f"{root}/out", f"{root}/checkpoint", None))
+    return matches.read_matches(spark, f"{root}/out")
+
+
 def stream_emergency_alerts(spark, data_dir):
     """One alert per flight and emergency code."""
     root = run_folder(spark, "stream_emergency_alerts")
@@ -592,6 +617,14 @@ def approx_distinct_aircraft_by_airline(spark, data_dir):
     return approx.approx_distinct_aircraft_by_airline(FlightSources(spark, data_dir).flight_positions())
 
 
+def daily_aircraft_estimate(spark, data_dir, table=None):
+    """Store a summary of each hour's airframes and estimate every span of hours
+    from the stored ones. Pass the folder of an existing table to add to it."""
+    table = table or run_folder(spark, "aircraft_summaries")
+    approx.aircraft_summaries(FlightSources(spark, data_dir).flight_positions()).write.mode("append").parquet(table)
+    return approx.aircraft_by_span(spark.read.parquet(table))
+
+
 def approx_speed_quantiles_by_continent(spark, data_dir):
     i = Inputs(spark, data_dir)
     flights = i.flights(("flight_id", "origin_airport_iata", "on_ground", "ground_speed"))

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def time_spans(rows: DataFrame, time: str, span_s: int) -> list[tuple[int, Column]]:
-    """The spans of `span_s` seconds that hold rows, in order: a number that is
-    the same in every run, and the condition that selects the span's rows. It
-    compares the column itself, so files without such rows aren't read. An empty
-    table has one span."""
+def within_span(time: str, span: int, span_s: int) -> Column:
+    """Whether a time lies in a numbered span. This compares the column itself,
+    so files without such rows aren't read."""
+    first, after = (F.timestamp_seconds(F.lit((span + i) * span_s)) for i in (0, 1))
+    return (F.col(time) >= first) & (F.col(time) < after)
+
+
+def time_spans(rows: DataFrame, time: str, span_s: int) -> list[int]:
+    """The numbers of the spans of `span_s` seconds that hold rows, in order.
+    They are the same in every run; an empty table has one span."""
     number = F.floor(F.unix_seconds(time) / span_s)
     found = rows.where(F.col(time).isNotNull()).select(number.alias("span")).distinct().orderBy("span").collect()
-    spans = []
-    for span in [row.span for row in found] or [0]:
-        first, after = (F.timestamp_seconds(F.lit((span + i) * span_s)) for i in (0, 1))
-        spans.append((span, (F.col(time) >= first) & (F.col(time) < after)))
-    return spans
+    return [row.span for row in found] or [0]

@@ -7,10 +7,11 @@ task folds its rows into a small summary and only the summaries are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytraffic.functions.codes import all_known, known, present
+from skytraffic.functions.timeutil import utc_hour_start
 from skytraffic.plans.reference import REPORTED_CONTINENTS, reported
 
 # Size of the distinct-count sketch: 2^14 registers. Small groups are counted
@@ -79,3 +80,27 @@ def sampled_airline_share(flights: DataFrame, modulus: int = SAMPLE_MODULUS) ->
     counts = sample.groupBy("airline_icao").agg(F.count(F.lit(1)).alias("n_sampled"))
     total = counts.agg(F.sum("n_sampled")).scalar()
     return counts.withColumn("share_est", F.col("n_sampled") / total)
+
+
+def aircraft_summaries(positions: DataFrame, sketch_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
+    """A small summary of the airframes seen in each hour of report time.
+
+    Append it to a stored table to add hours: summaries of the same hour are
+    united when they are read, so late and repeated rows do no harm and older
+    rows are never read again.
+    """
+    return positions.where(present("icao_24bit")).groupBy(utc_hour_start("reported_at").alias("hour")).agg(
+        F.hll_sketch_agg("icao_24bit", sketch_bits).alias("aircraft"))
+
+
+def aircraft_by_span(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct airframes of every span from one summarised hour to
+    the same or a later one. Every first hour takes the later summaries in turn."""
+    hours = summaries.groupBy("hour").agg(F.hll_union_agg("aircraft").alias("aircraft"))
+    numbered = hours.withColumn("n", F.row_number().over(Window.orderBy("hour")))
+    firsts = numbered.select(F.col("n").alias("first"), F.col("hour").alias("first_hour"))
+    covered = numbered.withColumn("first", F.explode(F.sequence(F.lit(1), "n"))).join(firsts, "first")
+    so_far = Window.partitionBy("first").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    united = covered.withColumn("aircraft", F.hll_union_agg("aircraft").over(so_far))
+    return united.select("first_hour", F.col("hour").alias("last_hour"),
+                         F.hll_sketch_estimate("aircraft").cast("double").alias("n_aircraft_est"))

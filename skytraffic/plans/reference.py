@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.functions.codes import known
+from skytraffic.functions.codes import known, present
 from skytraffic.functions.numbers import parse_bounded, parse_decimal
 
 # The six continents every per-continent analysis reports, in report order.
 REPORTED_CONTINENTS = ("Europe", "Asia", "North America", "South America", "Africa", "Oceania")
 
+# The airline registry's own marker of a missing value.
+REGISTRY_NULL = "\\N"
+
 # Country spellings of the continent lookup that differ from the airport
 # feed's spelling, as (lookup spelling, feed spelling). Matching is exact.
 COUNTRY_RECODES = (
@@ -129,3 +132,24 @@ def continents_frame(spark: SparkSession, continents: Sequence[str] = REPORTED_C
     """The reported continents as a table (continent, position)."""
     return spark.createDataFrame([(c, i) for i, c in enumerate(continents)],
                                  "continent string, position int")
+
+
+def airline_dimension(airlines: DataFrame, registry: DataFrame) -> DataFrame:
+    """One row per airline code of either raw list, so that flights joined with
+    it never multiply.
+
+    The name is the smallest listed one, or else that of the registration. The
+    registration is the code's active one with the smallest id, or else any
+    with the smallest id. The registry's null marker is no code.
+    """
+    def coded(rows: DataFrame) -> DataFrame:
+        return rows.where(present("ICAO") & (F.col("ICAO") != REGISTRY_NULL)).groupBy(F.col("ICAO").alias("icao"))
+
+    listed = coded(airlines).agg(F.min("Name").alias("listed_name"))
+    inactive = ~F.col("Active").eqNullSafe(F.lit("Y"))
+    registered = coded(registry).agg(F.count("*").alias("n"), F.min(F.struct(
+        inactive.alias("inactive"), "airline_id", "Name", "Country", "Active")).alias("own"))
+    is_listed = F.col("listed_name").isNotNull()
+    return listed.join(registered, "icao", "full").select(
+        "icao", F.coalesce("listed_name", "own.Name").alias("name"), F.col("own.Country").alias("country"),
+        F.col("own.Active").alias("active"), is_listed.alias("listed"), F.coalesce("n", F.lit(0)).alias("n_registrations"))

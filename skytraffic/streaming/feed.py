@@ -10,17 +10,18 @@ has consumed all landed files; pass another ``trigger``, such as
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skytraffic.functions.codes import EMERGENCY_SQUAWKS, known, present
 from skytraffic.functions.timeutil import exact_seconds_between
 from skytraffic.operators.latest import latest_per_key
 from skytraffic.operators.sequence import hour_bucket, with_latest_mark, with_previous
-from skytraffic.operators.spans import time_spans
+from skytraffic.operators.spans import time_spans, within_span
 from skytraffic.plans.reference import REPORTED_CONTINENTS, reported
 from skytraffic.plans.snapshot import CURRENT_ORDER
 from skytraffic.sources import schemas
@@ -42,10 +43,11 @@ LANDING_SPAN_S = 12 * 3600
 SESSION_SILENCE_S = 30 * 60
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """The landing folder as a stream of feed rows, oldest files first; None
-    reads all that has landed in one micro-batch."""
-    stream = spark.readStream.schema(schemas.FLIGHT_POSITIONS)
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1,
+                schema: StructType = schemas.FLIGHT_POSITIONS) -> DataFrame:
+    """The landing folder as a stream of rows, oldest files first; None reads
+    all that has landed in one micro-batch."""
+    stream = spark.readStream.schema(schema)
     if files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", files_per_trigger)
     return stream.parquet(landing_dir)
@@ -58,24 +60,26 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise query.exception()
 
 
-def consume_in_order(rows: DataFrame, landing_dir: str, start: Callable[[], StreamingQuery],
+def within_cutoff(rows: DataFrame) -> DataFrame:
+    return rows.where(exact_seconds_between("ingested_at", "reported_at") <= LATENESS_CUTOFF_S)
+
+
+def consume_in_order(tables: Sequence[tuple[DataFrame, str, str]], start: Callable[[], StreamingQuery],
                      span_s: int = LANDING_SPAN_S) -> None:
-    """Feed a table to a stream in the order of ingested_at.
+    """Feed tables to a stream in the order of time.
 
-    The rows of one span of time land, the stream consumes them and stops, and
-    then the next span lands. The order doesn't depend on names or dates of
-    files, and every span is one restart of the stream. `start` starts it on the
-    landing folder, to read all that has landed in one micro-batch.
+    Each table comes with its column of time and its landing folder. The rows of
+    one span of time land, the stream consumes them and stops, and then the next
+    span lands. The order doesn't depend on names or dates of files, and every span
+    is one restart of the stream. `start` starts it on the landing folders, to
+    read all that has landed in one micro-batch.
     """
-    for _, within in time_spans(rows, "ingested_at", span_s):
-        rows.where(within).write.mode("append").parquet(landing_dir)
+    for span in sorted({span for rows, time, _ in tables for span in time_spans(rows, time, span_s)}):
+        for rows, time, landing_dir in tables:
+            rows.where(within_span(time, span, span_s)).write.mode("append").parquet(landing_dir)
         run(start())
 
 
-def within_cutoff(rows: DataFrame) -> DataFrame:
-    return rows.where(exact_seconds_between("ingested_at", "reported_at") <= LATENESS_CUTOFF_S)
-
-
 # --- clean observations --------------------------------------------------------------
 
 class _IngestBatch:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytraffic.operators.latest import latest_per_key
-from skytraffic.operators.spans import time_spans
+from skytraffic.operators.spans import time_spans, within_span
 from skytraffic.streaming.changelog import add_folder, read_log
 
 LOG = "version int, batch string, folder string"
@@ -41,8 +41,8 @@ def merge_batch(rows: DataFrame, table_dir: str, batch: str, key: Sequence[str],
 def merge_table(rows: DataFrame, table_dir: str, key: Sequence[str], order: Sequence[str], time: str) -> None:
     """Upsert a whole table, one span of ``time`` after the other. Called again
     after a stop, or when later rows have landed, it goes on with the next span."""
-    for span, within in time_spans(rows, time, BATCH_SPAN_S):
-        merge_batch(rows.where(within), table_dir, f"{time}-{span}", key, order)
+    for span in time_spans(rows, time, BATCH_SPAN_S):
+        merge_batch(rows.where(within_span(time, span, BATCH_SPAN_S)), table_dir, f"{time}-{span}", key, order)
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:

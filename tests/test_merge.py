@@ -54,5 +54,5 @@ def test_stopped_merge_goes_on_with_the_next_batch(spark, data_root, monkeypatch
     monkeypatch.setattr(merge, "add_folder", lambda *arguments: (merged.append(arguments[-1][1]), whole(*arguments)))
     for _ in range(2):  # the second run finds nothing left to merge
         assert bag(spark_rows(job(spark, folder, table))) == want
-    spans = [f"{time}-{span}" for span, _ in time_spans(getattr(FlightSources(spark, folder), source)(), time, merge.BATCH_SPAN_S)]
+    spans = [f"{time}-{span}" for span in time_spans(getattr(FlightSources(spark, folder), source)(), time, merge.BATCH_SPAN_S)]
     assert merged == spans and len(spans) > 2

@@ -2,6 +2,7 @@
 
 import math
 import os
+import tempfile
 from collections import defaultdict, deque
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from skytraffic import jobs
 from skytraffic.plans import network
 
-from compare import duck
+from compare import duck, norm, spark_rows
 
 EDGES_SQL = """
 WITH flights AS (
@@ -170,3 +171,17 @@ def test_chain_of_more_than_five_hundred_airports(spark):
     components = network.connected_components(edges).collect()
     assert {(r.component, r.component_size) for r in components} == {("A000", 520)} and len(components) == 520
     assert {r.iata: r.hops for r in network.hops_from_hub(edges, 16).collect()} == {n: i for i, n in enumerate(names)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_aircraft_of_any_span_of_hours(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    want = {norm(r[:2]): r[2] for r in duck(data_dir).execute("""
+        WITH seen AS (SELECT DISTINCT date_trunc('hour', reported_at) AS h, icao_24bit AS a FROM flight_positions
+                      WHERE icao_24bit NOT IN ('', 'N/A')), hours AS (SELECT DISTINCT h FROM seen)
+        SELECT f.h, l.h, count(DISTINCT a) FROM hours f JOIN hours l ON f.h <= l.h JOIN seen ON seen.h BETWEEN f.h AND l.h
+        GROUP BY f.h, l.h""").fetchall()}
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/summaries"
+    for _ in range(2):  # added again, the same rows change nothing
+        got = {norm(r[:2]): r[2] for r in spark_rows(jobs.daily_aircraft_estimate(spark, data_dir, table))}
+        assert got.keys() == want.keys() and all(abs(got[k] - n) <= 0.05 * n for k, n in want.items())
