@@ -23,8 +23,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Larger and smaller neighbours are attached to the smallest neighbour in
     turn, which needs about log(n) steps for n nodes and never more links than
-    the input has. Minima are taken before rows move, and a hub's links are an
-    ordinary skewed join side, so no group has to fit in one task.
+    the input has. Minima are taken before rows move and written first, so that
+    Spark can split a hub's links when it joins them; no group has to fit in one task.
     """
     tree = landed(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "components")
@@ -36,7 +36,7 @@ def component_roots(links: DataFrame) -> DataFrame:
                 tree.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
         before = state
         both = tree.unionByName(tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = both.join(landed(_nearest(both), "components"), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         larger = larger.distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
