@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytraffic.plans import (approx, connections, delays, details, encounters, enrich, holding, landing_time, model,
-                              nearest, network, polls, quality, reference, report, resample, rotations, routes, simplify,
+from skytraffic.plans import (approx, connections, delays, details, encounters, enrich, holding, hotspots, landing_time,
+                              model, nearest, network, polls, quality, reference, report, resample, rotations, routes, simplify,
                               snapshot, tracks, traffic)
 from skytraffic.session import checkpoint_root, landed, run_folder
 from skytraffic.sources import FlightSources, schemas
-from skytraffic.streaming import events, feed, ingest, matches, merge
+from skytraffic.streaming import events, feed, hourly_table, ingest, matches, merge
 
 # Columns of the snapshot that the traffic analyses read.
 TRAFFIC_COLUMNS = ("flight_id", "callsign", "airline_icao", "aircraft_code", "icao_24bit",
@@ -423,6 +423,11 @@ def simplified_tracks(spark, data_dir):
     return simplify.simplified_tracks(details.latest_details(FlightSources(spark, data_dir).flight_tracks(), ("trail",)))
 
 
+def traffic_hotspots(spark, data_dir):
+    """Areas where airborne traffic concentrates."""
+    return hotspots.traffic_hotspots(FlightSources(spark, data_dir).flight_positions())
+
+
 def squawk_alerts(spark, data_dir):
     return tracks.squawk_alerts(FlightSources(spark, data_dir).flight_positions())
 
@@ -516,6 +521,17 @@ def ingest_flight_positions(spark, data_dir):
                                    f"{root}/clean", f"{root}/quarantine")
 
 
+def observations_by_hour(spark, data_dir, table=None):
+    """Add the feed to a table split by hour, one delivered hour after the other,
+    and read it. Pass the name of an existing table to add to that."""
+    if table is None:
+        folder = run_folder(spark, "observations_by_hour")
+        table = folder.rsplit("/", 1)[1].replace("-", "_")
+        hourly_table.create_table(spark, table, folder)
+    hourly_table.add_by_hour(FlightSources(spark, data_dir).flight_positions(), table)
+    return hourly_table.read_table(spark, table)
+
+
 def merge_flight_state(spark, data_dir, table=None):
     """Upsert all observations into the flight state table, some hours at a
     time, and read it. Pass the folder of an existing table to go on with it."""
