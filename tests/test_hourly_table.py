@@ -6,10 +6,13 @@ import glob
 import os
 import tempfile
 
-from skytraffic import jobs
+from pyspark.sql import functions as F
+
+from skytraffic.operators.spans import time_spans
 from skytraffic.session import run_folder
-from skytraffic.sources import schemas
+from skytraffic.sources import FlightSources, schemas
 from skytraffic.streaming import hourly_table
+from skytraffic.streaming.ingest import clean_observations, split_valid
 
 from compare import bag, spark_rows
 
@@ -54,13 +57,17 @@ def test_batch_rewrites_only_hours_with_something_new(spark):
 
 
 def test_feed_can_be_delivered_again(spark, data_root):
-    folder = os.path.join(data_root, "odd")
-    where, table = run_folder(spark, "again"), "observations_again"
-    hourly_table.create_table(spark, table, where)
-    want = bag(spark_rows(jobs.observations_by_hour(spark, folder, table)))
-    before = files(where)
-    assert bag(spark_rows(jobs.observations_by_hour(spark, folder, table))) == want and files(where) == before
-    assert max(map(len, before.values())) <= hourly_table.BUCKETS
+    positions = FlightSources(spark, os.path.join(data_root, "odd")).flight_positions()
+    hours = time_spans(positions, "ingested_at", hourly_table.HOUR_S)[-4:]
+    positions = positions.where(F.col("ingested_at") >= F.timestamp_seconds(F.lit(hours[0] * hourly_table.HOUR_S)))
+    folder, table, seen = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table", "observations_again", []
+    hourly_table.create_table(spark, table, folder)
+    want = bag(spark_rows(clean_observations(split_valid(positions)[0])))
+    for _ in range(2):
+        hourly_table.add_by_hour(positions, table)
+        assert bag(spark_rows(hourly_table.read_table(spark, table).drop("hour_start"))) == want and want
+        seen.append(files(folder))
+    assert seen[0] == seen[1] and max(map(len, seen[0].values())) <= hourly_table.BUCKETS
 
 
 def test_stored_rows_are_joined_where_they_lie(spark):
