@@ -3,8 +3,8 @@
 Positions become points in space, so the 180th meridian and the poles divide
 nothing. An observation is dense if enough flights came near it, and dense
 observations that are near each other form one hotspot. Two steps keep the work
-small where traffic is heavy: each observation meets a flight once, with all its
-points of the area, and only places with enough flights around are looked at.
+small where traffic is heavy: only places with enough observations around are
+looked at, and observations close together are compared with a flight at once.
 Hotspots are joined through blocks so small that all points in one are near each
 other; there are never more of those than fit on the Earth.
 """
@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skytraffic.functions.geodesy import MEAN_EARTH_RADIUS_M
 from skytraffic.functions.numbers import valid_position
@@ -29,6 +32,12 @@ AXES = ("x", "y", "z")
 CELL = [f"cell_{axis}" for axis in AXES]
 # Edges of a block that are cut to get its parts, each of which is compared through one point.
 PARTS = 4
+# A block's number changes by one of these to that of the block itself or one around it.
+AROUND = [(x * 2**20 + y) * 2**20 + z for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
+# Observations that one group compares with about as many others.
+GROUP_ROWS = 50_000
+# Observations that are compared one by one once they can't be told apart from the edges of their box.
+LEAF_ROWS = 32
 
 
 def _cell(value: Column, reach: float) -> Column:
@@ -57,15 +66,76 @@ def _number(side: float) -> Column:
     return (steps[0] * 2**20 + steps[1]) * 2**20 + steps[2]
 
 
+def flights_near(at: np.ndarray, places: np.ndarray, flight: np.ndarray, straight: float) -> np.ndarray:
+    """For each point, the number of flights with a place within a straight distance.
+
+    `flight` numbers the flight of each place from 0. Points are halved into ever
+    smaller boxes. Flights near the whole of a box are counted for all its points
+    at once, and places out of its reach are left out.
+    """
+    order = np.argsort(flight, kind="stable")
+    places, flight = places[order], flight[order]
+    found, limit = np.zeros(len(at), np.int64), straight**2
+    boxes = [(np.arange(len(at)), np.arange(len(places)), 0)] if len(at) else []
+    while boxes:
+        rows, others, sure = boxes.pop()
+        low, high = at[rows].min(0), at[rows].max(0)
+        below, above = low - places[others], places[others] - high
+        # One square metre is far more than the rounding of these sums.
+        nearest = (np.maximum(np.maximum(below, above), 0) ** 2).sum(1) <= limit + 1
+        whole = (np.maximum(high - places[others], places[others] - low) ** 2).sum(1) <= limit - 1
+        settled = np.zeros(flight[-1] + 1 if len(flight) else 0, bool)
+        settled[flight[others[whole]]] = True
+        sure += int(settled.sum())
+        others = others[nearest & ~settled[flight[others]]]
+        if not len(others):
+            found[rows] = sure
+        elif len(rows) > LEAF_ROWS:
+            rows = rows[np.argsort(at[rows, np.argmax(high - low)], kind="stable")]
+            boxes += [(half, others, sure) for half in np.array_split(rows, 2)]
+        else:
+            x, y, z = (at[rows, i, None] - places[others, i] for i in range(3))
+            starts = np.flatnonzero(np.diff(flight[others], prepend=-1))
+            found[rows] = sure + np.logical_or.reduceat(x * x + y * y + z * z <= limit, starts, axis=1).sum(1)
+    return found
+
+
 def _crowds(points: DataFrame, straight: float, least: float) -> DataFrame:
-    """The points near which at least `least` flights came, with their number."""
-    reach = straight + 1
-    flights = landed(_cells_in_reach(points, reach).groupBy(*CELL, F.col("flight_id").alias("other"))
-                     .agg(F.collect_list(F.struct(*AXES)).alias("places")), "hotspot_flights")
-    busy = flights.groupBy(*CELL).count().where(F.col("count") >= least).select(*CELL)
-    met = _own_cell(points, reach).join(busy, CELL).join(flights, CELL).where(
-        F.exists("places", lambda place: _square(place, {a: F.col(a) for a in AXES}) <= straight**2))
-    return met.groupBy(*points.columns).agg(F.count(F.lit(1)).alias("crowd")).where(F.col("crowd") >= least)
+    """The points near which at least `least` flights came, with their number.
+
+    Only blocks with enough observations in and around them are looked at. A
+    crowded one is dealt to several groups, by the flights around it and by its
+    own observations, so no group grows with the crowd.
+    """
+    numbered = points.withColumn("block", _number(straight + 1))
+    around = F.explode(F.array(*(F.col("block") + step for step in AROUND))).alias("block")
+    sizes = landed(numbered.groupBy("block").agg(F.count(F.lit(1)).alias("own")), "hotspot_sizes")
+    totals = sizes.select(around, "own").groupBy("block").agg(F.sum("own").alias("total"))
+    busy = landed(totals.where(F.col("total") >= least).join(sizes, "block").select(
+        "block", F.ceil(F.col("total") / GROUP_ROWS).alias("shares"), F.ceil(F.col("own") / GROUP_ROWS).alias("slices")), "hotspot_busy")
+
+    def dealt(column: str, into: str) -> Column:
+        return F.pmod(F.xxhash64(column), into)
+
+    def each(into: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(into) - 1))
+
+    own = numbered.join(busy, "block").withColumns({"slice": dealt("poll_id", "slices"), "share": each("shares")})
+    reached = busy.select(F.col("block").alias("near"), "shares", "slices", around)
+    others = numbered.join(reached, "block").select(
+        F.col("near").alias("block"), dealt("flight_id", "shares").alias("share"), each("slices").alias("slice"),
+        *(F.col(c).alias(c) for c in ("flight_id", *AXES)))
+
+    group = ["block", "share", "slice"]
+
+    def count(own: pa.Table, others: pa.Table) -> pa.Table:
+        at, places = (np.column_stack([rows[a].to_numpy() for a in AXES]) for rows in (own, others))
+        flight = others["flight_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        return own.drop_columns(group).append_column("met", pa.array(flights_near(at, places, flight, straight)))
+
+    met = own.select(*group, *points.columns).groupBy(*group).cogroup(others.groupBy(*group)).applyInArrow(
+        count, StructType([*points.schema, StructField("met", LongType())]))
+    return met.groupBy(*points.columns).agg(F.sum("met").alias("crowd")).where(F.col("crowd") >= least)
 
 
 def _links(dense: DataFrame, straight: float) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
 
-from skytraffic.plans.hotspots import traffic_hotspots
+from skytraffic.plans import hotspots
+from skytraffic.plans.hotspots import flights_near, traffic_hotspots
 from skytraffic.sources import FlightSources
 
 from compare import bag, spark_rows
@@ -62,3 +64,22 @@ def test_matches_all_pairs_on_chains(spark, seed):
 def test_no_airborne_rows(spark, data_root):
     positions = FlightSources(spark, os.path.join(data_root, "sf0.001")).flight_positions()
     assert traffic_hotspots(positions.where("on_ground = 1")).count() == 0
+
+
+def test_crowded_place_is_counted_in_several_groups(spark, data_root, monkeypatch):
+    monkeypatch.setattr(hotspots, "GROUP_ROWS", 5)
+    positions = FlightSources(spark, os.path.join(data_root, "sf0.001")).flight_positions()
+    assert bag(spark_rows(traffic_hotspots(positions))) == direct(positions.collect(), 200)
+
+
+def test_flights_of_a_crowd_are_counted_without_comparing_all_pairs():
+    """Made-up places: 60,000 around one airport would be 3.6 billion pairs."""
+    draw = np.random.default_rng(1)
+    places, flight = draw.normal(0, 9_000, (60_000, 3)), draw.integers(0, 20_000, 60_000)
+    places[:, 2] /= 1_000
+    start = time.process_time()
+    found = flights_near(places, places, flight, 20_000.0)
+    assert time.process_time() - start < 60
+    for i in range(0, 60_000, 1_999):
+        near = ((places - places[i]) ** 2).sum(1) <= 20_000.0**2
+        assert found[i] == len(set(flight[near]))
