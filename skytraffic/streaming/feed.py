@@ -37,19 +37,24 @@ LATENESS_CUTOFF_S = 2 * 3600
 # a wrong one cannot make other rows late.
 WATERMARK = "6 hours"
 ALL_LANDED = {"availableNow": True}
+# Files that one micro-batch reads when a stream catches up with a whole table.
+# Each batch has fixed costs, so their number follows the size of the input and not its files.
+CATCH_UP_BYTES = str(512 * 2**20)
 # Span of ingested_at that lands at once when a whole table is fed to a stream.
 LANDING_SPAN_S = 12 * 3600
 # A new airframe session starts only after a silence longer than thirty minutes.
 SESSION_SILENCE_S = 30 * 60
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1,
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | str | None = 1,
                 schema: StructType = schemas.FLIGHT_POSITIONS) -> DataFrame:
-    """The landing folder as a stream of rows, oldest files first; None reads
-    all that has landed in one micro-batch."""
+    """The landing folder as a stream of rows, oldest files first. A micro-batch
+    reads a number of files or, given as text, of bytes; None reads all that has
+    landed in one micro-batch."""
     stream = spark.readStream.schema(schema)
     if files_per_trigger:
-        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+        limit = "maxBytesPerTrigger" if isinstance(files_per_trigger, str) else "maxFilesPerTrigger"
+        stream = stream.option(limit, files_per_trigger)
     return stream.parquet(landing_dir)
 
 
@@ -97,7 +102,7 @@ class _IngestBatch:
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, clean_dir: str, quarantine_dir: str,
-                 checkpoint_dir: str, files_per_trigger: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
+                 checkpoint_dir: str, files_per_trigger: int | str | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Continuously land valid observations and quarantine invalid ones."""
     rows = feed_stream(spark, landing_dir, files_per_trigger)
     return (rows.writeStream.foreachBatch(_IngestBatch(clean_dir, quarantine_dir))
@@ -114,7 +119,7 @@ def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
 # --- current state of every flight -------------------------------------------------------
 
 def start_active_flights(spark: SparkSession, landing_dir: str, state_dir: str,
-                         checkpoint_dir: str, files_per_trigger: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
+                         checkpoint_dir: str, files_per_trigger: int | str | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Keyed state per flight: its row with the greatest (reported_at,
     ingested_at, poll_id); the flights a micro-batch updates are upserted into
     the current-state table as that batch's folder.
@@ -153,7 +158,7 @@ def _start_distinct_counts(rows: DataFrame, keys: list[str], out_dir: str, check
 
 
 def start_hourly_airline_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                                files_per_trigger: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
+                                files_per_trigger: int | str | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Distinct flights per tumbling UTC hour of report time and airline."""
     rows = within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(known("airline_icao"))
     keyed = rows.withWatermark("ingested_at", WATERMARK).select(
@@ -166,7 +171,7 @@ def read_hourly_airline_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_airborne_by_continent(spark: SparkSession, landing_dir: str, dim: DataFrame, out_dir: str,
-                                checkpoint_dir: str, files_per_trigger: int | None = 1, trigger: dict | None = None,
+                                checkpoint_dir: str, files_per_trigger: int | str | None = 1, trigger: dict | None = None,
                                 continents=REPORTED_CONTINENTS) -> StreamingQuery:
     """Distinct airborne flights per origin continent over one-hour windows
     sliding every fifteen minutes; the stream is joined to the static
@@ -202,7 +207,7 @@ class _AlertBatch:
 
 
 def start_emergency_alerts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           files_per_trigger: int | None = 1, trigger: dict | None = None,
+                           files_per_trigger: int | str | None = 1, trigger: dict | None = None,
                            codes=EMERGENCY_SQUAWKS) -> StreamingQuery:
     """Per (flight, emergency code): the earliest report and its poll, written
     once, in the batch that first sees the pair."""
@@ -238,7 +243,7 @@ class _SessionBatch:
 
 
 def start_aircraft_sessions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                            files_per_trigger: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
+                            files_per_trigger: int | str | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Activity sessions per airframe, from rows within the lateness cut-off
     that have a usable airframe address."""
     rows = within_cutoff(feed_stream(spark, landing_dir, files_per_trigger)).where(present("icao_24bit"))

@@ -13,7 +13,7 @@ from skytraffic import jobs
 from skytraffic.jobs import Inputs
 from skytraffic.plans.sql import reference_sql
 from skytraffic.streaming import events, feed
-from skytraffic.streaming.changelog import ChangeLogSink, read_changes
+from skytraffic.streaming.changelog import BATCHES, ChangeLogSink, read_changes, read_log
 
 from compare import bag, duck, spark_rows
 
@@ -79,6 +79,15 @@ def test_files_that_each_span_the_day_lose_no_rows(spark, data_root, name):
     assert bag(spark_rows(getattr(jobs, name)(spark, folder))) == bag(duck(source).execute(reference_sql(name)).fetchall())
 
 
+@pytest.mark.parametrize("name, folder", [("stream_emergency_alerts", "out")])
+def test_number_of_batches_does_not_follow_the_number_of_files(spark, landed_files, monkeypatch, name, folder):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    monkeypatch.setattr(jobs, "run_folder", lambda *_: f"{root}/job")
+    monkeypatch.setattr(jobs, "_landed_files", lambda _: f"{landed_files}/*")
+    getattr(jobs, name)(spark, root)
+    assert len(read_log(spark, f"{root}/job/{folder}", BATCHES)) == 1
+
+
 def test_events_come_early_and_once(spark, data_root, landed_files):
     root, emitted = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
     os.makedirs(f"{root}/landing")
