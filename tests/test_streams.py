@@ -79,7 +79,8 @@ def test_files_that_each_span_the_day_lose_no_rows(spark, data_root, name):
     assert bag(spark_rows(getattr(jobs, name)(spark, folder))) == bag(duck(source).execute(reference_sql(name)).fetchall())
 
 
-@pytest.mark.parametrize("name, folder", [("stream_emergency_alerts", "out"), ("stream_active_flights", "state"), ("stream_aircraft_sessions", "out")])
+@pytest.mark.parametrize("name, folder", [("stream_emergency_alerts", "out"), ("stream_active_flights", "state"),
+                                          ("stream_aircraft_sessions", "out"), ("stream_flight_positions", "clean")])
 def test_number_of_batches_does_not_follow_the_number_of_files(spark, landed_files, monkeypatch, name, folder):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     monkeypatch.setattr(jobs, "run_folder", lambda *_: f"{root}/job")
