@@ -13,8 +13,9 @@ from skytraffic.functions.numbers import valid_position
 # How far a dropped point may lie from the place that the kept ones give for it.
 TOLERANCE_M = 500.0
 KEPT = "array<struct<place: int, n_dropped: bigint>>"
-# Points between two kept ones that are compared first: most pairs fail there.
-PROBES = np.array([0.5, 0.25, 0.75])
+# Pairs of points whose bounds are worked out at once.
+BOUNDED_PAIRS = 1 << 18
+TASKS_PER_CORE = 4
 
 
 def _miss_m(ts, lat, lng, first, last, between):
@@ -27,26 +28,54 @@ def _miss_m(ts, lat, lng, first, last, between):
     return 2 * MEAN_EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(a, 1)))
 
 
+def _within_slopes(ts, value, width, firsts, later):
+    """Whether the straight line from each of `firsts` to each later point passes
+    within `width` of the value of every point between them."""
+    gone = np.where(later, ts - ts[firsts, None], 1)
+    least = np.maximum.accumulate(np.where(later, (value - width) / gone, -np.inf), 1)
+    most = np.minimum.accumulate(np.where(later, (value + width) / gone, np.inf), 1)
+    slope = (value / gone)[:, 1:]
+    return (slope >= least[:, :-1]) & (slope <= most[:, :-1])
+
+
+def _follow(ts, lat, lng, firsts, tolerance_m, surely):
+    """Which points can follow each of `firsts` as the next kept one, by latitude and
+    longitude alone: all that keep the tolerance and some more, or only such that
+    surely keep it."""
+    half = np.sin(tolerance_m / MEAN_EARTH_RADIUS_M / 2) / (np.sqrt(2) if surely else 1)
+    angle, own = 2 * np.arcsin(half), np.abs(np.radians(lat))
+    # The line passes at most this angle from the point's own latitude.
+    other = np.maximum(own - angle, 0) if surely else np.minimum(own + angle, np.pi / 2)
+    share = half / np.sqrt(np.maximum(np.cos(own) * np.cos(other), 1e-30))
+    rounding = -1e-7 if surely else 1e-7
+    north, east = np.degrees(angle) + rounding, np.degrees(2 * np.arcsin(np.minimum(share, 1))) + rounding
+    later = np.arange(len(ts)) > firsts[:, None]
+    turn = (lng - lng[firsts, None] + 180) % 360 - 180
+    if not surely:  # near the opposite meridian both ways round count, so longitude rules out nothing there
+        east = np.where(np.abs(turn) < 180 - east, east, np.inf)
+    return (_within_slopes(ts, lat - lat[firsts, None], north, firsts, later)
+            & _within_slopes(ts, turn, east, firsts, later) & later[:, 1:])
+
+
 def fewest_points(ts: np.ndarray, lat: np.ndarray, lng: np.ndarray, tolerance_m: float = TOLERANCE_M) -> list[int]:
     """Places of the kept points of a track that is ordered by time.
 
     From the end of the track back, each point gets the next kept point with the
-    fewest points after it, the earliest of equals.
+    fewest points after it, the earliest of equals. Points are tried in that order,
+    and only those that simple bounds allow.
     """
     count = len(ts)
     after, follows = np.zeros(count, np.int64), np.zeros(count, np.int64)
-    for first in range(count - 2, -1, -1):
-        last = np.arange(first + 1, count)
-        for probe in PROBES:
-            between = np.clip(first + np.round((last - first) * probe).astype(int), first, last)
-            last = last[_miss_m(ts, lat, lng, first, last, between) <= tolerance_m]
-        sizes = last - first - 1
-        starts = np.cumsum(sizes) - sizes
-        between = np.arange(sizes.sum()) - np.repeat(starts, sizes) + first + 1
-        fails = _miss_m(ts, lat, lng, first, np.repeat(last, sizes), between) > tolerance_m
-        last = last[np.bincount(np.repeat(np.arange(len(last)), sizes), fails, len(last)) == 0]
-        follows[first] = last[np.argmin(after[last])]
-        after[first] = after[follows[first]] + 1
+    rows = max(1, BOUNDED_PAIRS // max(count, 1))
+    for end in range(count - 1, 0, -rows):
+        firsts = np.arange(max(end - rows, 0), end)
+        allowed, sure = (_follow(ts, lat, lng, firsts, tolerance_m, surely)[::-1] for surely in (False, True))
+        for first, row, certain in zip(firsts[::-1], allowed, sure):
+            last = np.flatnonzero(row) + 1
+            for choice in last[np.argsort(after[last], kind="stable")].tolist():
+                if choice == first + 1 or certain[choice - 1] or _miss_m(ts, lat, lng, first, choice, slice(first + 1, choice)).max() <= tolerance_m:
+                    break
+            follows[first], after[first] = choice, after[choice] + 1
     kept = [0] if count else []
     while kept and kept[-1] < count - 1:
         kept.append(int(follows[kept[-1]]))
@@ -66,13 +95,15 @@ def simplified_tracks(latest: DataFrame) -> DataFrame:
     """The kept points of every flight's track, with the points dropped after each.
 
     Points without a time or a real position are left out, and of points with the
-    same time the first stored one counts. A track is one row, so flights are
-    spread over the tasks as they are stored.
+    same time the first stored one counts. Tracks are small but take long, so they
+    are dealt to a number of tasks that doesn't depend on their size in bytes.
     """
     numbered = F.transform("trail", lambda point, i: F.struct(point["ts"].alias("ts"), i.alias("i"), point["lat"].alias("lat"),
                                                               point["lng"].alias("lng"), point["alt"].alias("alt")))
     rows = latest.select("flight_id", F.array_sort(F.filter(
         numbered, lambda point: point["ts"].isNotNull() & valid_position(point["lat"], point["lng"]))).alias("sorted"))
+    # Dealt once sorted: otherwise Spark puts the sorting into the next step, which would sort again for every point.
+    rows = rows.repartition(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, "flight_id")
     first = F.filter("sorted", lambda point, i: (i == 0) | (point["ts"] != F.get("sorted", i - 1)["ts"]))
     rows = rows.select("flight_id", first.alias("points")).where(F.size("points") > 0)
     kept = F.pandas_udf(_kept_points, KEPT)(

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from skytraffic import jobs
+from skytraffic.plans import simplify
 from skytraffic.plans.simplify import TOLERANCE_M, fewest_points
 
 
@@ -40,6 +41,15 @@ def test_fewest_points_match_every_choice(seed):
     assert tuple(fewest_points(*np.array(track, float).T)) == want
 
 
+def test_long_track_takes_few_distances(monkeypatch):
+    """A made-up straight flight with some noise: its pairs of points have ten million points between them."""
+    draw, distance, taken = np.random.default_rng(1), simplify._miss_m, []
+    monkeypatch.setattr(simplify, "_miss_m", lambda *args: taken.append(distance(*args)) or taken[-1])
+    ts = np.arange(400.0) * 10
+    kept = fewest_points(ts, 50 + ts / 4000 + draw.normal(0, 0.001, 400), 8 + ts / 3000)
+    assert kept[0] == 0 and kept[-1] == 399 and sum(found.size for found in taken) < 400 * 400
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_dropped_points_are_within_the_bound(spark, data_root, folder):
     data_dir, latest, kept = os.path.join(data_root, folder), {}, {}
