@@ -6,6 +6,8 @@ import glob
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skytraffic.operators.spans import time_spans
@@ -77,3 +79,20 @@ def test_stored_rows_are_joined_where_they_lie(spark):
     pairs = stored.hint("merge").join(stored.select(*hourly_table.KEY, "altitude"), list(hourly_table.KEY))
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_only_the_batch_is_shuffled(spark):
+    folder, table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table", "observations_shuffled"
+    hourly_table.create_table(spark, table, folder)
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def spy(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return insert(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "insertInto", spy)
+        for poll in (1, 2):
+            hourly_table.add_batch(spark.createDataFrame([report("a", poll, poll)], schemas.FLIGHT_POSITIONS), table)
+    # The rows of the batch are dealt into buckets before they are cached.
+    assert len(plans) == 2 and all("Exchange" not in plan.split("InMemoryTableScan")[0] for plan in plans)
