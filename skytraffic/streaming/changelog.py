@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from skytraffic.operators.latest import latest_per_key
 
@@ -60,6 +61,14 @@ def read_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.option("basePath", f"{table_dir}/rows").parquet(*folders).drop("attempt")
 
 
+def read_state(spark: SparkSession, table_dir: str, batch_id: int, schema: StructType) -> DataFrame:
+    """What the last batch before this one wrote; no rows before the first."""
+    before = [entry for entry in read_log(spark, table_dir, BATCHES) if entry[BATCH_COLUMN] < batch_id]
+    if not before:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_dir}/{before[-1].folder}")
+
+
 def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the last batch that emitted it."""
     changes = read_changes(spark, table_dir)

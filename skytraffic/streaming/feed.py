@@ -31,6 +31,8 @@ from skytraffic.streaming.ingest import clean_observations, split_valid
 # Rows landing more than this long after their report are too late for the
 # windowed streams and are ignored by them.
 LATENESS_CUTOFF_S = 2 * 3600
+# How far files may land out of order where a stream settles results early.
+DISORDER_S = 10 * 60
 # How long a windowed stream remembers a flight in a window, by the time rows
 # land: the window and the lateness cut-off take three hours, the rest is a
 # margin for files landing out of order. The clocks of reports play no part, so

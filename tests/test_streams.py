@@ -108,6 +108,19 @@ def test_events_come_early_and_once(spark, data_root, landed_files):
     assert emitted[5] == bag(duck(os.path.join(data_root, "odd")).execute(reference_sql("live_takeoffs_landings")).fetchall())
 
 
+@pytest.mark.parametrize("name", ["stream_details_match"])
+def test_stream_calls_no_python_per_flight(spark, data_root, monkeypatch, name):
+    plans, run = [], feed.run
+
+    def spy(query):
+        run(query)
+        plans.append(query._jsq.explainInternal(False))
+
+    monkeypatch.setattr(feed, "run", spy)
+    getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert plans and not any("InPandas" in plan for plan in plans)
+
+
 def test_report_from_the_future_changes_no_other_count(spark, data_root, landed_files):
     rows = spark.read.parquet(f"{landed_files}/*")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
