@@ -77,9 +77,12 @@ def flight_legs(positions: DataFrame) -> DataFrame:
 def takeoff_landing_events(positions: DataFrame, extra=()) -> DataFrame:
     """Changes of the on-ground flag between consecutive observations
     (observations with a NULL flag skipped)."""
-    cols = ["reported_at", "on_ground", "latitude", "longitude", *extra]
-    obs = observations(positions, cols).where(F.col("on_ground").isNotNull())
-    prev = _with_previous(obs, ["on_ground"])
+    return ground_changes(observations(positions, ["reported_at", "on_ground", "latitude", "longitude", *extra]), extra)
+
+
+def ground_changes(observed: DataFrame, extra=()) -> DataFrame:
+    """Take-offs and landings among observations that hold each (flight_id, poll_id) once."""
+    prev = _with_previous(observed.where(F.col("on_ground").isNotNull()), ["on_ground"])
     events = prev.where(F.col("prev_on_ground").isNotNull()
                         & (F.col("prev_on_ground") != F.col("on_ground")))
     return events.select(

@@ -3,76 +3,62 @@
 Reports of a flight come late and out of order, so a change of its on-ground
 flag may turn out to be none. The stream keeps each flight's reports until no
 row within the lateness cut-off can come before them any more. Then their order
-is settled and their events are emitted, once.
+is settled and their events are emitted, once. The waiting reports are a table
+that every micro-batch joins with its rows and writes anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
+from skytraffic.operators.latest import earliest_per_key, latest_per_key
+from skytraffic.plans.tracks import ground_changes
+from skytraffic.session import landed
 from skytraffic.sources import schemas
-from skytraffic.streaming.changelog import BATCH_COLUMN, ChangeLogSink, read_changes
-from skytraffic.streaming.feed import ALL_LANDED, LATENESS_CUTOFF_S, feed_stream, within_cutoff
-
-EVENTS = "flight_id string, event string, event_at timestamp, poll_id bigint, latitude double, longitude double"
-# Per flight: the flag of the last settled report, and the reports that aren't settled.
-STATE = ("on_ground int, waiting array<struct<reported: bigint, poll_id: bigint, ingested: bigint, on_ground: int, "
-         "latitude: double, longitude: double>>")
-REPORT = ["reported", "poll_id", "ingested", "on_ground", "latitude", "longitude"]
-# How far files may land out of order.
-WATERMARK = "10 minutes"
-UNKNOWN = -1  # instead of a NULL flag
-CUTOFF_MICROS = LATENESS_CUTOFF_S * 1_000_000
-
-
-def _settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a flight's new reports and emit the events that are certain now."""
-    on_ground, waiting = state.get if state.exists else (None, [])
-    reports = {report[1]: tuple(report) for report in waiting}
-    for rows in batches:
-        for report in zip(*(rows[column].tolist() for column in REPORT)):
-            known = reports.get(report[1])
-            if known is None or report[2] < known[2]:  # the first delivery counts
-                reports[report[1]] = report
-    # Rows to come land after the watermark; those within the cut-off are reported after this.
-    settled_before = state.getCurrentWatermarkMs() * 1000 - CUTOFF_MICROS
-    events, open_ = [], []
-    for report in sorted(reports.values(), key=lambda r: r[:2]):
-        if report[0] >= settled_before:
-            open_.append(report)
-        elif report[3] != UNKNOWN:
-            if on_ground is not None and on_ground != report[3]:
-                events.append((key[0], "takeoff" if report[3] == 0 else "landing", report[0], report[1], *report[4:]))
-            on_ground = report[3]
-    state.update((on_ground, open_))
-    if open_:
-        state.setTimeoutTimestamp((open_[0][0] + CUTOFF_MICROS) // 1000 + 1)
-    if events:
-        found = pd.DataFrame(events, columns=["flight_id", "event", "event_at", "poll_id", "latitude", "longitude"])
-        found["event_at"] = pd.to_datetime(found["event_at"], unit="us")
-        yield found
+from skytraffic.streaming.changelog import BATCH_COLUMN, ChangeLogSink, read_changes, read_state
+from skytraffic.streaming.feed import ALL_LANDED, DISORDER_S, LATENESS_CUTOFF_S, feed_stream, within_cutoff
+
+REPORT = ["flight_id", "poll_id", "reported_at", "ingested_at", "on_ground", "latitude", "longitude"]
+
+
+class _EventBatch:
+    """Adds a batch's reports to the waiting ones, writes the events that are
+    certain now and keeps what later ones depend on: the reports that aren't
+    settled, each flight's last settled one, and the time up to which rows landed."""
+
+    def __init__(self, out_dir: str, disorder_s: int):
+        self.events, self.state = ChangeLogSink(out_dir), ChangeLogSink(f"{out_dir}/waiting")
+        self.disorder_s = disorder_s
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        schema = StructType([schemas.FLIGHT_POSITIONS[c] for c in REPORT])
+        stored = read_state(batch.sparkSession, self.state.table_dir, batch_id, schema)
+        before, newest = (rows.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0 for rows in (stored, batch))
+        newest = max(before, newest)
+        # Rows to come land after this; those within the cut-off are reported after `settled`.
+        in_order = F.col("ingested_at") >= F.timestamp_micros(F.lit(before - self.disorder_s * 1_000_000))
+        rows = stored.where(F.col("flight_id").isNotNull()).unionByName(within_cutoff(batch.select(*REPORT)).where(in_order))
+        reports = landed(earliest_per_key(rows, ["flight_id", "poll_id"], ["ingested_at"]), "reports")
+        settled = F.col("reported_at") < F.timestamp_micros(F.lit(newest - (self.disorder_s + LATENESS_CUTOFF_S) * 1_000_000))
+        self.events(ground_changes(reports.where(settled)), batch_id)
+        last = latest_per_key(reports.where(settled & F.col("on_ground").isNotNull()), ["flight_id"], ["reported_at", "poll_id"])
+        clock = batch.sparkSession.range(1).select(*(
+            (F.timestamp_micros(F.lit(newest)) if c == "ingested_at" else F.lit(None)).cast(schema[c].dataType).alias(c) for c in REPORT))
+        self.state(reports.where(~settled).unionByName(last).unionByName(clock), batch_id)
 
 
 def start_events(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                 files_per_trigger: int | None = 1, trigger: dict | None = None, watermark: str = WATERMARK) -> StreamingQuery:
+                 files_per_trigger: int | None = 1, trigger: dict | None = None, disorder_s: int = DISORDER_S) -> StreamingQuery:
     """Emit take-offs and landings of rows within the lateness cut-off.
 
-    An event comes once the feed is past its report by the cut-off and the
-    watermark. A redelivery counts as the report that it repeats. The state holds
-    the reports of these hours, and one flag per flight seen.
+    An event comes once the feed is past its report by the cut-off and the time
+    that files may land out of order. A redelivery counts as the report that it
+    repeats. The state holds the reports of these hours, and one per flight seen.
     """
-    rows = within_cutoff(feed_stream(spark, landing_dir, files_per_trigger).withWatermark("ingested_at", watermark))
-    reports = rows.select("flight_id", "ingested_at", F.unix_micros("reported_at").alias("reported"), "poll_id",
-                          F.unix_micros("ingested_at").alias("ingested"), F.coalesce("on_ground", F.lit(UNKNOWN)).alias("on_ground"), "latitude", "longitude")
-    found = reports.groupBy("flight_id").applyInPandasWithState(
-        _settle, EVENTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return (found.writeStream.outputMode("append").foreachBatch(ChangeLogSink(out_dir))
+    return (feed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(_EventBatch(out_dir, disorder_s))
             .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or ALL_LANDED)).start())
 
 

@@ -108,7 +108,7 @@ def test_events_come_early_and_once(spark, data_root, landed_files):
     assert emitted[5] == bag(duck(os.path.join(data_root, "odd")).execute(reference_sql("live_takeoffs_landings")).fetchall())
 
 
-@pytest.mark.parametrize("name", ["stream_details_match"])
+@pytest.mark.parametrize("name", ["live_takeoffs_landings", "stream_details_match"])
 def test_stream_calls_no_python_per_flight(spark, data_root, monkeypatch, name):
     plans, run = [], feed.run
 
