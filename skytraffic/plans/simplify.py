simplified_tracks: sort each track once, not once for every point

Symptom: simplified_tracks spends most of its CPU time in the executors' JVM, before the step that chooses the points.
Evidence: the filter on empty results was moved below the repartition, with the sorting inside its per-point condition; the plan held array_sort three times.
Fix: leave out tracks without a usable point before sorting, so that no filter depends on the sorted track.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2317 -> 444 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 158 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 12830 -> 1856 s, shuffle 4.08 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 364 -> 39 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 2270 -> 466 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 161 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -100,12 +100,14 @@ def simplified_tracks(latest: DataFrame) -> DataFrame:
     """
     numbered = F.transform("trail", lambda point, i: F.struct(point["ts"].alias("ts"), i.alias("i"), point["lat"].alias("lat"),
                                                               point["lng"].alias("lng"), point["alt"].alias("alt")))
-    rows = latest.select("flight_id", F.array_sort(F.filter(
-        numbered, lambda point: point["ts"].isNotNull() & valid_position(point["lat"], point["lng"]))).alias("sorted"))
+    rows = latest.select("flight_id", F.filter(
+        numbered, lambda point: point["ts"].isNotNull() & valid_position(point["lat"], point["lng"])).alias("placed"))
+    rows = rows.where(F.size("placed") > 0).select("flight_id", F.array_sort("placed").alias("sorted"))
     # Dealt once sorted: otherwise Spark puts the sorting into the next step, which would sort again for every point.
+    # A filter on the result of that step would move to before the dealing, and sort as often.
     rows = rows.repartition(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, "flight_id")
     first = F.filter("sorted", lambda point, i: (i == 0) | (point["ts"] != F.get("sorted", i - 1)["ts"]))
-    rows = rows.select("flight_id", first.alias("points")).where(F.size("points") > 0)
+    rows = rows.select("flight_id", first.alias("points"))
     kept = F.pandas_udf(_kept_points, KEPT)(
         F.transform("points", lambda p: F.unix_micros(p["ts"])), F.col("points.lat"), F.col("points.lng"))
     rows = rows.select("flight_id", "points", F.explode(kept).alias("kept"))

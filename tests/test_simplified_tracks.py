@@ -1,6 +1,7 @@
 """Simplified tracks against every choice of points on short tracks, and against
 the error bound on whole tables."""
 
+import datetime as dt
 import math
 import os
 import random
@@ -50,6 +51,22 @@ def test_long_track_takes_few_distances(monkeypatch):
     assert kept[0] == 0 and kept[-1] == 399 and sum(found.size for found in taken) < 400 * 400
 
 
+def test_tracks_are_sorted_once(spark, data_root):
+    plan = jobs.simplified_tracks(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_sort(") == 1
+
+
+def test_odd_tracks_give_what_is_left_of_them(spark):
+    """Made-up tracks: missing, empty, with missing points, with repeated times and without a real position."""
+    at = [dt.datetime(2024, 5, 1, 12, minute, tzinfo=dt.timezone.utc) for minute in range(3)]
+    tracks = {"a": None, "b": [], "c": [None], "d": [(at[0], 0.0, 0.0, 1), (None, 1.0, 1.0, 1), (at[1], 91.0, 1.0, 1)],
+              "e": [(at[2], 1.0, 1.0, 5), None, (at[0], 2.0, 2.0, None), (at[2], 3.0, 3.0, 7)], None: [(at[1], 4.0, 4.0, 8)]}
+    rows = spark.createDataFrame(list(tracks.items()), "flight_id string, trail array<struct<ts: timestamp, lat: double, lng: double, alt: int>>")
+    found = simplify.simplified_tracks(rows).collect()
+    assert sorted(((r.flight_id or "", r.ts.astimezone(dt.timezone.utc).minute, r.lat, r.lng, r.alt, r.n_dropped) for r in found), key=str) == [
+        ("", 1, 4.0, 4.0, 8, 0), ("e", 0, 2.0, 2.0, None, 0), ("e", 2, 1.0, 1.0, 5, 0)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_dropped_points_are_within_the_bound(spark, data_root, folder):
     data_dir, latest, kept = os.path.join(data_root, folder), {}, {}
