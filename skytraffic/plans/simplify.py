simplified_tracks: look for the next kept point only where one can be

Symptom: simplified_tracks spends most of its remaining CPU time in Python, choosing the points to keep.
Evidence: its bounds were worked out for every pair of points of a track, but once no point can follow another one, none after it can either; a track of 150 points keeps about 14.
Fix: work out the bounds for a block of points some way ahead, and go further only while a later point is still possible.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2317 -> 444 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 158 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 12830 -> 1856 s, shuffle 4.08 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 364 -> 39 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 2270 -> 466 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 161 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -13,8 +13,10 @@ from skytraffic.functions.numbers import valid_position
 # How far a dropped point may lie from the place that the kept ones give for it.
 TOLERANCE_M = 500.0
 KEPT = "array<struct<place: int, n_dropped: bigint>>"
-# Pairs of points whose bounds are worked out at once.
-BOUNDED_PAIRS = 1 << 18
+# How many points get their next kept point together, and how many points ahead it is
+# looked for at first. Long tracks are taken in smaller parts, of so many pairs of points.
+BLOCK = 64
+BOUNDED_PAIRS = 1 << 17
 TASKS_PER_CORE = 4
 
 
@@ -28,33 +30,49 @@ def _miss_m(ts, lat, lng, first, last, between):
     return 2 * MEAN_EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(a, 1)))
 
 
-def _within_slopes(ts, value, width, firsts, later):
-    """Whether the straight line from each of `firsts` to each later point passes
-    within `width` of the value of every point between them."""
-    gone = np.where(later, ts - ts[firsts, None], 1)
-    least = np.maximum.accumulate(np.where(later, (value - width) / gone, -np.inf), 1)
-    most = np.minimum.accumulate(np.where(later, (value + width) / gone, np.inf), 1)
-    slope = (value / gone)[:, 1:]
-    return (slope >= least[:, :-1]) & (slope <= most[:, :-1])
+def _within_slopes(slope, width):
+    """Whether the straight line from a point to each later one passes within `width`
+    of the value of every point between them, and whether it can for points further on.
+    Slopes and widths are per unit of time since the first point."""
+    least, most = np.maximum.accumulate(slope - width, 1), np.minimum.accumulate(slope + width, 1)
+    within = np.ones(slope.shape, bool)
+    within[:, 1:] = (slope[:, 1:] >= least[:, :-1]) & (slope[:, 1:] <= most[:, :-1])
+    return within, least[:, -1] <= most[:, -1]
 
 
-def _follow(ts, lat, lng, firsts, tolerance_m, surely):
-    """Which points can follow each of `firsts` as the next kept one, by latitude and
-    longitude alone: all that keep the tolerance and some more, or only such that
-    surely keep it."""
+def _widths(lat, tolerance_m, surely):
+    """How far a line may pass from each point in latitude and in longitude: as far as
+    the tolerance can allow, or only as far as it surely allows."""
     half = np.sin(tolerance_m / MEAN_EARTH_RADIUS_M / 2) / (np.sqrt(2) if surely else 1)
     angle, own = 2 * np.arcsin(half), np.abs(np.radians(lat))
     # The line passes at most this angle from the point's own latitude.
     other = np.maximum(own - angle, 0) if surely else np.minimum(own + angle, np.pi / 2)
     share = half / np.sqrt(np.maximum(np.cos(own) * np.cos(other), 1e-30))
     rounding = -1e-7 if surely else 1e-7
-    north, east = np.degrees(angle) + rounding, np.degrees(2 * np.arcsin(np.minimum(share, 1))) + rounding
-    later = np.arange(len(ts)) > firsts[:, None]
-    turn = (lng - lng[firsts, None] + 180) % 360 - 180
-    if not surely:  # near the opposite meridian both ways round count, so longitude rules out nothing there
-        east = np.where(np.abs(turn) < 180 - east, east, np.inf)
-    return (_within_slopes(ts, lat - lat[firsts, None], north, firsts, later)
-            & _within_slopes(ts, turn, east, firsts, later) & later[:, 1:])
+    return np.degrees(angle) + rounding, np.degrees(2 * np.arcsin(np.minimum(share, 1))) + rounding
+
+
+def _follow(ts, lat, lng, firsts, possible, sure):
+    """Which of the points after each of `firsts` can be the next kept one, by latitude
+    and longitude alone: all that keep the tolerance and some more, and those that
+    surely keep it. Both end where no further point can follow."""
+    ahead = BLOCK
+    while True:
+        later = firsts[:, None] + np.arange(1, ahead + 1)
+        exists = later < len(ts)
+        later = np.minimum(later, len(ts) - 1)
+        gone = ts[later] - ts[firsts, None]
+        turn, widest = lng[later] - lng[firsts, None], possible[1][later]
+        if np.abs(turn).max() + widest.max() > 179:
+            turn = (turn + 180) % 360 - 180
+            # Near the opposite meridian both ways round count, so longitude rules out nothing there.
+            widest = np.where(np.abs(turn) < 180 - widest, widest, np.inf)
+        north, east = (lat[later] - lat[firsts, None]) / gone, turn / gone
+        (by_lat, more_lat), (by_lng, more_lng) = _within_slopes(north, possible[0] / gone), _within_slopes(east, widest / gone)
+        if ahead >= len(ts) - firsts[0] - 1 or not (more_lat & more_lng & exists[:, -1]).any():
+            certain = _within_slopes(north, sure[0] / gone)[0] & _within_slopes(east, sure[1][later] / gone)[0]
+            return by_lat & by_lng & exists, certain
+        ahead *= 2
 
 
 def fewest_points(ts: np.ndarray, lat: np.ndarray, lng: np.ndarray, tolerance_m: float = TOLERANCE_M) -> list[int]:
@@ -65,20 +83,20 @@ def fewest_points(ts: np.ndarray, lat: np.ndarray, lng: np.ndarray, tolerance_m:
     and only those that simple bounds allow.
     """
     count = len(ts)
-    after, follows = np.zeros(count, np.int64), np.zeros(count, np.int64)
-    rows = max(1, BOUNDED_PAIRS // max(count, 1))
+    after, follows = [0] * count, [0] * count
+    possible, sure = (_widths(lat, tolerance_m, surely) for surely in (False, True))
+    rows = max(1, min(BLOCK, BOUNDED_PAIRS // max(count, 1)))
     for end in range(count - 1, 0, -rows):
         firsts = np.arange(max(end - rows, 0), end)
-        allowed, sure = (_follow(ts, lat, lng, firsts, tolerance_m, surely)[::-1] for surely in (False, True))
-        for first, row, certain in zip(firsts[::-1], allowed, sure):
-            last = np.flatnonzero(row) + 1
-            for choice in last[np.argsort(after[last], kind="stable")].tolist():
-                if choice == first + 1 or certain[choice - 1] or _miss_m(ts, lat, lng, first, choice, slice(first + 1, choice)).max() <= tolerance_m:
+        allowed, certain = _follow(ts, lat, lng, firsts, possible, sure)
+        for first, row, surely in zip(firsts[::-1].tolist(), allowed[::-1], certain[::-1]):
+            for choice in sorted((row.nonzero()[0] + (first + 1)).tolist(), key=after.__getitem__):
+                if surely[choice - first - 1] or _miss_m(ts, lat, lng, first, choice, slice(first + 1, choice)).max() <= tolerance_m:
                     break
             follows[first], after[first] = choice, after[choice] + 1
     kept = [0] if count else []
     while kept and kept[-1] < count - 1:
-        kept.append(int(follows[kept[-1]]))
+        kept.append(follows[kept[-1]])
     return kept
 
 

@@ -67,6 +67,31 @@ def test_odd_tracks_give_what_is_left_of_them(spark):
         ("", 1, 4.0, 4.0, 8, 0), ("e", 0, 2.0, 2.0, None, 0), ("e", 2, 1.0, 1.0, 5, 0)]
 
 
+def test_bounds_end_where_no_point_can_follow(monkeypatch):
+    """A made-up flight in wide circles: a kept point is never far from the next one."""
+    bounds, pairs = simplify._within_slopes, []
+    monkeypatch.setattr(simplify, "_within_slopes", lambda *args: pairs.append(max(np.size(part) for part in args)) or bounds(*args))
+    ts = np.arange(2000.0) * 10
+    kept = fewest_points(ts, 50 + np.sin(ts / 200) / 10, 8 + np.cos(ts / 200) / 10)
+    assert max(np.diff(kept)) < 20 and sum(pairs) < 2000 * 2000 / 2
+
+
+@pytest.mark.parametrize("around", [0.0, 179.9, -180.0])
+def test_long_tracks_match_every_pair_of_points(around):
+    """Made-up flights with straight and curved parts, some across the 180th meridian."""
+    draw = np.random.default_rng(7)
+    ts = np.cumsum(draw.integers(1, 20, 300)).astype(float)
+    turns = np.repeat(draw.normal(0, 0.02, 6), 50)
+    lat, lng = 60 + np.cumsum(np.sin(np.cumsum(turns))) / 500, (around + np.cumsum(np.cos(np.cumsum(turns))) / 300 + 180) % 360 - 180
+    track, after, follows = list(zip(ts, lat, lng)), [0] * 300, [0] * 300
+    for first in range(298, -1, -1):
+        after[first], follows[first] = min((after[last] + 1, last) for last in range(first + 1, 300) if fits(track, [first, last]))
+    want = [0]
+    while want[-1] < 299:
+        want.append(follows[want[-1]])
+    assert fewest_points(ts, lat, lng) == want and max(np.diff(want)) > 10
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_dropped_points_are_within_the_bound(spark, data_root, folder):
     data_dir, latest, kept = os.path.join(data_root, folder), {}, {}
