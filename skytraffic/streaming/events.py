@@ -40,7 +40,7 @@ class _EventBatch:
         newest = max(before, newest)
         # Rows to come land after this; those within the cut-off are reported after `settled`.
         in_order = F.col("ingested_at") >= F.timestamp_micros(F.lit(before - self.disorder_s * 1_000_000))
-        rows = stored.where(F.col("flight_id").isNotNull()).unionByName(within_cutoff(batch.select(*REPORT)).where(in_order))
+        rows = stored.where(F.col("flight_id").isNotNull()).unionByName(within_cutoff(batch).where(in_order))
         reports = landed(earliest_per_key(rows, ["flight_id", "poll_id"], ["ingested_at"]), "reports")
         settled = F.col("reported_at") < F.timestamp_micros(F.lit(newest - (self.disorder_s + LATENESS_CUTOFF_S) * 1_000_000))
         self.events(ground_changes(reports.where(settled)), batch_id)
@@ -58,7 +58,9 @@ def start_events(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
     that files may land out of order. A redelivery counts as the report that it
     repeats. The state holds the reports of these hours, and one per flight seen.
     """
-    return (feed_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(_EventBatch(out_dir, disorder_s))
+    # Chosen here, because a batch is read with all columns of the stream, whatever its function uses.
+    reports = feed_stream(spark, landing_dir, files_per_trigger).select(*REPORT)
+    return (reports.writeStream.foreachBatch(_EventBatch(out_dir, disorder_s))
             .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or ALL_LANDED)).start())
 
 

@@ -121,6 +121,13 @@ def test_stream_calls_no_python_per_flight(spark, data_root, monkeypatch, name):
     assert plans and not any("InPandas" in plan for plan in plans)
 
 
+def test_events_read_only_the_columns_they_need(spark, landed_files, monkeypatch):
+    root, columns, add = tempfile.mkdtemp(prefix="run-", dir="/tmp"), [], events._EventBatch.__call__
+    monkeypatch.setattr(events._EventBatch, "__call__", lambda self, batch, batch_id: columns.append(batch.columns) or add(self, batch, batch_id))
+    feed.run(events.start_events(spark, f"{landed_files}/0", f"{root}/out", f"{root}/checkpoint", None))
+    assert columns == [events.REPORT]
+
+
 def test_report_from_the_future_changes_no_other_count(spark, data_root, landed_files):
     rows = spark.read.parquet(f"{landed_files}/*")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
